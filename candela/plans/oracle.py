@@ -1,7 +1,438 @@
-"""Reference SQL (DuckDB dialect) for queries whose result SQL can state.
+"""Reference SQL (DuckDB dialect) for the jobs whose result SQL can state.
 
 Each statement reads the tables as views named after them and returns the
-query's columns; tests run it and compare with the Spark result.
+job's columns.  The SQL is written from the definitions, independently of
+the Spark code, and the tests compare the two.  Recursive indicators use
+recursive CTEs; the as-of join uses ``ASOF LEFT JOIN``.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from __future__ import annotations
+
+from pathlib import Path
+
+_SQL_DIR = Path(__file__).with_name("sql")
+
+# Clean bars of both chart types as CTEs ending in "bars".
+CHART_BARS_CTE = (_SQL_DIR / "_chart_bars.sql").read_text()
+
+# The same, opening a recursive WITH clause.
+CHART_BARS_RECURSIVE_CTE = CHART_BARS_CTE.replace("WITH resp AS", "WITH RECURSIVE resp AS", 1)
+
+# Row numbers per series, the base of every rolling indicator.
+_NUMBERED = """,
+nb AS (
+    SELECT *, row_number() OVER w AS t,
+           lag(close) OVER w AS prev_close, lag(high) OVER w AS prev_high,
+           lag(low) OVER w AS prev_low
+    FROM bars
+    WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY ts)
+),
+trs AS (
+    SELECT *, CASE WHEN prev_close IS NULL THEN high - low
+                   ELSE greatest(high - low, abs(high - prev_close), abs(low - prev_close)) END AS tr
+    FROM nb
+)
+"""
+
+_W = "PARTITION BY symbol, timeframe ORDER BY ts"
+
+INGEST_MINUTE_CHARTS_SQL = CHART_BARS_CTE + """
+SELECT * FROM bars WHERE timeframe <> '1d'
+"""
+
+INGEST_DAILY_CHARTS_SQL = CHART_BARS_CTE + """
+SELECT * FROM bars WHERE timeframe = '1d'
+"""
+
+REJECT_BAD_SERIES_SQL = CHART_BARS_CTE + """
+SELECT DISTINCT response_id, symbol,
+       CASE WHEN api_id = 'ka10080' THEN tic_scope || 'm' WHEN api_id = 'ka10081' THEN '1d' END
+           AS timeframe,
+       fetched_at, reason, CAST(bad_records AS BIGINT) AS bad_records
+FROM verdict WHERE reason IS NOT NULL
+"""
+
+PARSE_CHART_RECORDS_SQL = CHART_BARS_CTE + """
+SELECT DISTINCT response_id, CAST(position AS INTEGER) AS position, raw_time, ts,
+       open, high, low, close, volume,
+       ts IS NOT NULL AND open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL
+           AND close IS NOT NULL AND volume IS NOT NULL AS ok
+FROM typed
+"""
+
+CHRONOLOGICAL_RANK_SQL = CHART_BARS_CTE + f"""
+SELECT symbol, timeframe, ts, row_number() OVER ({_W}) AS row_no FROM bars
+"""
+
+LATEST_BARS_SQL = CHART_BARS_CTE + f"""
+SELECT * FROM (
+    SELECT *, CAST(row_number() OVER (PARTITION BY symbol, timeframe ORDER BY ts DESC) AS INTEGER)
+               AS rank_desc
+    FROM bars)
+WHERE rank_desc <= 1
+"""
+
+COMPLETE_SYMBOLS_SQL = CHART_BARS_CTE + """
+SELECT symbol, count(*) FILTER (WHERE timeframe = '15m') AS bars_15m,
+       count(*) FILTER (WHERE timeframe = '60m') AS bars_60m
+FROM bars GROUP BY symbol
+HAVING bars_15m > 0 AND bars_60m > 0
+"""
+
+TYPICAL_PRICE_VOLUME_SQL = CHART_BARS_CTE + """
+SELECT symbol, timeframe, ts, (high + low + close) / 3 AS typical,
+       (high + low + close) / 3 * volume AS tpv
+FROM bars
+"""
+
+TRUE_RANGE_SQL = CHART_BARS_CTE + _NUMBERED + """
+SELECT symbol, timeframe, ts, tr FROM trs
+"""
+
+SMA_CLOSE_SQL = CHART_BARS_CTE + _NUMBERED + f"""
+SELECT symbol, timeframe, ts,
+       CASE WHEN t >= 50 THEN avg(close) OVER ({_W} ROWS 49 PRECEDING) END AS sma_50,
+       CASE WHEN t >= 200 THEN avg(close) OVER ({_W} ROWS 199 PRECEDING) END AS sma_200
+FROM nb
+"""
+
+VOLUME_AVERAGE_SQL = CHART_BARS_CTE + _NUMBERED + f"""
+SELECT symbol, timeframe, ts,
+       CASE WHEN t >= 20 THEN avg(volume) OVER ({_W} ROWS 19 PRECEDING) END AS vol_avg_20,
+       avg(volume) OVER ({_W} ROWS 19 PRECEDING) AS vol_avg_20_any
+FROM nb
+"""
+
+ATR_SIMPLE_SQL = CHART_BARS_CTE + _NUMBERED + f"""
+SELECT symbol, timeframe, ts,
+       CASE WHEN t >= 14 THEN avg(tr) OVER ({_W} ROWS 13 PRECEDING) END AS atr_14,
+       avg(tr) OVER ({_W} ROWS 13 PRECEDING) AS atr_14_any
+FROM trs
+"""
+
+RSI_SIMPLE_SQL = CHART_BARS_CTE + _NUMBERED + f""",
+gl AS (
+    SELECT *, CASE WHEN prev_close IS NOT NULL THEN greatest(close - prev_close, 0) END AS gain,
+              CASE WHEN prev_close IS NOT NULL THEN greatest(prev_close - close, 0) END AS loss
+    FROM nb
+),
+m AS (
+    SELECT *, CASE WHEN t >= 15 THEN avg(gain) OVER ({_W} ROWS 13 PRECEDING) END AS g,
+              CASE WHEN t >= 15 THEN avg(loss) OVER ({_W} ROWS 13 PRECEDING) END AS l
+    FROM gl
+)
+SELECT symbol, timeframe, ts,
+       CASE WHEN l = 0 AND g > 0 THEN 100.0
+            WHEN l = 0 THEN NULL
+            ELSE 100 - 100 / (1 + g / l) END AS rsi_14
+FROM m
+"""
+
+_DI_CTE = _NUMBERED + f""",
+dm AS (
+    SELECT *,
+           CASE WHEN high - prev_high > prev_low - low AND high - prev_high > 0
+                THEN high - prev_high ELSE 0 END AS plus_dm,
+           CASE WHEN prev_low - low > high - prev_high AND prev_low - low > 0
+                THEN prev_low - low ELSE 0 END AS minus_dm,
+           CASE WHEN t >= 14 THEN avg(tr) OVER ({_W} ROWS 13 PRECEDING) END AS atr_14
+    FROM trs
+),
+di AS (
+    SELECT *,
+           CASE WHEN t >= 14 AND atr_14 <> 0
+                THEN 100 * avg(plus_dm) OVER ({_W} ROWS 13 PRECEDING) / atr_14 END AS plus_di,
+           CASE WHEN t >= 14 AND atr_14 <> 0
+                THEN 100 * avg(minus_dm) OVER ({_W} ROWS 13 PRECEDING) / atr_14 END AS minus_di
+    FROM dm
+),
+dx AS (
+    SELECT *, CASE WHEN plus_di + minus_di <> 0
+                   THEN 100 * abs(plus_di - minus_di) / (plus_di + minus_di) END AS dx
+    FROM di
+)
+"""
+
+DIRECTIONAL_INDICATORS_SQL = CHART_BARS_CTE + _DI_CTE + """
+SELECT symbol, timeframe, ts, CAST(plus_dm AS DOUBLE) AS plus_dm,
+       CAST(minus_dm AS DOUBLE) AS minus_dm, plus_di, minus_di
+FROM dx
+"""
+
+ADX_SIMPLE_SQL = CHART_BARS_CTE + _DI_CTE + f"""
+SELECT symbol, timeframe, ts, dx,
+       CASE WHEN count(dx) OVER ({_W} ROWS 13 PRECEDING) = 14
+            THEN avg(dx) OVER ({_W} ROWS 13 PRECEDING) END AS adx_14
+FROM dx
+"""
+
+_BANDS_CTE = _NUMBERED + f""",
+s AS (
+    SELECT *, count(close) OVER ({_W} ROWS 19 PRECEDING) AS n,
+              sum(close) OVER ({_W} ROWS 19 PRECEDING) AS s1,
+              sum(close * close) OVER ({_W} ROWS 19 PRECEDING) AS s2,
+              avg(close) OVER ({_W} ROWS 19 PRECEDING) AS mean20
+    FROM nb
+),
+bb AS (
+    SELECT *, CASE WHEN n >= 20 THEN mean20 END AS bb_mid,
+              CASE WHEN n >= 20 THEN sqrt(greatest(0, (n * s2 - s1 * s1) / (n * (n - 1)))) END AS sd
+    FROM s
+),
+bw AS (
+    SELECT *, bb_mid + 2 * sd AS bb_upper, bb_mid - 2 * sd AS bb_lower,
+              (bb_mid + 2 * sd) - (bb_mid - 2 * sd) AS bb_width
+    FROM bb
+)
+"""
+
+BOLLINGER_BANDS_SQL = CHART_BARS_CTE + _BANDS_CTE + """
+SELECT symbol, timeframe, ts, bb_mid, bb_upper, bb_lower, bb_width FROM bw
+"""
+
+BOLLINGER_SQUEEZE_SQL = CHART_BARS_CTE + _BANDS_CTE + f"""
+SELECT symbol, timeframe, ts, bb_width,
+       coalesce(count(bb_width) OVER ({_W} ROWS 19 PRECEDING) = 20
+                AND bb_width = min(bb_width) OVER ({_W} ROWS 19 PRECEDING), false) AS bb_squeeze
+FROM bw
+"""
+
+PULLBACK_FROM_HIGH_SQL = CHART_BARS_CTE + _NUMBERED + f"""
+SELECT symbol, timeframe, ts,
+       CASE WHEN t >= 20 THEN (close - max(close) OVER ({_W} ROWS 19 PRECEDING))
+                              / max(close) OVER ({_W} ROWS 19 PRECEDING) END AS pullback,
+       (close - max(close) OVER ({_W} ROWS 19 PRECEDING))
+           / max(close) OVER ({_W} ROWS 19 PRECEDING) AS pullback_any
+FROM nb
+"""
+
+SESSION_VWAP_SQL = CHART_BARS_CTE + """,
+c AS (
+    SELECT *, sum((high + low + close) / 3 * volume) OVER d AS ctpv, sum(volume) OVER d AS cvol
+    FROM bars
+    WINDOW d AS (PARTITION BY symbol, timeframe, CAST(ts AS DATE) ORDER BY ts
+                 ROWS UNBOUNDED PRECEDING)
+)
+SELECT symbol, timeframe, ts, CASE WHEN cvol <> 0 THEN ctpv / cvol END AS vwap FROM c
+"""
+
+# EMA by recursion over row numbers, all spans in one pass.
+EMA_CLOSE_SQL = CHART_BARS_RECURSIVE_CTE + _NUMBERED + """,
+r AS (
+    SELECT symbol, timeframe, t, ts, close,
+           close AS e5, close AS e12, close AS e20, close AS e26, close AS e34, close AS e50,
+           close AS e55, close AS e60, close AS e100, close AS e200
+    FROM nb WHERE t = 1
+    UNION ALL
+    SELECT n.symbol, n.timeframe, n.t, n.ts, n.close,
+           (1 - 2.0/6) * r.e5 + 2.0/6 * n.close, (1 - 2.0/13) * r.e12 + 2.0/13 * n.close,
+           (1 - 2.0/21) * r.e20 + 2.0/21 * n.close, (1 - 2.0/27) * r.e26 + 2.0/27 * n.close,
+           (1 - 2.0/35) * r.e34 + 2.0/35 * n.close, (1 - 2.0/51) * r.e50 + 2.0/51 * n.close,
+           (1 - 2.0/56) * r.e55 + 2.0/56 * n.close, (1 - 2.0/61) * r.e60 + 2.0/61 * n.close,
+           (1 - 2.0/101) * r.e100 + 2.0/101 * n.close, (1 - 2.0/201) * r.e200 + 2.0/201 * n.close
+    FROM r JOIN nb n ON n.symbol = r.symbol AND n.timeframe = r.timeframe AND n.t = r.t + 1
+)
+SELECT symbol, timeframe, ts, e5 AS ema_5, e12 AS ema_12, e20 AS ema_20, e26 AS ema_26,
+       e34 AS ema_34, e50 AS ema_50, e55 AS ema_55, e60 AS ema_60, e100 AS ema_100,
+       e200 AS ema_200
+FROM r
+"""
+
+# Supertrend(14, 3) by recursion; row 15 seeds the Wilder average.
+SUPERTREND_LINE_SQL = CHART_BARS_RECURSIVE_CTE + _NUMBERED + """,
+seed AS (
+    SELECT symbol, timeframe, sum(tr) / 14 AS a
+    FROM trs WHERE t BETWEEN 2 AND 15 GROUP BY symbol, timeframe
+),
+r AS (
+    SELECT x.symbol, x.timeframe, x.t, x.ts, s.a AS a, 1 AS dir,
+           (x.high + x.low) / 2 + 3 * s.a AS up, (x.high + x.low) / 2 - 3 * s.a AS lo
+    FROM trs x JOIN seed s USING (symbol, timeframe) WHERE x.t = 15
+    UNION ALL
+    SELECT q.symbol, q.timeframe, q.t, q.ts, q.a2,
+           CASE WHEN q.close > q.up THEN 1 WHEN q.close < q.lo THEN -1 ELSE q.dir END,
+           CASE WHEN q.close > q.up OR q.close < q.lo OR q.dir = 1 THEN q.bu
+                ELSE least(q.bu, q.up) END,
+           CASE WHEN q.close > q.up OR q.close < q.lo OR q.dir = -1 THEN q.bl
+                ELSE greatest(q.bl, q.lo) END
+    FROM (
+        SELECT n.symbol, n.timeframe, n.t, n.ts, n.close, r.dir, r.up, r.lo,
+               (13 * r.a + n.tr) / 14 AS a2,
+               (n.high + n.low) / 2 + 3 * ((13 * r.a + n.tr) / 14) AS bu,
+               (n.high + n.low) / 2 - 3 * ((13 * r.a + n.tr) / 14) AS bl
+        FROM r JOIN trs n ON n.symbol = r.symbol AND n.timeframe = r.timeframe AND n.t = r.t + 1
+    ) q
+)
+SELECT b.symbol, b.timeframe, b.ts,
+       CASE WHEN r.dir = 1 THEN r.lo WHEN r.dir = -1 THEN r.up END AS supertrend,
+       CAST(r.dir AS INTEGER) AS direction, r.up AS st_upper, r.lo AS st_lower
+FROM trs b LEFT JOIN r ON b.symbol = r.symbol AND b.timeframe = r.timeframe AND b.t = r.t
+"""
+
+# ---------------------------------------------------------------- trade feed
+
+_FIRST_DELIVERY = """
+WITH d AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, seq ORDER BY received_at,
+                   ts IS NULL, price IS NULL, size IS NULL, side IS NULL,
+                   ts, price, size, side) AS rn,
+              count(*) OVER (PARTITION BY symbol, seq) AS dup_count
+    FROM ticks
+),
+first_delivery AS (SELECT * EXCLUDE (rn) FROM d WHERE rn = 1),
+session AS (
+    SELECT * FROM first_delivery
+    WHERE price > 0 AND size > 0
+      AND hour(ts) * 60 + minute(ts) >= 540 AND hour(ts) * 60 + minute(ts) < 930
+)
+"""
+
+DEDUPE_TICKS_SQL = _FIRST_DELIVERY + """
+SELECT symbol, seq, ts, price, size, side, received_at, dup_count FROM first_delivery
+"""
+
+_TICK_BARS = _FIRST_DELIVERY + """,
+slots AS (
+    SELECT *, date_trunc('day', ts) + INTERVAL 9 HOUR
+              + to_minutes(CAST(floor((hour(ts) * 60 + minute(ts) - 540) / 15) * 15 AS BIGINT)) AS s15,
+              date_trunc('day', ts) + INTERVAL 9 HOUR
+              + to_minutes(CAST(floor((hour(ts) * 60 + minute(ts) - 540) / 60) * 60 AS BIGINT)) AS s60
+    FROM session
+),
+tick_bars AS (
+    SELECT symbol, '15m' AS timeframe, s15 AS ts,
+           least(s15 + INTERVAL 15 MINUTE, date_trunc('day', s15) + INTERVAL '15 hours 30 minutes') AS bar_end,
+           arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
+           arg_max(price, (ts, seq)) AS close, sum(size) AS volume
+    FROM slots GROUP BY symbol, s15
+    UNION ALL
+    SELECT symbol, '60m', s60,
+           least(s60 + INTERVAL 60 MINUTE, date_trunc('day', s60) + INTERVAL '15 hours 30 minutes'),
+           arg_min(price, (ts, seq)), max(price), min(price), arg_max(price, (ts, seq)), sum(size)
+    FROM slots GROUP BY symbol, s60
+)
+"""
+
+BARS_FROM_TICKS_SQL = _TICK_BARS + """
+SELECT * FROM tick_bars
+"""
+
+DAILY_BARS_FROM_TICKS_SQL = _FIRST_DELIVERY + """
+SELECT symbol, '1d' AS timeframe, date_trunc('day', ts) AS ts,
+       date_trunc('day', ts) + INTERVAL 1 DAY AS bar_end,
+       arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, seq)) AS close, sum(size) AS volume
+FROM session GROUP BY symbol, date_trunc('day', ts)
+"""
+
+TICK_VWAP_DAILY_SQL = _FIRST_DELIVERY + """
+SELECT symbol, CAST(ts AS DATE) AS trade_date, count(*) AS prints, sum(size) AS volume,
+       sum(price * size) AS turnover, sum(price * size) / sum(size) AS vwap
+FROM session GROUP BY symbol, CAST(ts AS DATE)
+"""
+
+LATE_TICK_AUDIT_SQL = _FIRST_DELIVERY + """,
+w AS (
+    SELECT *, date_trunc('day', ts) + INTERVAL 9 HOUR
+              + to_minutes(CAST(floor((hour(ts) * 60 + minute(ts) - 540) / 15) * 15 AS BIGINT)) AS s
+    FROM session
+),
+e AS (
+    SELECT *, least(s + INTERVAL 15 MINUTE, date_trunc('day', s) + INTERVAL '15 hours 30 minutes') AS bar_end
+    FROM w
+)
+SELECT symbol, s AS ts, count(*) AS late_prints, sum(size) AS late_volume,
+       max(CAST(floor(epoch(received_at) - epoch(bar_end)) AS BIGINT)) AS max_lag_seconds
+FROM e WHERE received_at > bar_end + INTERVAL 60 SECOND
+GROUP BY symbol, s
+"""
+
+TICK_QUALITY_REPORT_SQL = """
+WITH raw AS (
+    SELECT symbol, CAST(ts AS DATE) AS trade_date, count(*) AS rows,
+           count(DISTINCT seq) AS prints
+    FROM ticks GROUP BY ALL
+),
+whole AS (
+    SELECT symbol, CAST(ts AS DATE) AS trade_date, count(*) AS distinct_rows
+    FROM (SELECT DISTINCT * FROM ticks) GROUP BY ALL
+),
+d AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, seq ORDER BY received_at,
+                   ts IS NULL, price IS NULL, size IS NULL, side IS NULL,
+                   ts, price, size, side) AS rn
+    FROM ticks
+),
+p AS (
+    SELECT symbol, CAST(ts AS DATE) AS trade_date,
+           count(*) FILTER (WHERE received_at > ts + INTERVAL 60 SECOND) AS late,
+           count(*) FILTER (WHERE price IS NULL) AS null_price,
+           count(*) FILTER (WHERE price = 0) AS zero_price,
+           count(*) FILTER (WHERE size IS NULL OR size = 0) AS bad_size,
+           count(*) FILTER (WHERE hour(ts) * 60 + minute(ts) < 540
+                              OR hour(ts) * 60 + minute(ts) >= 930) AS off_session
+    FROM d WHERE rn = 1 GROUP BY ALL
+)
+SELECT raw.symbol, raw.trade_date, raw.rows, raw.prints,
+       raw.rows - whole.distinct_rows AS exact_copies,
+       whole.distinct_rows - raw.prints AS resends,
+       p.late, p.null_price, p.zero_price, p.bad_size, p.off_session
+FROM raw JOIN whole USING (symbol, trade_date) JOIN p USING (symbol, trade_date)
+"""
+
+# ---------------------------------------------------------------- positions and watchlists
+
+CURRENT_POSITIONS_UPSERT_SQL = """
+WITH u AS (SELECT DISTINCT * FROM position_updates),
+r AS (
+    SELECT account_id, trim(symbol) AS symbol, coalesce(in_position, qty > 0) AS in_position,
+           qty, avg_price, updated_at, update_id,
+           row_number() OVER (PARTITION BY account_id, trim(symbol)
+                              ORDER BY updated_at DESC, update_id DESC) AS rn
+    FROM u
+)
+SELECT account_id, symbol, in_position, qty, avg_price, updated_at, update_id FROM r WHERE rn = 1
+"""
+
+WATCHLIST_UNIVERSE_SQL = """
+WITH p AS (
+    SELECT DISTINCT watchlist_id, account_id, cadence_min, ema_col, trim(s) AS symbol
+    FROM (SELECT *, unnest(symbols) AS s FROM watchlists)
+    WHERE trim(s) <> ''
+)
+SELECT watchlist_id, symbol, account_id, cadence_min, ema_col,
+       symbol IN (SELECT symbol FROM listings) AS listed
+FROM p
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "ingest_minute_charts": INGEST_MINUTE_CHARTS_SQL,
+    "ingest_daily_charts": INGEST_DAILY_CHARTS_SQL,
+    "reject_bad_series": REJECT_BAD_SERIES_SQL,
+    "parse_chart_records": PARSE_CHART_RECORDS_SQL,
+    "chronological_rank": CHRONOLOGICAL_RANK_SQL,
+    "latest_bars": LATEST_BARS_SQL,
+    "complete_symbols": COMPLETE_SYMBOLS_SQL,
+    "typical_price_volume": TYPICAL_PRICE_VOLUME_SQL,
+    "true_range": TRUE_RANGE_SQL,
+    "sma_close": SMA_CLOSE_SQL,
+    "volume_average": VOLUME_AVERAGE_SQL,
+    "atr_simple": ATR_SIMPLE_SQL,
+    "rsi_simple": RSI_SIMPLE_SQL,
+    "directional_indicators": DIRECTIONAL_INDICATORS_SQL,
+    "adx_simple": ADX_SIMPLE_SQL,
+    "bollinger_bands": BOLLINGER_BANDS_SQL,
+    "bollinger_squeeze": BOLLINGER_SQUEEZE_SQL,
+    "pullback_from_high": PULLBACK_FROM_HIGH_SQL,
+    "session_vwap": SESSION_VWAP_SQL,
+    "ema_close": EMA_CLOSE_SQL,
+    "supertrend_line": SUPERTREND_LINE_SQL,
+    "dedupe_ticks": DEDUPE_TICKS_SQL,
+    "bars_from_ticks": BARS_FROM_TICKS_SQL,
+    "daily_bars_from_ticks": DAILY_BARS_FROM_TICKS_SQL,
+    "tick_vwap_daily": TICK_VWAP_DAILY_SQL,
+    "late_tick_audit": LATE_TICK_AUDIT_SQL,
+    "tick_quality_report": TICK_QUALITY_REPORT_SQL,
+    "current_positions_upsert": CURRENT_POSITIONS_UPSERT_SQL,
+    "watchlist_universe": WATCHLIST_UNIVERSE_SQL,
+}

@@ -17,6 +17,17 @@ from pyspark.sql import functions as F
 TICK_COLUMNS = ("symbol", "seq", "ts", "price", "size", "side", "received_at")
 
 
+def delivery_order(columns=TICK_COLUMNS) -> F.Column:
+    """Order of deliveries of one print: earliest ``received_at`` first.
+
+    Deliveries received at the same instant should be identical; when they
+    are not, the one with fewer missing values wins, then the smallest
+    values, so the choice never depends on partitioning.
+    """
+    rest = [c for c in ("ts", "price", "size", "side") if c in columns]
+    return F.struct(F.col("received_at"), *[F.col(c).isNull() for c in rest], *[F.col(c) for c in rest])
+
+
 def dedupe_ticks(ticks: DataFrame, columns=TICK_COLUMNS) -> DataFrame:
     """One row per (symbol, seq) from its earliest delivery, plus
     ``dup_count``, the number of raw rows of that print.
@@ -24,7 +35,7 @@ def dedupe_ticks(ticks: DataFrame, columns=TICK_COLUMNS) -> DataFrame:
     Values are copied unchanged, NULLs and zero prices included.
     """
     values = [c for c in columns if c not in ("symbol", "seq")]
-    first = F.min_by(F.struct(*values), F.col("received_at"))
+    first = F.min_by(F.struct(*values), delivery_order(columns))
     return (ticks.groupBy("symbol", "seq")
             .agg(first.alias("v"), F.count(F.lit(1)).alias("dup_count"))
             .select("symbol", "seq", *[F.col(f"v.{c}").alias(c) for c in values], "dup_count"))
