@@ -405,6 +405,62 @@ SELECT watchlist_id, symbol, account_id, cadence_min, ema_col,
 FROM p
 """
 
+STREAM_TICK_DEDUPE_SQL = """
+WITH d AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, seq ORDER BY received_at,
+                   ts IS NULL, price IS NULL, size IS NULL, side IS NULL,
+                   ts, price, size, side) AS rn
+    FROM ticks WHERE received_at <= ts + INTERVAL 10 MINUTE
+)
+SELECT symbol, seq, ts, price, size, side, received_at FROM d WHERE rn = 1
+"""
+
+STREAM_BARS_FROM_TICKS_SQL = """
+WITH v AS (
+    SELECT * FROM ticks
+    WHERE price > 0 AND size > 0
+      AND hour(ts) * 60 + minute(ts) >= 540 AND hour(ts) * 60 + minute(ts) < 930
+),
+w AS (
+    SELECT v.*, z.size_min,
+           date_trunc('day', ts) + INTERVAL 9 HOUR
+           + to_minutes(CAST(floor((hour(ts) * 60 + minute(ts) - 540) / z.size_min) * z.size_min
+                             AS BIGINT)) AS s
+    FROM v, (VALUES (15), (60)) z(size_min)
+),
+e AS (
+    SELECT *, least(s + to_minutes(size_min), date_trunc('day', s) + INTERVAL '15 hours 30 minutes')
+              AS bar_end
+    FROM w
+),
+on_time AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, seq, size_min ORDER BY received_at) AS rn
+    FROM e WHERE received_at <= bar_end + INTERVAL 60 SECOND
+)
+SELECT symbol, size_min || 'm' AS timeframe, s AS ts, bar_end,
+       arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
+       arg_max(price, (ts, seq)) AS close, sum(size) AS volume
+FROM on_time WHERE rn = 1
+GROUP BY symbol, size_min, s, bar_end
+"""
+
+STREAM_LATEST_QUOTE_SQL = """
+WITH d AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, seq ORDER BY received_at) AS rn
+    FROM ticks WHERE price > 0 AND size > 0
+),
+p AS (SELECT * FROM d WHERE rn = 1),
+last AS (
+    SELECT symbol, arg_max(ts, (ts, seq)) AS last_ts, arg_max(seq, (ts, seq)) AS last_seq,
+           arg_max(price, (ts, seq)) AS last_price
+    FROM p GROUP BY symbol
+)
+SELECT l.symbol, l.last_ts, l.last_seq, l.last_price, sum(p.size) AS day_volume,
+       count(*) AS day_prints
+FROM last l JOIN p ON p.symbol = l.symbol AND CAST(p.ts AS DATE) = CAST(l.last_ts AS DATE)
+GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_minute_charts": INGEST_MINUTE_CHARTS_SQL,
     "ingest_daily_charts": INGEST_DAILY_CHARTS_SQL,
@@ -435,4 +491,9 @@ ORACLE_SQL: dict[str, str] = {
     "tick_quality_report": TICK_QUALITY_REPORT_SQL,
     "current_positions_upsert": CURRENT_POSITIONS_UPSERT_SQL,
     "watchlist_universe": WATCHLIST_UNIVERSE_SQL,
+    "stream_tick_dedupe": STREAM_TICK_DEDUPE_SQL,
+    "stream_bars_from_ticks": STREAM_BARS_FROM_TICKS_SQL,
+    "stream_latest_quote": STREAM_LATEST_QUOTE_SQL,
+    "stream_position_state": CURRENT_POSITIONS_UPSERT_SQL,
+    "stream_bars_from_chart_files": INGEST_MINUTE_CHARTS_SQL,
 }
