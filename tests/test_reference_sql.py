@@ -6,8 +6,17 @@ import pytest
 
 from candela.plans import jobs
 from candela.plans.oracle import ORACLE_SQL
+from candela.streaming import jobs as streams
 from compare import diff, duck
 
+STREAMS = {
+    "stream_tick_dedupe": streams.tick_dedupe_table,
+    "stream_bars_from_ticks": streams.tick_bars_table,
+    "stream_latest_quote": streams.latest_quote_table,
+    "stream_position_state": streams.position_state_table,
+    "stream_bars_from_chart_files": streams.chart_bars_table,
+}
+
 KEYS = {
     "reject_bad_series": ["response_id"],
     "parse_chart_records": ["response_id", "position"],
@@ -18,6 +27,9 @@ KEYS = {
     "tick_quality_report": ["symbol", "trade_date"],
     "current_positions_upsert": ["account_id", "symbol"],
     "watchlist_universe": ["watchlist_id", "symbol"],
+    "stream_tick_dedupe": ["symbol", "seq"],
+    "stream_latest_quote": ["symbol"],
+    "stream_position_state": ["account_id", "symbol"],
 }
 
 
@@ -27,7 +39,16 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     root = os.path.join(data_root, folder)
     if not os.path.isdir(root):
         pytest.skip(f"no {folder} tables")
-    got = getattr(jobs, name)(spark, root).toPandas()
+    job = STREAMS.get(name) or getattr(jobs, name)
+    got = job(spark, root).toPandas()
     want = duck(root, ORACLE_SQL[name])
     problems = diff(got, want, KEYS.get(name, ["symbol", "timeframe", "ts"]))
     assert not problems, "\n".join(problems)
+
+
+def test_live_signal_stream_equals_backfill(spark, data_root):
+    root = os.path.join(data_root, "odd")
+    got = streams.live_signals_table(spark, root).toPandas()
+    want = jobs.signal_history_backfill(spark, root).toPandas()
+    problems = diff(got, want, ["symbol", "ts"])
+    assert not problems, "\n".join(problems)
