@@ -9,21 +9,21 @@ or ``-`` for the direction against the previous close.
 
 Design notes for large tables:
 
-* Bodies are parsed once with ``from_json`` and every record is checked with
-  higher-order array functions, so validation is row-local: no shuffle of
-  the (large) bodies is ever needed.
+* Bodies are parsed once with ``from_json``; records are exploded and typed
+  with plain column expressions (generated code).  The bodies themselves
+  are never shuffled.
 * Saved responses may be stored twice.  Copies share ``response_id`` and are
   identical, so they collapse where rows are keyed anyway: in the per-bar
   "latest fetch wins" aggregation, in the per-response reject report and in
   the per-record flattening.
-* Bars are hash-partitioned by series before the per-bar aggregation, so the
-  rolling indicators that follow reuse that partitioning without another
-  exchange.
+* Records are hash-partitioned by series once.  The acceptance window (any
+  bad record in the response), the per-bar aggregation and the rolling
+  indicators that follow all reuse that partitioning: one exchange.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,89 +65,156 @@ BAR_SCHEMA = T.StructType([
 ])
 
 
-def _record_type(time_field: str) -> T.StructType:
-    fields = [time_field, *PRICE_FIELDS, VOLUME_FIELD]
-    return T.StructType([T.StructField(f, T.StringType()) for f in fields])
-
+# Both chart types parse into one record type; a record fills only its own
+# time field (cntr_tm for minute charts, dt for daily charts).
+RECORD_TYPE = T.StructType([T.StructField(f, T.StringType()) for f in
+                            ("cntr_tm", "dt", *PRICE_FIELDS, VOLUME_FIELD)])
 
 BODY_SCHEMA = T.StructType([
     T.StructField("return_code", T.StringType()),
-    T.StructField(MINUTE_ARRAY, T.ArrayType(_record_type("cntr_tm"))),
-    T.StructField(DAILY_ARRAY, T.ArrayType(_record_type("dt"))),
+    T.StructField(MINUTE_ARRAY, T.ArrayType(RECORD_TYPE)),
+    T.StructField(DAILY_ARRAY, T.ArrayType(RECORD_TYPE)),
     T.StructField("_corrupt", T.StringType()),
 ])
 
-
-def _normalise(array: Column, time_field: str) -> Column:
-    """Records of either chart type as (raw_time, raw prices, raw volume)."""
-    return F.transform(array, lambda r: F.struct(
-        r[time_field].alias("raw_time"),
-        *[r[f].alias(f"raw_{name}") for f, name in PRICE_FIELDS.items()],
-        r[VOLUME_FIELD].alias("raw_volume"),
-    ))
-
-
-def _parse_record(r: Column, is_minute: Column) -> Column:
-    ts = F.when(is_minute, compact_timestamp(r["raw_time"])).otherwise(compact_date(r["raw_time"]))
-    prices = [unsigned_price(r[f"raw_{name}"]).alias(name) for name in PRICE_FIELDS.values()]
-    volume_ok = unsigned_price(r["raw_volume"]).isNotNull()
-    return F.struct(
-        r["raw_time"].alias("raw_time"),
-        *[r[f"raw_{name}"].alias(f"raw_{name}") for name in PRICE_FIELDS.values()],
-        ts.alias("ts"),
-        *prices,
-        signed_number(r["raw_volume"]).alias("volume"),
-        volume_ok.alias("volume_ok"),
-    )
+RESPONSE_COLUMNS = ("response_id", "api_id", "symbol", "timeframe", "bar_minutes", "fetched_at",
+                    "http_status")
 
 
-def _numbers_ok(r: Column) -> Column:
-    ok = r["volume_ok"]
-    for name in PRICE_FIELDS.values():
-        ok = ok & r[name].isNotNull()
-    return ok
-
-
-def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per saved response (copies included) with its verdict.
-
-    Columns: response_id, api_id, symbol (trimmed), timeframe, fetched_at,
-    http_status, reason (NULL when accepted), bad_records, records (array of
-    parsed records, NULL without a record array).
-    """
+def _staged(responses: DataFrame) -> DataFrame:
+    """Request fields, the parsed body and the response-level verdict."""
     is_minute = F.col("api_id") == MINUTE_API
+    is_daily = F.col("api_id") == DAILY_API
     doc = F.from_json("body", BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
     staged = responses.select(
         "response_id", "api_id", "fetched_at", "http_status",
         F.trim("symbol").alias("symbol"),
         F.when(is_minute, F.concat(F.col("tic_scope"), F.lit("m")))
-         .when(F.col("api_id") == DAILY_API, F.lit("1d")).alias("timeframe"),
+         .when(is_daily, F.lit("1d")).alias("timeframe"),
         F.col("tic_scope").try_cast("int").alias("bar_minutes"),
-        F.col("body").isNull().alias("no_body"),
-        doc.alias("doc"),
-    )
-    raw_records = (F.when(is_minute, _normalise(F.col(f"doc.{MINUTE_ARRAY}"), "cntr_tm"))
-                    .when(F.col("api_id") == DAILY_API, _normalise(F.col(f"doc.{DAILY_ARRAY}"), "dt")))
-    parsed = staged.withColumn(
-        "records", F.transform(raw_records, lambda r: _parse_record(r, is_minute)))
-    bad_time = F.size(F.filter("records", lambda r: r["ts"].isNull()))
-    bad_any = F.size(F.filter("records", lambda r: r["ts"].isNull() | ~_numbers_ok(r)))
-    json_ok = F.col("doc").isNotNull() & F.col("doc._corrupt").isNull()
-    rc_ok = F.coalesce(F.col("doc.return_code").try_cast("double") == 0, F.lit(False))
+        F.col("body").isNull().alias("_no_body"),
+        doc.alias("_doc"))
+    json_ok = F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull()
+    records = (F.when(json_ok & is_minute, F.col(f"_doc.{MINUTE_ARRAY}"))
+                .when(json_ok & is_daily, F.col(f"_doc.{DAILY_ARRAY}")))
+    rc_ok = F.coalesce(F.col("_doc.return_code").try_cast("double") == 0, F.lit(False))
     reason = (F.when(F.col("http_status") != 200, "http_status")
-               .when(F.col("no_body"), "no_body")
+               .when(F.col("_no_body"), "no_body")
                .when(~json_ok, "bad_json")
                .when(~rc_ok, "return_code")
-               .when(F.col("records").isNull(), "no_records")
-               .when(bad_time > 0, "bad_time")
-               .when(bad_any > 0, "bad_number"))
-    usable = F.col("records").isNotNull() & json_ok & rc_ok & ~F.col("no_body")
-    return parsed.select(
-        "response_id", "api_id", "symbol", "timeframe", "bar_minutes", "fetched_at",
-        "http_status", reason.alias("reason"),
-        F.when(usable, bad_any).otherwise(F.lit(0)).cast("bigint").alias("bad_records"),
-        F.when(json_ok, F.col("records")).alias("records"),
-    )
+               .when(records.isNull(), "no_records"))
+    return staged.select(*RESPONSE_COLUMNS, reason.alias("response_reason"),
+                         records.alias("_records"))
+
+
+def parse_responses(responses: DataFrame) -> DataFrame:
+    """One row per record of every response with a record array, typed and
+    checked, plus the response's request fields and response-level verdict.
+
+    Columns: response_id, api_id, symbol (trimmed), timeframe, bar_minutes,
+    fetched_at, http_status, response_reason (NULL when the response
+    itself is usable), position, raw_time, raw prices, ts, open, high, low,
+    close, volume, time_ok, numbers_ok.  Responses without a record array
+    keep one row with a NULL position, so their verdict is not lost.
+
+    Records are exploded once and parsed with plain column expressions, so
+    the parse runs in generated code.
+    """
+    staged = _staged(responses)
+    rows = staged.select(*RESPONSE_COLUMNS, "response_reason",
+                         F.posexplode_outer("_records").alias("position", "r"))
+    is_minute = F.col("api_id") == MINUTE_API
+    r = F.col("r")
+    raw_time, ts, numbers_ok = _record_checks(r, is_minute)
+    return rows.select(
+        *RESPONSE_COLUMNS, "response_reason", F.col("position").cast("int").alias("position"),
+        raw_time.alias("raw_time"),
+        *[r[raw].alias(f"raw_{name}") for raw, name in PRICE_FIELDS.items()],
+        ts.alias("ts"),
+        *[unsigned_price(r[raw]).alias(name) for raw, name in PRICE_FIELDS.items()],
+        signed_number(r[VOLUME_FIELD]).alias("volume"),
+        ts.isNotNull().alias("time_ok"), numbers_ok.alias("numbers_ok"))
+
+
+def _record_checks(r: Column, is_minute: Column):
+    """(raw time, parsed time, all numbers parse) of one record."""
+    raw_time = F.when(is_minute, r["cntr_tm"]).otherwise(r["dt"])
+    ts = F.when(is_minute, compact_timestamp(raw_time)).otherwise(compact_date(raw_time))
+    numbers_ok = unsigned_price(r[VOLUME_FIELD]).isNotNull()
+    for raw in PRICE_FIELDS:
+        numbers_ok = numbers_ok & unsigned_price(r[raw]).isNotNull()
+    return raw_time, ts, numbers_ok
+
+
+def accepted_records_per_response(responses: DataFrame) -> DataFrame:
+    """Accepted records decided inside each response row, for streams.
+
+    Streaming queries allow no window before an aggregation, so the "any
+    bad record" test runs on the record array itself (a higher-order
+    function) before the records are exploded.  Same columns as
+    ``accepted_records``.
+    """
+    staged = _staged(responses)
+    is_minute = F.col("api_id") == MINUTE_API
+
+    def bad(r):
+        _, ts, numbers_ok = _record_checks(r, is_minute)
+        return ts.isNull() | ~numbers_ok
+
+    ok = staged.where(F.col("response_reason").isNull() & ~F.exists("_records", bad))
+    rows = ok.select(*RESPONSE_COLUMNS, F.explode("_records").alias("r"))
+    r = F.col("r")
+    _, ts, _ = _record_checks(r, is_minute)
+    return rows.select(
+        "response_id", "fetched_at", "symbol", "timeframe", ts.alias("ts"),
+        _bar_end(ts, F.col("timeframe"), F.col("bar_minutes")).alias("bar_end"),
+        *[unsigned_price(r[raw]).alias(name) for raw, name in PRICE_FIELDS.items()],
+        signed_number(r[VOLUME_FIELD]).alias("volume"))
+
+
+def _record_reason(bad_time: Column, bad_any: Column) -> Column:
+    return F.when(bad_time > 0, "bad_time").when(bad_any > 0, "bad_number")
+
+
+def rejected_per_response(responses: DataFrame) -> DataFrame:
+    """``rejected_responses`` decided inside each response row, for streams
+    (no aggregation over records)."""
+    staged = _staged(responses)
+    is_minute = F.col("api_id") == MINUTE_API
+
+    def time_bad(r):
+        return _record_checks(r, is_minute)[1].isNull()
+
+    def any_bad(r):
+        _, ts, numbers_ok = _record_checks(r, is_minute)
+        return ts.isNull() | ~numbers_ok
+
+    bad_time = F.size(F.filter("_records", time_bad))
+    bad_any = F.size(F.filter("_records", any_bad))
+    reason = F.coalesce(F.col("response_reason"), _record_reason(bad_time, bad_any))
+    return (staged.withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("response_id", "symbol", "timeframe", "fetched_at", "reason",
+                    F.when(F.col("response_reason").isNull(), bad_any).otherwise(F.lit(0))
+                     .cast("bigint").alias("bad_records")))
+
+
+def response_verdicts(parsed: DataFrame) -> DataFrame:
+    """One row per response: the first failing reason (NULL when accepted)
+    and the count of records failing to parse.
+
+    A partial aggregation by response id: each task sends one row per
+    response it saw, never the records.
+    """
+    is_record = F.col("position").isNotNull()
+    bad_time = F.count_if(is_record & ~F.col("time_ok"))
+    bad_any = F.count_if(is_record & ~(F.col("time_ok") & F.col("numbers_ok")))
+    agg = parsed.groupBy(*RESPONSE_COLUMNS, "response_reason").agg(
+        bad_time.alias("_bad_time"), bad_any.alias("_bad_any"))
+    reason = F.coalesce(F.col("response_reason"), _record_reason(F.col("_bad_time"), F.col("_bad_any")))
+    return agg.select(
+        *RESPONSE_COLUMNS, reason.alias("reason"),
+        F.when(F.col("response_reason").isNull(), F.col("_bad_any")).otherwise(F.lit(0))
+         .cast("bigint").alias("bad_records"))
 
 
 def rejected_responses(parsed: DataFrame) -> DataFrame:
@@ -156,7 +223,7 @@ def rejected_responses(parsed: DataFrame) -> DataFrame:
     Columns: response_id, symbol, timeframe, fetched_at, reason, bad_records.
     Copies of a saved response collapse to one row.
     """
-    return (parsed.where(F.col("reason").isNotNull())
+    return (response_verdicts(parsed).where(F.col("reason").isNotNull())
             .select("response_id", "symbol", "timeframe", "fetched_at", "reason", "bad_records")
             .dropDuplicates(["response_id"]))
 
@@ -166,24 +233,14 @@ def chart_records(parsed: DataFrame) -> DataFrame:
 
     Columns: response_id, position (0-based index in the array), raw_time, ts,
     open, high, low, close, volume, ok, plus the raw price strings and the
-    response's api_id, symbol, timeframe, fetched_at and reason.
+    response's request fields.
     """
-    rows = parsed.where(F.col("records").isNotNull()).select(
-        "response_id", "api_id", "symbol", "timeframe", "bar_minutes", "fetched_at", "reason",
-        F.posexplode("records").alias("position", "r"))
-    ok = F.col("r.ts").isNotNull() & F.col("r.volume").isNotNull()
+    ok = F.col("time_ok") & F.col("volume").isNotNull()
     for name in PRICE_FIELDS.values():
-        ok = ok & F.col(f"r.{name}").isNotNull()
-    return (rows.select(
-        "response_id", F.col("position").cast("int").alias("position"),
-        "api_id", "symbol", "timeframe", "bar_minutes", "fetched_at", "reason",
-        F.col("r.raw_time").alias("raw_time"),
-        *[F.col(f"r.raw_{n}").alias(f"raw_{n}") for n in PRICE_FIELDS.values()],
-        F.col("r.ts").alias("ts"),
-        *[F.col(f"r.{n}").alias(n) for n in PRICE_FIELDS.values()],
-        F.col("r.volume").alias("volume"),
-        ok.alias("ok"))
-        .dropDuplicates(["response_id", "position"]))
+        ok = ok & F.col(name).isNotNull()
+    return (parsed.where(F.col("position").isNotNull())
+            .withColumn("ok", ok)
+            .dropDuplicates(["response_id", "position"]))
 
 
 def _bar_end(ts: Column, timeframe: Column, bar_minutes: Column) -> Column:
@@ -195,20 +252,28 @@ def _bar_end(ts: Column, timeframe: Column, bar_minutes: Column) -> Column:
 def accepted_records(parsed: DataFrame, api_id: str | None = None) -> DataFrame:
     """All records of accepted responses, bars still forming included.
 
+    A response is accepted when the response itself is usable and none of
+    its records fails to parse.  The "any bad record" test is a window over
+    the response's records; the records are hash-partitioned by series
+    first, which the window (series and response) and the per-bar
+    aggregation and rolling indicators after it all reuse, so acceptance
+    costs no extra exchange.
+
     Columns: response_id, fetched_at, symbol, timeframe, ts, bar_end, open,
     high, low, close, volume.
     """
-    ok = parsed.where(F.col("reason").isNull())
+    rows = parsed.where(F.col("response_reason").isNull() & F.col("position").isNotNull())
     if api_id is not None:
-        ok = ok.where(F.col("api_id") == api_id)
-    rows = ok.select("response_id", "fetched_at", "symbol", "timeframe", "bar_minutes",
-                     F.explode("records").alias("r"))
+        rows = rows.where(F.col("api_id") == api_id)
+    bad = (~(F.col("time_ok") & F.col("numbers_ok"))).cast("int")
+    per_response = Window.partitionBy(*SERIES_KEYS, "response_id")
+    rows = (rows.repartition(*SERIES_KEYS)
+            .withColumn("_bad", F.max(bad).over(per_response))
+            .where(F.col("_bad") == 0))
     return rows.select(
-        "response_id", "fetched_at", "symbol", "timeframe",
-        F.col("r.ts").alias("ts"),
-        _bar_end(F.col("r.ts"), F.col("timeframe"), F.col("bar_minutes")).alias("bar_end"),
-        *[F.col(f"r.{n}").alias(n) for n in PRICE_FIELDS.values()],
-        F.col("r.volume").alias("volume"))
+        "response_id", "fetched_at", "symbol", "timeframe", "ts",
+        _bar_end(F.col("ts"), F.col("timeframe"), F.col("bar_minutes")).alias("bar_end"),
+        *PRICE_FIELDS.values(), "volume")
 
 
 def closed_bars(records: DataFrame) -> DataFrame:
@@ -216,12 +281,12 @@ def closed_bars(records: DataFrame) -> DataFrame:
 
     Records of bars still forming at fetch time (``bar_end > fetched_at``) are
     ignored; among the rest the latest fetch wins, then the larger
-    response id.  The output is hash-partitioned by series.
+    response id.  Records from ``accepted_records`` are already
+    partitioned by series, so the aggregation adds no exchange.
     """
     fetch_order = F.struct("fetched_at", "response_id")
     values = F.struct("bar_end", "open", "high", "low", "close", "volume")
     return (records.where(F.col("bar_end") <= F.col("fetched_at"))
-            .repartition(*SERIES_KEYS)
             .groupBy("symbol", "timeframe", "ts")
             .agg(F.max_by(values, fetch_order).alias("v"))
             .select("symbol", "timeframe", "ts", "v.*"))

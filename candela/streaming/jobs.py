@@ -190,13 +190,13 @@ def start_bars_from_chart_files(spark, responses_path: str, run: StreamRun,
     quarantine, one keeps per bar the closed record of the latest fetch
     (then larger response id), whatever order responses arrive in.
     """
-    parsed = charts.parse_responses(_read_stream(spark, responses_path, max_files))
-    rejects = parsed.where(F.col("reason").isNotNull()).select(
-        "response_id", "symbol", "timeframe", "fetched_at", "reason", "bad_records")
+    stream = _read_stream(spark, responses_path, max_files)
+    rejects = charts.rejected_per_response(stream)
     q_run = run.side("quarantine")
     q1 = _start(rejects, KeyedTable(q_run.output, ["response_id"]), q_run, mode="append",
                 available_now=available_now)
-    records = charts.accepted_records(parsed).where(F.col("bar_end") <= F.col("fetched_at"))
+    records = charts.accepted_records_per_response(stream).where(
+        F.col("bar_end") <= F.col("fetched_at"))
     best = F.max_by(F.struct("bar_end", "open", "high", "low", "close", "volume"),
                     F.struct("fetched_at", "response_id"))
     bars = (records.groupBy("symbol", "timeframe", "ts").agg(best.alias("v"))
