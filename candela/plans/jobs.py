@@ -124,10 +124,12 @@ def chart_refetch_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_bars_window(spark: SparkSession, root: str, symbols=None, timeframe: str = "15m",
-                     base_date: dt.date | str = "2025-06-26") -> DataFrame:
-    """Stored bars of some symbols and one timeframe up to a base date.
+                     base_date: dt.date | str | None = None) -> DataFrame:
+    """Stored bars of some symbols and one timeframe up to a base date (the
+    whole base date included).
 
-    Without ``symbols`` every listed symbol is requested.
+    Without ``symbols`` every listed symbol is requested; without
+    ``base_date`` there is no upper bound, as a request dated today.
     """
     bars = all_bars(spark, root)
     if symbols is None:
@@ -135,9 +137,10 @@ def read_bars_window(spark: SparkSession, root: str, symbols=None, timeframe: st
     else:
         wanted = spark.createDataFrame([(s,) for s in symbols], "symbol string")
     wanted = wanted.select(F.trim("symbol").alias("symbol")).distinct()
-    upper = F.lit(str(base_date)).cast("date")
-    return (bars.where((F.col("timeframe") == timeframe) & (F.to_date("ts") <= upper))
-            .join(wanted, "symbol", "left_semi").select(*charts.BAR_COLUMNS))
+    cond = F.col("timeframe") == timeframe
+    if base_date is not None:
+        cond = cond & (F.to_date("ts") <= F.lit(str(base_date)).cast("date"))
+    return bars.where(cond).join(wanted, "symbol", "left_semi").select(*charts.BAR_COLUMNS)
 
 
 # ---------------------------------------------------------------- ticks

@@ -141,3 +141,29 @@ def test_parameter_batch_equals_single_runs(spark):
         alone = trades.trades(bars, "fixed_stake", p).drop("param_id").orderBy("entry_time")
         part = together.where(F.col("param_id") == p["param_id"]).drop("param_id").orderBy("entry_time")
         assert alone.collect() == part.collect()
+
+
+def test_asof_join_equals_merge_asof(spark, data_root):
+    import os
+
+    import pandas as pd
+
+    from candela.plans import jobs
+    root = os.path.join(data_root, "sf0.01")
+    bars = jobs.minute_bars(spark, root)
+    got = jobs.align(bars).toPandas()
+    from candela.plans import features as fs
+    f15 = fs.features_15min(jobs._tf(bars, "15m")).select("symbol", "ts", "bar_end").toPandas()
+    f60 = fs.features_60min(jobs._tf(bars, "60m")).select(
+        "symbol", "ts", "bar_end", "ema_100").toPandas()
+    want = pd.merge_asof(f15.sort_values("bar_end"),
+                         f60.rename(columns={"ts": "match_ts", "ema_100": "ema_100_60"})
+                            .sort_values("bar_end"),
+                         on="bar_end", by="symbol", direction="backward", allow_exact_matches=True)
+    a = got.set_index(["symbol", "ts"]).sort_index()
+    b = want.set_index(["symbol", "ts"]).sort_index()
+    assert len(a) == len(b)
+    assert (a["match_ts"].isna() == b["match_ts"].isna()).all()
+    both = a["match_ts"].notna()
+    assert (a.loc[both, "match_ts"] == b.loc[both, "match_ts"]).all()
+    assert ((a["ema_100_60"] - b["ema_100_60"]).abs().fillna(0) < 1e-9).all()
