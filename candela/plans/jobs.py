@@ -24,7 +24,7 @@ from candela.operators.scan import EMA_SPANS, ScanSpec, recursive_indicators
 from candela.plans import features as fs
 from candela.session import new_output_path
 from candela.sources import charts, exports, positions, ticks as tk, watchlists
-from candela.sources.tables import read_parquet, read_table, write_parquet
+from candela.sources.tables import materialize, read_parquet, read_table, write_parquet
 
 KEY = ["symbol", "timeframe", "ts"]
 
@@ -68,8 +68,17 @@ def _prints(spark, root) -> DataFrame:
 
 # ---------------------------------------------------------------- charts
 
+def _parsed_once(spark, root, api_id: str | None = None) -> DataFrame:
+    """Chart records parsed once and written, for jobs that derive both the
+    quarantine and the bars from them (the JSON parse is the costly part)."""
+    parsed = _parsed(spark, root)
+    if api_id is not None:
+        parsed = parsed.where(F.col("api_id") == api_id)
+    return materialize(spark, parsed, "chart_records")
+
+
 def _ingest(spark, root, api_id: str, name: str) -> DataFrame:
-    parsed = _parsed(spark, root).where(F.col("api_id") == api_id)
+    parsed = _parsed_once(spark, root, api_id)
     write_parquet(charts.rejected_responses(parsed), new_output_path(spark, f"{name}_quarantine"))
     bars = charts.closed_bars(charts.accepted_records(parsed))
     path = new_output_path(spark, name)
@@ -417,8 +426,8 @@ def align(bars: DataFrame, on: str = "bar_end", complete_only: bool = False) ->
 
 
 def aligned_frame(spark: SparkSession, root: str, complete_only: bool = True) -> DataFrame:
-    """The aligned frame, checkpointed: every backtest reads it many times."""
-    return align(minute_bars(spark, root), complete_only=complete_only).checkpoint()
+    """The aligned frame, written once: every backtest reads it many times."""
+    return materialize(spark, align(minute_bars(spark, root), complete_only=complete_only), "aligned")
 
 
 def asof_join_timeframes(spark, root, on: str = "bar_end"):
@@ -543,7 +552,7 @@ def mean_return(spark, root):
 
 def write_trades_csv(spark, root):
     """Compounding trade log written as CSV, one folder per symbol."""
-    tr = _trade_log(T.trades(aligned_frame(spark, root), "compound")).checkpoint()
+    tr = materialize(spark, _trade_log(T.trades(aligned_frame(spark, root), "compound")), "trades")
     path = new_output_path(spark, "trades_csv")
     exports.write_csv_by_symbol(tr, path, order_by=("entry_time",))
     schema = T.TRADE_SCHEMA
@@ -555,15 +564,16 @@ def compound_backtest_report(spark, root):
     """The single backtest run: balances per symbol of the compounding strategy
     with the 'single' parameter row; also writes the rejects, the trade log
     as CSV and the portfolio totals."""
-    parsed = _parsed(spark, root)
+    parsed = _parsed_once(spark, root, charts.MINUTE_API)
     write_parquet(charts.rejected_responses(parsed), new_output_path(spark, "chart_quarantine"))
     (single,) = _params(spark, root, "single")
-    aligned = aligned_frame(spark, root)
-    tr = T.trades(aligned, "compound", single).checkpoint()
+    bars = charts.closed_bars(charts.accepted_records(parsed))
+    aligned = materialize(spark, align(bars, complete_only=True), "aligned")
+    tr = materialize(spark, T.trades(aligned, "compound", single), "trades")
     exports.write_csv_by_symbol(_trade_log(tr), new_output_path(spark, "trades_csv"),
                                 order_by=("entry_time",))
     cash = float(single["capital"])
-    bal = reports.symbol_balances(tr, _universe(aligned), cash).checkpoint()
+    bal = materialize(spark, reports.symbol_balances(tr, _universe(aligned), cash), "balances")
     reports.portfolio_totals(bal, cash).write.parquet(new_output_path(spark, "portfolio_totals"))
     return bal
 
@@ -661,7 +671,8 @@ def relaxed_screen(spark, root):
 def pullback_rebound_screen(spark, root):
     """15-minute pullback-and-rebound bars; also writes per-symbol counts of
     each condition."""
-    minute = fs.pullback_minute_features(_tf(minute_bars(spark, root), "15m")).checkpoint()
+    minute = materialize(spark, fs.pullback_minute_features(_tf(minute_bars(spark, root), "15m")),
+                         "pullback_minute_features")
     screens.rebound_condition_counts(minute).write.parquet(
         new_output_path(spark, "rebound_condition_counts"))
     return screens.pullback_rebound_screen(minute)
@@ -677,7 +688,7 @@ def pullback_screen_report(spark, root):
     """The daily pullback screening run: verdicts and relaxed hits; writes
     the rejected responses and the relaxed-screen rows."""
     daily = ingest_daily_charts(spark, root)
-    feats = fs.pullback_daily_features(daily).checkpoint()
+    feats = materialize(spark, fs.pullback_daily_features(daily), "pullback_daily_features")
     relaxed = screens.relaxed_screen(feats)
     path = new_output_path(spark, "relaxed_screen")
     relaxed.write.parquet(path)

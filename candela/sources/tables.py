@@ -44,3 +44,18 @@ def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     """Read a folder written by ``write_parquet`` with an explicit schema, so
     partition values such as ``000123`` stay strings."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder in the shared work folder and read
+    it back.
+
+    Cuts the lineage for results read several times (the aligned frame, a
+    trade log that is both exported and aggregated).  Unlike a reliable
+    ``checkpoint()``, which computes the plan once for the action and again
+    to write the files, the plan runs exactly once.
+    """
+    from candela.session import new_output_path
+    path = new_output_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -119,3 +119,19 @@ def test_results_do_not_depend_on_other_symbols(spark):
     b = recursive_indicators(ind.true_range(ind.rsi(both, 14)), spec).where(F.col("symbol") == "000123")
     cols = ["rsi_14", "ema_5", "supertrend", "direction"]
     assert a.orderBy("ts").select(cols).collect() == b.orderBy("ts").select(cols).collect()
+
+
+def test_features_do_not_depend_on_partition_count(spark, data_root):
+    import os
+
+    from candela.plans import jobs
+    root = os.path.join(data_root, "sf0.001")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = jobs.features_15min(spark, root).orderBy("symbol", "ts").collect()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        b = jobs.features_15min(spark, root).orderBy("symbol", "ts").collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
