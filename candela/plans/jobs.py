@@ -41,12 +41,12 @@ def _parsed(spark, root) -> DataFrame:
 
 def minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """Clean 15- and 60-minute bars from the saved minute charts."""
-    return charts.closed_bars(charts.accepted_records(_parsed(spark, root), charts.MINUTE_API))
+    return charts.chart_bars(_responses(spark, root), charts.MINUTE_API)
 
 
 def daily_bars(spark: SparkSession, root: str) -> DataFrame:
     """Clean daily bars from the saved daily charts."""
-    return charts.closed_bars(charts.accepted_records(_parsed(spark, root), charts.DAILY_API))
+    return charts.chart_bars(_responses(spark, root), charts.DAILY_API)
 
 
 def all_bars(spark: SparkSession, root: str) -> DataFrame:
@@ -68,19 +68,11 @@ def _prints(spark, root) -> DataFrame:
 
 # ---------------------------------------------------------------- charts
 
-def _parsed_once(spark, root, api_id: str | None = None) -> DataFrame:
-    """Chart records parsed once and written, for jobs that derive both the
-    quarantine and the bars from them (the JSON parse is the costly part)."""
-    parsed = _parsed(spark, root)
-    if api_id is not None:
-        parsed = parsed.where(F.col("api_id") == api_id)
-    return materialize(spark, parsed, "chart_records")
-
-
 def _ingest(spark, root, api_id: str, name: str) -> DataFrame:
-    parsed = _parsed_once(spark, root, api_id)
-    write_parquet(charts.rejected_responses(parsed), new_output_path(spark, f"{name}_quarantine"))
-    bars = charts.closed_bars(charts.accepted_records(parsed))
+    responses = _responses(spark, root).where(F.col("api_id") == api_id)
+    write_parquet(charts.rejected_per_response(responses).dropDuplicates(["response_id"]),
+                  new_output_path(spark, f"{name}_quarantine"))
+    bars = charts.chart_bars(responses)
     path = new_output_path(spark, name)
     write_parquet(bars, path, partition_by=("timeframe", "symbol"), sort_by=("ts",))
     return read_parquet(spark, path, charts.BAR_SCHEMA)
@@ -129,7 +121,7 @@ def reject_bad_series(spark: SparkSession, root: str) -> DataFrame:
 
 def chart_refetch_revisions(spark: SparkSession, root: str) -> DataFrame:
     """Bars whose values changed between accepted fetches."""
-    return quality.refetch_revisions(charts.accepted_records(_parsed(spark, root)))
+    return quality.refetch_revisions(charts.accepted_records(_responses(spark, root)))
 
 
 def read_bars_window(spark: SparkSession, root: str, symbols=None, timeframe: str = "15m",
@@ -564,11 +556,11 @@ def compound_backtest_report(spark, root):
     """The single backtest run: balances per symbol of the compounding strategy
     with the 'single' parameter row; also writes the rejects, the trade log
     as CSV and the portfolio totals."""
-    parsed = _parsed_once(spark, root, charts.MINUTE_API)
-    write_parquet(charts.rejected_responses(parsed), new_output_path(spark, "chart_quarantine"))
+    responses = _responses(spark, root).where(F.col("api_id") == charts.MINUTE_API)
+    write_parquet(charts.rejected_per_response(responses).dropDuplicates(["response_id"]),
+                  new_output_path(spark, "chart_quarantine"))
     (single,) = _params(spark, root, "single")
-    bars = charts.closed_bars(charts.accepted_records(parsed))
-    aligned = materialize(spark, align(bars, complete_only=True), "aligned")
+    aligned = materialize(spark, align(charts.chart_bars(responses), complete_only=True), "aligned")
     tr = materialize(spark, T.trades(aligned, "compound", single), "trades")
     exports.write_csv_by_symbol(_trade_log(tr), new_output_path(spark, "trades_csv"),
                                 order_by=("entry_time",))

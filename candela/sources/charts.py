@@ -16,9 +16,10 @@ Design notes for large tables:
   identical, so they collapse where rows are keyed anyway: in the per-bar
   "latest fetch wins" aggregation, in the per-response reject report and in
   the per-record flattening.
-* Records are hash-partitioned by series once.  The acceptance window (any
-  bad record in the response), the per-bar aggregation and the rolling
-  indicators that follow all reuse that partitioning: one exchange.
+* Acceptance is decided inside each response row.  "Latest fetch wins" is
+  aggregated partially per task and shuffled by bar, so a series fetched
+  many times never lands in one task; only deduplicated bars are then
+  clustered by series for the rolling indicators.
 """
 
 from __future__ import annotations
@@ -147,13 +148,9 @@ def _record_checks(r: Column, is_minute: Column):
 
 
 def accepted_records_per_response(responses: DataFrame) -> DataFrame:
-    """Accepted records decided inside each response row, for streams.
-
-    Streaming queries allow no window before an aggregation, so the "any
-    bad record" test runs on the record array itself (a higher-order
-    function) before the records are exploded.  Same columns as
-    ``accepted_records``.
-    """
+    """Records of accepted responses; the "any bad record" test runs on the
+    record array itself (a higher-order function) before the explode.
+    Works on batch and streaming frames alike."""
     staged = _staged(responses)
     is_minute = F.col("api_id") == MINUTE_API
 
@@ -161,8 +158,11 @@ def accepted_records_per_response(responses: DataFrame) -> DataFrame:
         _, ts, numbers_ok = _record_checks(r, is_minute)
         return ts.isNull() | ~numbers_ok
 
-    ok = staged.where(F.col("response_reason").isNull() & ~F.exists("_records", bad))
-    rows = ok.select(*RESPONSE_COLUMNS, F.explode("_records").alias("r"))
+    # Rejected responses explode a NULL array and so give no rows.  A filter
+    # here would be pushed below the parse and repeat it for every reference.
+    accepted = F.when(F.col("response_reason").isNull() & ~F.exists("_records", bad),
+                      F.col("_records"))
+    rows = staged.select(*RESPONSE_COLUMNS, F.explode(accepted).alias("r"))
     r = F.col("r")
     _, ts, _ = _record_checks(r, is_minute)
     return rows.select(
@@ -192,10 +192,14 @@ def rejected_per_response(responses: DataFrame) -> DataFrame:
     bad_time = F.size(F.filter("_records", time_bad))
     bad_any = F.size(F.filter("_records", any_bad))
     reason = F.coalesce(F.col("response_reason"), _record_reason(bad_time, bad_any))
-    return (staged.withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select("response_id", "symbol", "timeframe", "fetched_at", "reason",
-                    F.when(F.col("response_reason").isNull(), bad_any).otherwise(F.lit(0))
-                     .cast("bigint").alias("bad_records")))
+    row = F.struct(
+        F.col("response_id"), F.col("symbol"), F.col("timeframe"), F.col("fetched_at"),
+        reason.alias("reason"),
+        F.when(F.col("response_reason").isNull(), bad_any).otherwise(F.lit(0))
+         .cast("bigint").alias("bad_records"))
+    # Accepted responses inline a NULL array and so give no rows; a filter
+    # would be pushed below the parse and repeat it.
+    return staged.select(F.inline(F.when(reason.isNotNull(), F.array(row))))
 
 
 def response_verdicts(parsed: DataFrame) -> DataFrame:
@@ -249,31 +253,20 @@ def _bar_end(ts: Column, timeframe: Column, bar_minutes: Column) -> Column:
     return F.when(timeframe == "1d", ts + F.expr("INTERVAL 1 DAY")).otherwise(intraday)
 
 
-def accepted_records(parsed: DataFrame, api_id: str | None = None) -> DataFrame:
+def accepted_records(responses: DataFrame, api_id: str | None = None) -> DataFrame:
     """All records of accepted responses, bars still forming included.
 
-    A response is accepted when the response itself is usable and none of
-    its records fails to parse.  The "any bad record" test is a window over
-    the response's records; the records are hash-partitioned by series
-    first, which the window (series and response) and the per-bar
-    aggregation and rolling indicators after it all reuse, so acceptance
-    costs no extra exchange.
+    Takes the raw responses.  All records of a response sit in one row, so
+    acceptance (the response is usable and none of its records fails to
+    parse) is decided inside that row, before the records are exploded:
+    no shuffle, and a response is never split across tasks.
 
     Columns: response_id, fetched_at, symbol, timeframe, ts, bar_end, open,
     high, low, close, volume.
     """
-    rows = parsed.where(F.col("response_reason").isNull() & F.col("position").isNotNull())
     if api_id is not None:
-        rows = rows.where(F.col("api_id") == api_id)
-    bad = (~(F.col("time_ok") & F.col("numbers_ok"))).cast("int")
-    per_response = Window.partitionBy(*SERIES_KEYS, "response_id")
-    rows = (rows.repartition(*SERIES_KEYS)
-            .withColumn("_bad", F.max(bad).over(per_response))
-            .where(F.col("_bad") == 0))
-    return rows.select(
-        "response_id", "fetched_at", "symbol", "timeframe", "ts",
-        _bar_end(F.col("ts"), F.col("timeframe"), F.col("bar_minutes")).alias("bar_end"),
-        *PRICE_FIELDS.values(), "volume")
+        responses = responses.where(F.col("api_id") == api_id)
+    return accepted_records_per_response(responses)
 
 
 def closed_bars(records: DataFrame) -> DataFrame:
@@ -281,8 +274,10 @@ def closed_bars(records: DataFrame) -> DataFrame:
 
     Records of bars still forming at fetch time (``bar_end > fetched_at``) are
     ignored; among the rest the latest fetch wins, then the larger
-    response id.  Records from ``accepted_records`` are already
-    partitioned by series, so the aggregation adds no exchange.
+    response id.  The choice is aggregated partially in each task before
+    the shuffle, and the shuffle is keyed by bar, so a series fetched
+    thousands of times is spread over all tasks; only the deduplicated bars
+    are then clustered by series for the indicators.
     """
     fetch_order = F.struct("fetched_at", "response_id")
     values = F.struct("bar_end", "open", "high", "low", "close", "volume")
@@ -294,4 +289,4 @@ def closed_bars(records: DataFrame) -> DataFrame:
 
 def chart_bars(responses: DataFrame, api_id: str | None = None) -> DataFrame:
     """Clean bars from raw chart responses of one chart type (or both)."""
-    return closed_bars(accepted_records(parse_responses(responses), api_id))
+    return closed_bars(accepted_records(responses, api_id))

@@ -16,12 +16,16 @@ def final_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_feature_set_needs_one_exchange(spark, data_root):
+def test_feature_set_from_charts_shuffles_twice_and_parses_once(spark, data_root):
+    """Records go once by bar key (after a partial aggregation), deduplicated
+    bars once by series; every window and the recursive pass share the
+    second exchange, and each body is parsed a single time."""
     root = os.path.join(data_root, "sf0.001")
     bars = jobs.minute_bars(spark, root)
     p = plan(fs.features_15min(jobs._tf(bars, "15m")))
-    assert p.count("Exchange") == 1, p
-    assert "FlatMapGroupsInPandas" in p
+    assert p.count("Exchange") == 2, p
+    assert "hashpartitioning(symbol#" in p and "FlatMapGroupsInPandas" in p
+    assert p.count("from_json") == 1, p
 
 
 def test_no_row_at_a_time_python(spark, data_root):
