@@ -461,6 +461,77 @@ FROM last l JOIN p ON p.symbol = l.symbol AND CAST(p.ts AS DATE) = CAST(l.last_t
 GROUP BY ALL
 """
 
+# Every indicator of every series, as CTEs ending in "feat".
+_FEATURES = CHART_BARS_RECURSIVE_CTE + _NUMBERED + (_SQL_DIR / "_features.sql").read_text()
+
+FEATURES_15MIN_SQL = _FEATURES + """
+SELECT symbol, timeframe, ts, close, ema_5, ema_20, ema_50, ema_55, rsi_14, atr_14, adx_14,
+       bb_mid, bb_upper, bb_lower, bb_width, bb_squeeze, vol_avg_20, tpv, vwap, supertrend,
+       direction, up, down
+FROM feat WHERE timeframe = '15m'
+"""
+
+FEATURES_60MIN_SQL = _FEATURES + """
+SELECT symbol, timeframe, ts, close, ema_50, ema_100, ema_200, rsi_14, atr_14, adx_14, macd,
+       macd_signal, macd_hist, bb_mid, bb_upper, bb_lower, bb_width, bb_squeeze, supertrend,
+       direction, up, down
+FROM feat WHERE timeframe = '60m'
+"""
+
+FEATURES_DAILY_SQL = _FEATURES + """
+SELECT symbol, timeframe, ts, close, sma_50, sma_200, ema_50, ema_100, macd, macd_signal,
+       macd_hist, rsi_14, atr_14, adx_14, bb_mid, bb_upper, bb_lower, bb_width, bb_squeeze,
+       vol_avg_20
+FROM feat WHERE timeframe = '1d'
+"""
+
+MACD_LINES_SQL = _FEATURES + """
+SELECT symbol, timeframe, ts, macd, macd_signal, macd_hist FROM feat
+"""
+
+TREND_FLAGS_SQL = _FEATURES + """
+SELECT symbol, timeframe, ts, up, down FROM feat
+"""
+
+_ALIGNED = _FEATURES + """,
+f15 AS (SELECT * FROM feat WHERE timeframe = '15m'),
+f60 AS (SELECT * FROM feat WHERE timeframe = '60m'),
+aligned AS (
+    SELECT f15.symbol, f15.ts, f15.bar_end, f15.close, f15.ema_50, f15.atr_14,
+           f15.up AS up15, f15.down AS down15, f60.ts AS match_ts,
+           coalesce(f60.up, false) AS up60, coalesce(f60.down, false) AS down60,
+           f60.atr_14 AS atr_14_60, f60.ema_50 AS ema_50_60, f60.ema_100 AS ema_100_60,
+           f60.ema_200 AS ema_200_60
+    FROM f15 ASOF LEFT JOIN f60 ON f15.symbol = f60.symbol AND f15.bar_end >= f60.bar_end
+)
+"""
+
+ASOF_JOIN_TIMEFRAMES_SQL = _ALIGNED + """
+SELECT * FROM aligned
+"""
+
+# The live rule replayed bar by bar, carrying the position from FLAT.
+SIGNAL_HISTORY_BACKFILL_SQL = _ALIGNED + """,
+al AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts) AS k,
+           up15 OR up60 AS b, down15 OR down60 AS s
+    FROM aligned
+),
+replay AS (
+    SELECT symbol, k, ts, close, false AS long_before, b AS long_after FROM al WHERE k = 1
+    UNION ALL
+    SELECT a.symbol, a.k, a.ts, a.close, r.long_after,
+           CASE WHEN NOT r.long_after AND a.b THEN true
+                WHEN r.long_after AND a.s THEN false
+                ELSE r.long_after END
+    FROM replay r JOIN al a ON a.symbol = r.symbol AND a.k = r.k + 1
+)
+SELECT symbol, ts, close, CASE WHEN long_before THEN 'LONG' ELSE 'FLAT' END AS status_before,
+       CASE WHEN NOT long_before AND long_after THEN 'BUY'
+            WHEN long_before AND NOT long_after THEN 'SELL' ELSE 'HOLD' END AS signal
+FROM replay
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_minute_charts": INGEST_MINUTE_CHARTS_SQL,
     "ingest_daily_charts": INGEST_DAILY_CHARTS_SQL,
@@ -491,6 +562,14 @@ ORACLE_SQL: dict[str, str] = {
     "tick_quality_report": TICK_QUALITY_REPORT_SQL,
     "current_positions_upsert": CURRENT_POSITIONS_UPSERT_SQL,
     "watchlist_universe": WATCHLIST_UNIVERSE_SQL,
+    "features_15min": FEATURES_15MIN_SQL,
+    "features_60min": FEATURES_60MIN_SQL,
+    "features_daily": FEATURES_DAILY_SQL,
+    "macd_lines": MACD_LINES_SQL,
+    "trend_flags": TREND_FLAGS_SQL,
+    "asof_join_timeframes": ASOF_JOIN_TIMEFRAMES_SQL,
+    "signal_history_backfill": SIGNAL_HISTORY_BACKFILL_SQL,
+    "stream_live_signals": SIGNAL_HISTORY_BACKFILL_SQL,
     "stream_tick_dedupe": STREAM_TICK_DEDUPE_SQL,
     "stream_bars_from_ticks": STREAM_BARS_FROM_TICKS_SQL,
     "stream_latest_quote": STREAM_LATEST_QUOTE_SQL,

@@ -15,6 +15,7 @@ STREAMS = {
     "stream_latest_quote": streams.latest_quote_table,
     "stream_position_state": streams.position_state_table,
     "stream_bars_from_chart_files": streams.chart_bars_table,
+    "stream_live_signals": streams.live_signals_table,
 }
 
 KEYS = {
@@ -30,6 +31,9 @@ KEYS = {
     "stream_tick_dedupe": ["symbol", "seq"],
     "stream_latest_quote": ["symbol"],
     "stream_position_state": ["account_id", "symbol"],
+    "asof_join_timeframes": ["symbol", "ts"],
+    "signal_history_backfill": ["symbol", "ts"],
+    "stream_live_signals": ["symbol", "ts"],
 }
 
 
@@ -45,10 +49,3 @@ def test_job_matches_reference_sql(spark, data_root, folder, name):
     problems = diff(got, want, KEYS.get(name, ["symbol", "timeframe", "ts"]))
     assert not problems, "\n".join(problems)
 
-
-def test_live_signal_stream_equals_backfill(spark, data_root):
-    root = os.path.join(data_root, "odd")
-    got = streams.live_signals_table(spark, root).toPandas()
-    want = jobs.signal_history_backfill(spark, root).toPandas()
-    problems = diff(got, want, ["symbol", "ts"])
-    assert not problems, "\n".join(problems)
