@@ -532,6 +532,309 @@ SELECT symbol, ts, close, CASE WHEN long_before THEN 'LONG' ELSE 'FLAT' END AS s
 FROM replay
 """
 
+FEATURES_5MIN_SQL = _FEATURES + """
+SELECT symbol, timeframe, ts, close, ema_34, rsi_14, atr_14, tpv, vwap
+FROM feat WHERE timeframe <> '1d'
+"""
+
+FORWARD_FILL_BARS_SQL = _FEATURES + """
+SELECT symbol, timeframe, ts, close,
+       last_value(rsi_14 IGNORE NULLS) OVER w AS rsi_14,
+       last_value(atr_14 IGNORE NULLS) OVER w AS atr_14,
+       last_value(adx_14 IGNORE NULLS) OVER w AS adx_14,
+       last_value(bb_mid IGNORE NULLS) OVER w AS bb_mid,
+       last_value(bb_upper IGNORE NULLS) OVER w AS bb_upper,
+       last_value(bb_lower IGNORE NULLS) OVER w AS bb_lower,
+       last_value(vwap IGNORE NULLS) OVER w AS vwap,
+       last_value(supertrend IGNORE NULLS) OVER w AS supertrend
+FROM feat WHERE timeframe = '15m'
+WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY ts ROWS UNBOUNDED PRECEDING)
+"""
+
+TREND_FLIP_STATS_SQL = _FEATURES + """,
+p AS (
+    SELECT *, last_value(direction IGNORE NULLS) OVER (
+                  PARTITION BY symbol, timeframe ORDER BY ts
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_dir
+    FROM feat
+)
+SELECT symbol, timeframe, count(*) AS bars, count(direction) AS directed,
+       count(*) FILTER (WHERE direction IS NOT NULL AND prev_dir IS NOT NULL
+                         AND direction <> prev_dir) AS flips,
+       CASE WHEN count(direction) > 0
+            THEN count(*) FILTER (WHERE direction = 1) / count(direction) END AS up_share
+FROM p GROUP BY symbol, timeframe
+"""
+
+_PULLBACK_DAILY = _FEATURES + """,
+pd_feat AS (
+    SELECT symbol, timeframe, ts, close, volume, ema_20, ema_60, atr_14_any AS atr_14,
+           bb_mid, bb_upper, bb_lower, vol_avg_20 AS vol_ma20, pullback
+    FROM feat WHERE timeframe = '1d'
+)
+"""
+
+PULLBACK_DAILY_FEATURES_SQL = _PULLBACK_DAILY + """
+SELECT * FROM pd_feat
+"""
+
+_PULLBACK_MINUTE = _FEATURES + """,
+pm_feat AS (
+    SELECT symbol, timeframe, ts, close, volume, ema_5, ema_20, atr_14_any AS atr_14,
+           bb_mid_any AS bb_mid, bb_upper_pop AS bb_upper, bb_lower_pop AS bb_lower,
+           vol_avg_20_any AS vol_ma20, pullback_any AS pullback
+    FROM feat WHERE timeframe <> '1d'
+)
+"""
+
+PULLBACK_MINUTE_FEATURES_SQL = _PULLBACK_MINUTE + """
+SELECT * FROM pm_feat
+"""
+
+PULLBACK_REBOUND_SCREEN_SQL = _PULLBACK_MINUTE + """
+SELECT symbol, timeframe, ts, close, volume, ema_5, bb_mid, vol_ma20, pullback
+FROM pm_feat
+WHERE timeframe = '15m' AND pullback < 0 AND close <= bb_mid AND close > ema_5
+  AND volume > 1.5 * vol_ma20
+"""
+
+_TREND_SCREEN = _PULLBACK_DAILY + """,
+latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM pd_feat)
+    WHERE rn = 1
+),
+screen AS (
+    SELECT symbol, ts, close,
+           coalesce(close > ema_20 AND ema_20 > ema_60, false) AS trend_ok,
+           coalesce(volume > 1.5 * vol_ma20, false) AS volume_ok
+    FROM latest
+),
+relaxed AS (
+    SELECT symbol, timeframe, ts, close, volume, ema_20, ema_60, vol_ma20,
+           (ema_20 - ema_60) / ema_60 AS gap_ratio
+    FROM pd_feat
+    WHERE close > ema_20 AND (ema_20 - ema_60) / ema_60 > -0.01 AND volume > 1.1 * vol_ma20
+)
+"""
+
+TREND_VOLUME_SCREEN_SQL = _TREND_SCREEN + """
+SELECT symbol, ts, close, trend_ok, volume_ok, trend_ok AND volume_ok AS passed FROM screen
+"""
+
+RELAXED_SCREEN_SQL = _TREND_SCREEN + """
+SELECT * FROM relaxed
+"""
+
+SCREEN_ALL_LISTINGS_DAILY_SQL = _TREND_SCREEN + """
+SELECT s.symbol, trim(l.name) AS name, l.market, l.venue, s.ts, s.close, s.trend_ok,
+       s.volume_ok, s.trend_ok AND s.volume_ok AS passed,
+       coalesce(l.delisted_on <= CAST(s.ts AS DATE), false) AS delisted
+FROM screen s JOIN listings l ON l.symbol = s.symbol
+"""
+
+PULLBACK_SCREEN_REPORT_SQL = _TREND_SCREEN + """
+SELECT s.symbol, s.ts, s.close, s.trend_ok AND s.volume_ok AS passed,
+       coalesce(h.n, 0) AS relaxed_hits, h.last_ts AS last_hit_ts
+FROM screen s
+LEFT JOIN (SELECT symbol, count(*) AS n, max(ts) AS last_ts FROM relaxed GROUP BY symbol) h
+       USING (symbol)
+"""
+
+RESAMPLE_BARS_SQL = CHART_BARS_CTE + """,
+h AS (
+    SELECT *, date_trunc('day', ts) + INTERVAL 9 HOUR
+              + to_minutes(CAST(floor((hour(ts) * 60 + minute(ts) - 540) / 60) * 60 AS BIGINT)) AS s
+    FROM bars WHERE timeframe = '15m'
+)
+SELECT symbol, '60m' AS timeframe, s AS ts,
+       least(s + INTERVAL 60 MINUTE, date_trunc('day', s) + INTERVAL '15 hours 30 minutes') AS bar_end,
+       arg_min(open, ts) AS open, max(high) AS high, min(low) AS low, arg_max(close, ts) AS close,
+       sum(volume) AS volume
+FROM h GROUP BY symbol, s
+"""
+
+BAR_GAP_REPORT_SQL = CHART_BARS_CTE + """,
+days AS (
+    SELECT DISTINCT symbol, timeframe, CAST(ts AS DATE) AS d FROM bars
+    WHERE timeframe IN ('15m', '60m')
+),
+slots AS (
+    SELECT symbol, timeframe,
+           CAST(d AS TIMESTAMP) + INTERVAL 9 HOUR
+           + to_minutes(CAST(unnest(CASE WHEN timeframe = '15m' THEN range(0, 390, 15)
+                                         ELSE range(0, 361, 60) END) AS BIGINT)) AS ts
+    FROM days
+)
+SELECT s.symbol, s.timeframe, s.ts FROM slots s
+WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.symbol = s.symbol AND b.timeframe = s.timeframe
+                  AND b.ts = s.ts)
+"""
+
+INTRADAY_DAILY_RECONCILE_SQL = CHART_BARS_CTE + """,
+built AS (
+    SELECT symbol, CAST(ts AS DATE) AS trade_date, arg_min(open, ts) AS o, max(high) AS h,
+           min(low) AS l, arg_max(close, ts) AS c, sum(volume) AS v, count(*) AS n
+    FROM bars WHERE timeframe = '15m' GROUP BY ALL
+),
+daily AS (SELECT *, CAST(ts AS DATE) AS trade_date FROM bars WHERE timeframe = '1d')
+SELECT d.symbol, d.trade_date, d.close AS daily_close, b.c AS built_close,
+       d.volume AS daily_volume, b.v AS built_volume,
+       d.open = b.o AND d.high = b.h AND d.low = b.l AND d.close = b.c AS ohlc_match,
+       CAST(26 - b.n AS INTEGER) AS missing_15m
+FROM daily d JOIN built b USING (symbol, trade_date)
+WHERE NOT (d.open = b.o AND d.high = b.h AND d.low = b.l AND d.close = b.c) OR d.volume <> b.v
+"""
+
+UNSIGNED_PRICE_SQL = CHART_BARS_CTE + """
+SELECT DISTINCT * FROM (
+    SELECT response_id, CAST(position AS INTEGER) AS position, 'open_pric' AS field,
+           raw_open AS raw, open AS price FROM typed
+    UNION ALL SELECT response_id, CAST(position AS INTEGER), 'high_pric', raw_high, high FROM typed
+    UNION ALL SELECT response_id, CAST(position AS INTEGER), 'low_pric', raw_low, low FROM typed
+    UNION ALL SELECT response_id, CAST(position AS INTEGER), 'cur_prc', raw_close, close FROM typed
+)
+"""
+
+BAR_TIME_PARSE_SQL = CHART_BARS_CTE + """
+SELECT DISTINCT response_id, CAST(position AS INTEGER) AS position, raw_time, ts,
+       ts IS NOT NULL AS valid
+FROM typed
+"""
+
+CHART_REFETCH_REVISIONS_SQL = CHART_BARS_CTE + """
+SELECT symbol, timeframe, ts, count(DISTINCT response_id) AS fetches,
+       count(DISTINCT (open, high, low, close, volume)) AS versions,
+       arg_min(close, (fetched_at, response_id)) AS first_close,
+       arg_max(close, (fetched_at, response_id)) AS last_close,
+       arg_max(volume, (fetched_at, response_id)) - arg_min(volume, (fetched_at, response_id))
+           AS volume_change
+FROM records GROUP BY symbol, timeframe, ts
+HAVING count(DISTINCT response_id) >= 2 AND count(DISTINCT (open, high, low, close, volume)) >= 2
+"""
+
+READ_BARS_WINDOW_SQL = CHART_BARS_CTE + """
+SELECT * FROM bars
+WHERE timeframe = '15m' AND symbol IN (SELECT trim(symbol) FROM listings)
+"""
+
+HEAVY_SYMBOLS_APPROX_SQL = """
+WITH p AS (SELECT DISTINCT symbol, seq FROM ticks),
+c AS (SELECT symbol, count(*) AS n FROM p GROUP BY symbol),
+t AS (SELECT count(*) AS total FROM p)
+SELECT symbol, n AS est_prints, n / total AS est_share FROM c, t WHERE n / total >= 0.02
+"""
+
+VENUE_BAR_CONSOLIDATION_SQL = _TICK_BARS + """,
+vb AS (
+    SELECT symbol, '15m' AS timeframe, s15 AS ts, arg_min(price, (ts, seq)) AS open,
+           max(price) AS high, min(price) AS low, arg_max(price, (ts, seq)) AS close,
+           sum(size) AS volume, min(ts) AS first_ts, max(ts) AS last_ts
+    FROM slots GROUP BY symbol, s15
+    UNION ALL
+    SELECT symbol, '60m', s60, arg_min(price, (ts, seq)), max(price), min(price),
+           arg_max(price, (ts, seq)), sum(size), min(ts), max(ts)
+    FROM slots GROUP BY symbol, s60
+),
+based AS (
+    SELECT vb.*, coalesce(l.base_code, regexp_replace(vb.symbol, '_NX$', '')) AS base_code,
+           CASE WHEN vb.symbol LIKE '%\_NX' ESCAPE '\' THEN 0 ELSE 1 END AS main
+    FROM vb LEFT JOIN (SELECT DISTINCT symbol, base_code FROM listings) l USING (symbol)
+)
+SELECT base_code, timeframe, ts, arg_min(open, (first_ts, -main, symbol)) AS open,
+       max(high) AS high, min(low) AS low, arg_max(close, (last_ts, main, symbol)) AS close,
+       sum(volume) AS volume, CAST(count(DISTINCT symbol) AS INTEGER) AS venues
+FROM based GROUP BY base_code, timeframe, ts
+"""
+
+POSITION_MARK_TO_MARKET_SQL = CHART_BARS_CTE + """,
+u AS (SELECT DISTINCT * FROM position_updates),
+cur AS (
+    SELECT * FROM (
+        SELECT account_id, trim(symbol) AS symbol, coalesce(in_position, qty > 0) AS in_position,
+               qty, avg_price,
+               row_number() OVER (PARTITION BY account_id, trim(symbol)
+                                  ORDER BY updated_at DESC, update_id DESC) AS rn
+        FROM u)
+    WHERE rn = 1
+),
+last AS (SELECT symbol, arg_max(close, ts) AS last_close FROM bars WHERE timeframe = '15m'
+         GROUP BY symbol),
+o AS (SELECT c.*, l.last_close FROM cur c LEFT JOIN last l USING (symbol)
+      WHERE c.in_position AND c.qty > 0)
+SELECT account_id, count(*) AS positions, count(last_close) AS priced,
+       coalesce(sum(qty * last_close), 0) AS market_value,
+       coalesce(sum(CASE WHEN last_close IS NOT NULL THEN qty * avg_price END), 0) AS cost,
+       coalesce(sum(qty * last_close), 0)
+           - coalesce(sum(CASE WHEN last_close IS NOT NULL THEN qty * avg_price END), 0) AS unrealized
+FROM o GROUP BY account_id
+"""
+
+PARAMETER_GRID_EXPAND_SQL = CHART_BARS_CTE + """,
+cs AS (
+    SELECT symbol FROM bars WHERE timeframe IN ('15m', '60m') GROUP BY symbol
+    HAVING count(*) FILTER (WHERE timeframe = '15m') > 0
+       AND count(*) FILTER (WHERE timeframe = '60m') > 0
+)
+SELECT p.param_id, cs.symbol, p.ema_col, p.atr_k, p.profit_pct, p.capital
+FROM cs, strategy_params p WHERE p.grid = 'fixed_stake'
+"""
+
+_CURRENT = """,
+u AS (SELECT DISTINCT * FROM position_updates),
+cur AS (
+    SELECT * FROM (
+        SELECT account_id, trim(symbol) AS symbol, coalesce(in_position, qty > 0) AS in_position,
+               row_number() OVER (PARTITION BY account_id, trim(symbol)
+                                  ORDER BY updated_at DESC, update_id DESC) AS rn
+        FROM u)
+    WHERE rn = 1
+),
+last_row AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts DESC) AS rn FROM aligned)
+    WHERE rn = 1
+)
+"""
+
+LATEST_SIGNAL_SQL = _ALIGNED + _CURRENT + """,
+held AS (
+    SELECT DISTINCT symbol FROM cur
+    WHERE in_position AND account_id = (SELECT min(account_id) FROM position_updates)
+)
+SELECT r.symbol, r.ts, r.close,
+       CASE WHEN h.symbol IS NOT NULL THEN 'LONG' ELSE 'FLAT' END AS status_before,
+       CASE WHEN h.symbol IS NULL AND (r.up15 OR r.up60) THEN 'BUY'
+            WHEN h.symbol IS NOT NULL AND (r.down15 OR r.down60) THEN 'SELL'
+            ELSE 'HOLD' END AS signal
+FROM last_row r LEFT JOIN held h USING (symbol)
+"""
+
+LIVE_SIGNAL_BATCH_SQL = _ALIGNED + _CURRENT + """,
+wl AS (
+    SELECT DISTINCT watchlist_id, account_id, ema_col, trim(s) AS symbol
+    FROM (SELECT *, unnest(symbols) AS s FROM watchlists)
+    WHERE trim(s) <> ''
+),
+j AS (
+    SELECT w.watchlist_id, w.symbol, r.ts, r.close, r.up15, r.up60, r.down15, r.down60,
+           coalesce(c.in_position, false) AS held,
+           CASE WHEN w.ema_col IS NULL THEN true
+                WHEN w.ema_col = 'ema_50' THEN coalesce(r.close > r.ema_50, false)
+                WHEN w.ema_col = 'ema_50_60' THEN coalesce(r.close > r.ema_50_60, false)
+                WHEN w.ema_col = 'ema_100_60' THEN coalesce(r.close > r.ema_100_60, false)
+                WHEN w.ema_col = 'ema_200_60' THEN coalesce(r.close > r.ema_200_60, false)
+                ELSE false END AS ema_ok
+    FROM wl w JOIN last_row r USING (symbol)
+    LEFT JOIN cur c ON c.account_id = w.account_id AND c.symbol = w.symbol
+)
+SELECT watchlist_id, symbol, ts, close,
+       CASE WHEN held THEN 'LONG' ELSE 'FLAT' END AS status_before,
+       CASE WHEN NOT held AND (up15 OR up60) AND ema_ok THEN 'BUY'
+            WHEN held AND (down15 OR down60) THEN 'SELL' ELSE 'HOLD' END AS signal
+FROM j
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "ingest_minute_charts": INGEST_MINUTE_CHARTS_SQL,
     "ingest_daily_charts": INGEST_DAILY_CHARTS_SQL,
@@ -570,6 +873,30 @@ ORACLE_SQL: dict[str, str] = {
     "asof_join_timeframes": ASOF_JOIN_TIMEFRAMES_SQL,
     "signal_history_backfill": SIGNAL_HISTORY_BACKFILL_SQL,
     "stream_live_signals": SIGNAL_HISTORY_BACKFILL_SQL,
+    "features_5min": FEATURES_5MIN_SQL,
+    "forward_fill_bars": FORWARD_FILL_BARS_SQL,
+    "trend_flip_stats": TREND_FLIP_STATS_SQL,
+    "pullback_daily_features": PULLBACK_DAILY_FEATURES_SQL,
+    "pullback_minute_features": PULLBACK_MINUTE_FEATURES_SQL,
+    "pullback_rebound_screen": PULLBACK_REBOUND_SCREEN_SQL,
+    "trend_volume_screen": TREND_VOLUME_SCREEN_SQL,
+    "relaxed_screen": RELAXED_SCREEN_SQL,
+    "screen_all_listings_daily": SCREEN_ALL_LISTINGS_DAILY_SQL,
+    "pullback_screen_report": PULLBACK_SCREEN_REPORT_SQL,
+    "resample_bars": RESAMPLE_BARS_SQL,
+    "bar_gap_report": BAR_GAP_REPORT_SQL,
+    "intraday_daily_reconcile": INTRADAY_DAILY_RECONCILE_SQL,
+    "unsigned_price": UNSIGNED_PRICE_SQL,
+    "bar_time_parse": BAR_TIME_PARSE_SQL,
+    "chart_refetch_revisions": CHART_REFETCH_REVISIONS_SQL,
+    "read_bars_window": READ_BARS_WINDOW_SQL,
+    "heavy_symbols_approx": HEAVY_SYMBOLS_APPROX_SQL,
+    "venue_bar_consolidation": VENUE_BAR_CONSOLIDATION_SQL,
+    "position_mark_to_market": POSITION_MARK_TO_MARKET_SQL,
+    "parameter_grid_expand": PARAMETER_GRID_EXPAND_SQL,
+    "latest_signal": LATEST_SIGNAL_SQL,
+    "live_signal_batch": LIVE_SIGNAL_BATCH_SQL,
+    "export_features_csv": FEATURES_15MIN_SQL,
     "stream_tick_dedupe": STREAM_TICK_DEDUPE_SQL,
     "stream_bars_from_ticks": STREAM_BARS_FROM_TICKS_SQL,
     "stream_latest_quote": STREAM_LATEST_QUOTE_SQL,

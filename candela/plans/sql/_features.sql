@@ -41,6 +41,9 @@ st_r AS (
 w1 AS (
     SELECT *,
            CASE WHEN t >= 14 THEN avg(tr) OVER (w ROWS 13 PRECEDING) END AS atr_14,
+           avg(tr) OVER (w ROWS 13 PRECEDING) AS atr_14_any,
+           avg(volume) OVER (w ROWS 19 PRECEDING) AS vol_avg_20_any,
+           max(close) OVER (w ROWS 19 PRECEDING) AS max20,
            CASE WHEN prev_close IS NOT NULL THEN greatest(close - prev_close, 0) END AS gain,
            CASE WHEN prev_close IS NOT NULL THEN greatest(prev_close - close, 0) END AS loss,
            CASE WHEN high - prev_high > prev_low - low AND high - prev_high > 0
@@ -72,7 +75,10 @@ w2 AS (
                 THEN 100 * avg(minus_dm) OVER (w ROWS 13 PRECEDING) / atr_14 END AS minus_di,
            CASE WHEN n20 >= 20 THEN mean20 END AS bb_mid,
            CASE WHEN n20 >= 20 THEN sqrt(greatest(0, (n20 * s2 - s1 * s1) / (n20 * (n20 - 1)))) END AS sd,
-           CASE WHEN cvol <> 0 THEN ctpv / cvol END AS vwap
+           CASE WHEN cvol <> 0 THEN ctpv / cvol END AS vwap,
+           sqrt(greatest(0, (n20 * s2 - s1 * s1) / (n20 * n20))) AS sd_pop,
+           CASE WHEN t >= 20 THEN (close - max20) / max20 END AS pullback,
+           (close - max20) / max20 AS pullback_any
     FROM w1
     WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY ts)
 ),
@@ -97,7 +103,9 @@ feat AS (
            w3.bb_mid, w3.bb_upper, w3.bb_lower, w3.bb_width,
            coalesce(count(w3.bb_width) OVER (w ROWS 19 PRECEDING) = 20
                     AND w3.bb_width = min(w3.bb_width) OVER (w ROWS 19 PRECEDING), false) AS bb_squeeze,
-           w3.vol_avg_20, w3.tpv, w3.vwap,
+           w3.vol_avg_20, w3.tpv, w3.vwap, w3.volume, w3.atr_14_any, w3.vol_avg_20_any,
+           w3.pullback, w3.pullback_any, w3.mean20 AS bb_mid_any,
+           w3.mean20 + 2 * w3.sd_pop AS bb_upper_pop, w3.mean20 - 2 * w3.sd_pop AS bb_lower_pop,
            CASE WHEN st.dir = 1 THEN st.lo WHEN st.dir = -1 THEN st.up END AS supertrend,
            CAST(st.dir AS INTEGER) AS direction,
            coalesce(st.dir = 1, false) AS up, coalesce(st.dir = -1, false) AS down

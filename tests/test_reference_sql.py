@@ -31,6 +31,19 @@ KEYS = {
     "stream_tick_dedupe": ["symbol", "seq"],
     "stream_latest_quote": ["symbol"],
     "stream_position_state": ["account_id", "symbol"],
+    "trend_flip_stats": ["symbol", "timeframe"],
+    "trend_volume_screen": ["symbol"],
+    "screen_all_listings_daily": ["symbol"],
+    "pullback_screen_report": ["symbol"],
+    "intraday_daily_reconcile": ["symbol", "trade_date"],
+    "unsigned_price": ["response_id", "position", "field"],
+    "bar_time_parse": ["response_id", "position"],
+    "heavy_symbols_approx": ["symbol"],
+    "venue_bar_consolidation": ["base_code", "timeframe", "ts"],
+    "position_mark_to_market": ["account_id"],
+    "parameter_grid_expand": ["param_id", "symbol"],
+    "latest_signal": ["symbol"],
+    "live_signal_batch": ["watchlist_id", "symbol"],
     "asof_join_timeframes": ["symbol", "ts"],
     "signal_history_backfill": ["symbol", "ts"],
     "stream_live_signals": ["symbol", "ts"],
