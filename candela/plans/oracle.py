@@ -738,7 +738,7 @@ vb AS (
 ),
 based AS (
     SELECT vb.*, coalesce(l.base_code, regexp_replace(vb.symbol, '_NX$', '')) AS base_code,
-           CASE WHEN vb.symbol LIKE '%\_NX' ESCAPE '\' THEN 0 ELSE 1 END AS main
+           CASE WHEN right(vb.symbol, 3) = '_NX' THEN 0 ELSE 1 END AS main
     FROM vb LEFT JOIN (SELECT DISTINCT symbol, base_code FROM listings) l USING (symbol)
 )
 SELECT base_code, timeframe, ts, arg_min(open, (first_ts, -main, symbol)) AS open,

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from candela.plans import jobs
-from candela.plans.oracle import ORACLE_SQL
+from candela.plans.oracle import ORACLE_SQL as INDICATOR_SQL
+from candela.plans.trade_sql import TRADE_SQL
 from candela.streaming import jobs as streams
 from compare import diff, duck
 
@@ -18,7 +19,21 @@ STREAMS = {
     "stream_live_signals": streams.live_signals_table,
 }
 
+ORACLE_SQL = {**INDICATOR_SQL, **TRADE_SQL}
+
 KEYS = {
+    "compound_trades": ["symbol", "entry_time"],
+    "write_trades_csv": ["symbol", "entry_time"],
+    "fixed_stake_trades": ["symbol", "entry_time"],
+    "scale_in_trades": ["symbol", "entry_time"],
+    "symbol_balances": ["symbol"],
+    "compound_backtest_report": ["symbol"],
+    "portfolio_totals": [],
+    "symbol_returns": ["symbol"],
+    "mean_return": [],
+    "fixed_stake_grid_report": ["param_id"],
+    "scale_in_grid_report": ["param_id"],
+    "best_params_per_symbol": ["symbol"],
     "reject_bad_series": ["response_id"],
     "parse_chart_records": ["response_id", "position"],
     "complete_symbols": ["symbol"],
