@@ -68,3 +68,61 @@ def test_csv_round_trip_keeps_codes_and_nulls(spark, scratch):
     with open(os.path.join(path, "symbol=000123", files[0])) as fh:
         lines = fh.read().splitlines()
     assert lines[0].startswith("ts,") and "09:00" in lines[1] and "09:15" in lines[2]
+
+
+def test_price_quantiles_within_rank_error(spark, data_root):
+    from compare import duck
+    root = os.path.join(data_root, "sf0.01")
+    got = jobs.approx_price_quantiles(spark, root).toPandas()
+    prints = duck(root, """
+        SELECT symbol, CAST(ts AS DATE) AS trade_date, price FROM (
+            SELECT *, row_number() OVER (PARTITION BY symbol, seq ORDER BY received_at) AS rn
+            FROM ticks WHERE price > 0 AND size > 0) WHERE rn = 1""")
+    prints["trade_date"] = prints["trade_date"].dt.date
+    groups = {k: g["price"].to_numpy() for k, g in prints.groupby(["symbol", "trade_date"])}
+    assert len(groups) == len(got)
+    for row in got.itertuples():
+        values = groups[(row.symbol, row.trade_date)]
+        n = len(values)
+        assert row.prints == n
+        for q, p in ((0.05, row.p05), (0.5, row.p50), (0.95, row.p95)):
+            assert (values <= p).sum() >= q * n - 0.01 * n
+            assert (values < p).sum() <= q * n + 0.01 * n
+        assert row.p05 <= row.p50 <= row.p95
+
+
+def test_walk_forward_equals_brute_force(spark, data_root):
+    import pandas as pd
+
+    from candela.operators import trades as T
+    root = os.path.join(data_root, "sf0.01")
+    got = jobs.walk_forward_grid(spark, root).toPandas()
+    params = jobs._params(spark, root, "fixed_stake")
+    aligned = jobs.aligned_frame(spark, root)
+    tr = T.trades(aligned, "fixed_stake", params).toPandas()
+    bars = aligned.select("symbol", "ts").toPandas()
+
+    def week(ts):
+        ts = pd.Timestamp(ts)
+        return (ts - pd.Timedelta(days=ts.weekday())).date()
+
+    tr["week"] = tr["entry_time"].map(week)
+    expected = {}
+    for symbol, weeks in bars.groupby("symbol")["ts"]:
+        for w in sorted({week(t) for t in weeks}):
+            best = None
+            for p in params:
+                past = tr[(tr.symbol == symbol) & (tr.param_id == p["param_id"]) & (tr.week < w)]
+                ret = past.pnl.sum() / past.invest.sum() if len(past) else 0.0
+                cand = (-ret, p["param_id"], len(past))
+                best = cand if best is None or cand < best else best
+            any_history = any(len(tr[(tr.symbol == symbol) & (tr.param_id == p["param_id"])
+                                     & (tr.week < w)]) for p in params)
+            if not any_history:
+                continue
+            pid = best[1]
+            now = tr[(tr.symbol == symbol) & (tr.param_id == pid) & (tr.week == w)]
+            expected[(symbol, w)] = (pid, len(now), round(now.pnl.sum(), 6))
+    actual = {(r.symbol, r.week): (r.param_id, r.test_trades, round(r.test_pnl, 6))
+              for r in got.itertuples()}
+    assert actual == expected
