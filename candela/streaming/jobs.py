@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candela.operators.bars import window_end, window_start
-from candela.operators.signals import signal_history
-from candela.plans.jobs import align
 from candela.session import new_output_path
 from candela.sources import charts
 from candela.sources.ticks import delivery_order, in_session, valid_print
 from candela.streaming.keyed import KeyedTable, source_path
+from candela.streaming.resumable import STATE_FIELDS, resume_points, resume_replay
 
 
 @dataclass
@@ -210,21 +209,33 @@ def start_live_signals(spark, bar_log_path: str, run: StreamRun, ema_col: str |
                        max_files: int | None = None, available_now: bool = True):
     """Decide BUY/SELL/HOLD for every 15-minute bar as bars are upserted.
 
-    Each micro-batch names the symbols whose bars changed; their signal
-    history is replayed from the current bar table (so a revised bar
-    replaces its decision and every later one) and upserted by
-    (symbol, ts).  Positions are carried in the replay, so a restart loses
-    nothing.
+    Every decision is stored with the recursive state after it (see
+    ``resumable``).  A micro-batch finds, per symbol it touches, the
+    earliest changed bar, resumes from the newest stored state before it
+    and replays only from there: appended bars cost only themselves, and a
+    revised or late bar rewrites its decision and every later one.
+    Decisions and states are upserted by key, so a replayed micro-batch
+    changes nothing.
     """
     bar_table = KeyedTable(bar_log_path, ["symbol", "timeframe", "ts"])
     signals_table = KeyedTable(run.output, ["symbol", "ts"])
+    state_table = KeyedTable(run.side("state").output, ["symbol", "bar_end"])
     changes = _read_stream(spark, bar_log_path, max_files)
+    intraday = F.col("timeframe").isin("15m", "60m")
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        touched = batch.select("symbol").distinct()
-        bars = bar_table.current(spark).join(touched, "symbol", "left_semi")
-        hist = signal_history(align(bars), ema_col)
-        signals_table.append(hist, batch_id)
+        changed = batch.where(intraday).select("symbol", "bar_end")
+        touched = changed.select("symbol").distinct()
+        states = state_table.current(spark, only=touched) if state_table.exists(spark) else None
+        points = resume_points(changed, states).persist()
+        bars = (bar_table.current(spark, only=touched).where(intraday)
+                .join(points.select("symbol", "resume_on"), "symbol")
+                .where(F.col("resume_on").isNull() | (F.col("bar_end") > F.col("resume_on"))))
+        out = resume_replay(bars, points.where(F.col("resume_on").isNotNull()), ema_col).persist()
+        signals_table.append(out.select("symbol", "ts", "close", "status_before", "signal"), batch_id)
+        state_table.append(out.select("symbol", "bar_end", *STATE_FIELDS), batch_id)
+        out.unpersist()
+        points.unpersist()
 
     writer = (changes.writeStream.foreachBatch(decide)
               .option("checkpointLocation", run.checkpoint))

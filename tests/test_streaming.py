@@ -64,3 +64,27 @@ def test_position_state_survives_restart(spark, data_root, scratch):
     assert len(split) == len(whole)
     problems = diff(split[whole.columns], whole, keys)
     assert not problems, "\n".join(problems)
+
+
+def test_live_signals_resume_across_batches_and_restarts(spark, data_root, scratch):
+    from candela.plans import jobs
+    root = os.path.join(data_root, "odd")
+    files = split_by_arrival(spark, os.path.join(root, "chart_responses.parquet"),
+                             os.path.join(scratch, "parts"), "fetched_at", parts=4)
+    watched = os.path.join(scratch, "watched")
+    bars_run = S.StreamRun.under(os.path.join(scratch, "bars"))
+    live_run = S.StreamRun.under(os.path.join(scratch, "live"))
+
+    def bars_then_signals(upto):
+        stage(files, upto, watched)
+        for q in S.start_bars_from_chart_files(spark, watched, bars_run, max_files=1):
+            S._finish(q)
+        S._finish(S.start_live_signals(spark, bars_run.output, live_run, max_files=1))
+
+    bars_then_signals(2)
+    bars_then_signals(4)
+    got = KeyedTable(live_run.output, ["symbol", "ts"]).current(
+        spark, ["symbol", "ts", "close", "status_before", "signal"]).toPandas()
+    want = jobs.signal_history_backfill(spark, root).toPandas()
+    problems = diff(got, want, ["symbol", "ts"])
+    assert not problems, "\n".join(problems)
