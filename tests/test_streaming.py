@@ -88,3 +88,20 @@ def test_live_signals_resume_across_batches_and_restarts(spark, data_root, scrat
     want = jobs.signal_history_backfill(spark, root).toPandas()
     problems = diff(got, want, ["symbol", "ts"])
     assert not problems, "\n".join(problems)
+
+
+def test_snapshots_keep_the_current_view(spark, data_root, scratch, monkeypatch):
+    from candela.streaming import keyed
+    monkeypatch.setattr(keyed, "DEFAULT_COMPACT_EVERY", 1)
+    src = os.path.join(data_root, "sf0.001", "position_updates.parquet")
+    files = split_by_arrival(spark, src, os.path.join(scratch, "parts"), "update_id", parts=3)
+    watched = os.path.join(scratch, "watched")
+    run = S.StreamRun.under(os.path.join(scratch, "snap"))
+    stage(files, 3, watched)
+    S._finish(S.start_position_state(spark, watched, run, max_files=1))
+    table = KeyedTable(run.output, ["account_id", "symbol"])
+    assert table._newest_snapshot(spark) is not None
+    whole = S.position_state_table(spark, os.path.join(data_root, "sf0.001")).toPandas()
+    got = table.current(spark).toPandas()
+    problems = diff(got[whole.columns], whole, ["account_id", "symbol"])
+    assert not problems, "\n".join(problems)
