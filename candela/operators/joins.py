@@ -6,6 +6,26 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def asof_stacked(df: DataFrame, is_right, on: str = "bar_end", by: str = "symbol",
+                 left_cols=(), right_cols=(), suffix: str = "_60",
+                 match_col: str = "match_ts") -> DataFrame:
+    """The as-of join of rows of one frame: rows where ``is_right`` holds are
+    matched to the others (see ``asof_join``).
+
+    When both sides come from one computation (as the 15- and 60-minute
+    features of the same bars), stacking them avoids computing the input
+    twice, and a frame already clustered by ``by`` needs no exchange.
+    """
+    payload = F.struct(F.col("ts").alias(match_col),
+                       *[F.col(c).alias(f"{c}{suffix}") for c in right_cols])
+    w = (Window.partitionBy(by).orderBy(on, "_side")
+         .rowsBetween(Window.unboundedPreceding, 0))
+    marked = df.withColumn("_side", F.when(is_right, F.lit(0)).otherwise(F.lit(1)))
+    carried = marked.withColumn(
+        "_m", F.last(F.when(F.col("_side") == 0, payload), ignorenulls=True).over(w))
+    return carried.where(F.col("_side") == 1).select(*left_cols, "_m.*")
+
+
 def asof_join(left: DataFrame, right: DataFrame, on: str = "bar_end", by: str = "symbol",
               right_cols=(), suffix: str = "_60", match_col: str = "match_ts") -> DataFrame:
     """Backward as-of left join without tolerance.
@@ -21,19 +41,12 @@ def asof_join(left: DataFrame, right: DataFrame, on: str = "bar_end", by: str =
     an older row.  Right columns get ``suffix``; ``match_col`` holds the
     matched right row's ``ts``.
     """
-    payload = F.struct(F.col("ts").alias(match_col),
-                       *[F.col(c).alias(f"{c}{suffix}") for c in right_cols])
-    r = right.select(F.col(by), F.col(on).alias("_on"), F.lit(0).alias("_side"),
-                     payload.alias("_match"))
     left_cols = left.columns
-    lft = left.select(*left_cols, F.col(on).alias("_on"), F.lit(1).alias("_side"),
-                      F.lit(None).cast(r.schema["_match"].dataType).alias("_match"))
-    stacked = lft.unionByName(r, allowMissingColumns=True)
-    w = (Window.partitionBy(by).orderBy("_on", "_side")
-         .rowsBetween(Window.unboundedPreceding, 0))
-    carried = stacked.withColumn("_m", F.last("_match", ignorenulls=True).over(w))
-    return (carried.where(F.col("_side") == 1)
-            .select(*left_cols, "_m.*"))
+    rows = left.select(*left_cols, F.lit(False).alias("_right"))
+    rights = right.select(by, on, "ts", *right_cols, F.lit(True).alias("_right"))
+    stacked = rows.unionByName(rights, allowMissingColumns=True)
+    return asof_stacked(stacked, F.col("_right"), on=on, by=by, left_cols=left_cols,
+                        right_cols=right_cols, suffix=suffix, match_col=match_col)
 
 
 def complete_symbols(bars: DataFrame, timeframes=("15m", "60m")) -> DataFrame:

@@ -19,7 +19,7 @@ from candela.operators import bars as B
 from candela.operators import indicators as ind
 from candela.operators import quality, reports, screens, signals
 from candela.operators import trades as T
-from candela.operators.joins import asof_join, complete_symbols as _complete
+from candela.operators.joins import asof_stacked, complete_symbols as _complete
 from candela.operators.scan import EMA_SPANS, ScanSpec, recursive_indicators
 from candela.plans import features as fs
 from candela.session import new_output_path
@@ -403,15 +403,27 @@ ALIGNED_COLUMNS = ("symbol", "ts", "bar_end", "close", "ema_50", "atr_14", "up15
 
 
 def align(bars: DataFrame, on: str = "bar_end", complete_only: bool = False) -> DataFrame:
-    """15-minute features with the latest closed 60-minute features attached."""
+    """15-minute rows with the latest closed 60-minute row attached.
+
+    Only the columns alignment needs are computed (ATR 14, EMA 50/100/200,
+    Supertrend flags), for both timeframes in one pass over bars clustered
+    by symbol.  That one clustering serves the per-series windows, the
+    recursive pass, the completeness test and the as-of window: the chart
+    responses are parsed once and the bars are exchanged once.
+    """
+    bars = bars.where(F.col("timeframe").isin("15m", "60m")).repartition("symbol")
     if complete_only:
-        bars = bars.join(_complete(bars).select("symbol"), "symbol", "left_semi")
-    f15 = fs.features_15min(_tf(bars, "15m"))
-    f60 = fs.features_60min(_tf(bars, "60m"))
-    left = f15.select("symbol", "ts", "bar_end", "close", "ema_50", "atr_14",
-                      F.col("up").alias("up15"), F.col("down").alias("down15"))
-    df = asof_join(left, f60, on=on, right_cols=("up", "down", "atr_14", "ema_50", "ema_100",
-                                                 "ema_200"))
+        per_symbol = Window.partitionBy("symbol")
+        for tf in ("15m", "60m"):
+            bars = bars.withColumn(f"_has_{tf}",
+                                   F.max((F.col("timeframe") == tf).cast("int")).over(per_symbol))
+        bars = bars.where((F.col("_has_15m") == 1) & (F.col("_has_60m") == 1))
+    feats = ind.trend_flags(recursive_indicators(
+        ind.atr(bars, 14), ScanSpec(ema_spans=(50, 100, 200), supertrend=True)))
+    left = ["symbol", "ts", "bar_end", "close", "ema_50", "atr_14",
+            F.col("up").alias("up15"), F.col("down").alias("down15")]
+    df = asof_stacked(feats, F.col("timeframe") == "60m", on=on, left_cols=left,
+                      right_cols=("up", "down", "atr_14", "ema_50", "ema_100", "ema_200"))
     return (df.withColumn("up60", F.coalesce(F.col("up_60"), F.lit(False)))
               .withColumn("down60", F.coalesce(F.col("down_60"), F.lit(False)))
               .select(*ALIGNED_COLUMNS))
