@@ -43,7 +43,8 @@ def asof_join(left: DataFrame, right: DataFrame, on: str = "bar_end", by: str =
     """
     left_cols = left.columns
     rows = left.select(*left_cols, F.lit(False).alias("_right"))
-    rights = right.select(by, on, "ts", *right_cols, F.lit(True).alias("_right"))
+    needed = list(dict.fromkeys([by, on, "ts", *right_cols]))
+    rights = right.select(*needed, F.lit(True).alias("_right"))
     stacked = rows.unionByName(rights, allowMissingColumns=True)
     return asof_stacked(stacked, F.col("_right"), on=on, by=by, left_cols=left_cols,
                         right_cols=right_cols, suffix=suffix, match_col=match_col)
