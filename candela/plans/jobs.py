@@ -68,11 +68,22 @@ def _prints(spark, root) -> DataFrame:
 
 # ---------------------------------------------------------------- charts
 
-def _ingest(spark, root, api_id: str, name: str) -> DataFrame:
+def _staged_once(spark, root, api_id: str, name: str) -> DataFrame:
+    """Responses parsed and judged once, written, for jobs that derive both
+    the quarantine and the bars (the JSON parse is the costly part)."""
     responses = _responses(spark, root).where(F.col("api_id") == api_id)
-    write_parquet(charts.rejected_per_response(responses).dropDuplicates(["response_id"]),
-                  new_output_path(spark, f"{name}_quarantine"))
-    bars = charts.chart_bars(responses)
+    return materialize(spark, charts.staged_responses(responses), name)
+
+
+def _quarantine(spark, staged: DataFrame, name: str) -> None:
+    write_parquet(charts.rejects_from_staged(staged).dropDuplicates(["response_id"]),
+                  new_output_path(spark, name))
+
+
+def _ingest(spark, root, api_id: str, name: str) -> DataFrame:
+    staged = _staged_once(spark, root, api_id, f"{name}_staged")
+    _quarantine(spark, staged, f"{name}_quarantine")
+    bars = charts.closed_bars(charts.records_from_staged(staged))
     path = new_output_path(spark, name)
     write_parquet(bars, path, partition_by=("timeframe", "symbol"), sort_by=("ts",))
     return read_parquet(spark, path, charts.BAR_SCHEMA)
@@ -568,11 +579,11 @@ def compound_backtest_report(spark, root):
     """The single backtest run: balances per symbol of the compounding strategy
     with the 'single' parameter row; also writes the rejects, the trade log
     as CSV and the portfolio totals."""
-    responses = _responses(spark, root).where(F.col("api_id") == charts.MINUTE_API)
-    write_parquet(charts.rejected_per_response(responses).dropDuplicates(["response_id"]),
-                  new_output_path(spark, "chart_quarantine"))
+    staged = _staged_once(spark, root, charts.MINUTE_API, "chart_staged")
+    _quarantine(spark, staged, "chart_quarantine")
     (single,) = _params(spark, root, "single")
-    aligned = materialize(spark, align(charts.chart_bars(responses), complete_only=True), "aligned")
+    bars = charts.closed_bars(charts.records_from_staged(staged))
+    aligned = materialize(spark, align(bars, complete_only=True), "aligned")
     tr = materialize(spark, T.trades(aligned, "compound", single), "trades")
     exports.write_csv_by_symbol(_trade_log(tr), new_output_path(spark, "trades_csv"),
                                 order_by=("entry_time",))

@@ -147,24 +147,46 @@ def _record_checks(r: Column, is_minute: Column):
     return raw_time, ts, numbers_ok
 
 
-def accepted_records_per_response(responses: DataFrame) -> DataFrame:
-    """Records of accepted responses; the "any bad record" test runs on the
-    record array itself (a higher-order function) before the explode.
-    Works on batch and streaming frames alike."""
+def staged_responses(responses: DataFrame) -> DataFrame:
+    """One row per response: request fields, the verdict (``reason``, NULL
+    when accepted; ``bad_records``) and the parsed record array.
+
+    Decided inside each response row, so it works on batch and streaming
+    frames alike.  Jobs that need both the rejects and the bars write this
+    once, so the JSON is parsed a single time.
+    """
     staged = _staged(responses)
     is_minute = F.col("api_id") == MINUTE_API
 
-    def bad(r):
+    def time_bad(r):
+        return _record_checks(r, is_minute)[1].isNull()
+
+    def any_bad(r):
         _, ts, numbers_ok = _record_checks(r, is_minute)
         return ts.isNull() | ~numbers_ok
 
+    bad_time = F.size(F.filter("_records", time_bad))
+    bad_any = F.size(F.filter("_records", any_bad))
+    reason = F.coalesce(F.col("response_reason"), _record_reason(bad_time, bad_any))
+    return staged.select(
+        *RESPONSE_COLUMNS, reason.alias("reason"),
+        F.when(F.col("response_reason").isNull(), bad_any).otherwise(F.lit(0))
+         .cast("bigint").alias("bad_records"),
+        "_records")
+
+
+def records_from_staged(staged: DataFrame) -> DataFrame:
+    """Records of the accepted responses of ``staged_responses``.
+
+    Columns: response_id, fetched_at, symbol, timeframe, ts, bar_end, open,
+    high, low, close, volume.
+    """
     # Rejected responses explode a NULL array and so give no rows.  A filter
     # here would be pushed below the parse and repeat it for every reference.
-    accepted = F.when(F.col("response_reason").isNull() & ~F.exists("_records", bad),
-                      F.col("_records"))
+    accepted = F.when(F.col("reason").isNull(), F.col("_records"))
     rows = staged.select(*RESPONSE_COLUMNS, F.explode(accepted).alias("r"))
     r = F.col("r")
-    _, ts, _ = _record_checks(r, is_minute)
+    _, ts, _ = _record_checks(r, F.col("api_id") == MINUTE_API)
     return rows.select(
         "response_id", "fetched_at", "symbol", "timeframe", ts.alias("ts"),
         _bar_end(ts, F.col("timeframe"), F.col("bar_minutes")).alias("bar_end"),
@@ -172,34 +194,26 @@ def accepted_records_per_response(responses: DataFrame) -> DataFrame:
         signed_number(r[VOLUME_FIELD]).alias("volume"))
 
 
-def _record_reason(bad_time: Column, bad_any: Column) -> Column:
-    return F.when(bad_time > 0, "bad_time").when(bad_any > 0, "bad_number")
+def rejects_from_staged(staged: DataFrame) -> DataFrame:
+    """Rejected responses of ``staged_responses``: response_id, symbol,
+    timeframe, fetched_at, reason, bad_records (copies not yet collapsed)."""
+    row = F.struct("response_id", "symbol", "timeframe", "fetched_at", "reason", "bad_records")
+    # Accepted responses inline a NULL array and so give no rows (see above).
+    return staged.select(F.inline(F.when(F.col("reason").isNotNull(), F.array(row))))
 
 
-def rejected_per_response(responses: DataFrame) -> DataFrame:
-    """``rejected_responses`` decided inside each response row, for streams
-    (no aggregation over records)."""
-    staged = _staged(responses)
-    is_minute = F.col("api_id") == MINUTE_API
+def accepted_records_per_response(responses: DataFrame) -> DataFrame:
+    """Records of accepted responses, decided inside each response row."""
+    return records_from_staged(staged_responses(responses))
 
-    def time_bad(r):
-        return _record_checks(r, is_minute)[1].isNull()
 
-    def any_bad(r):
-        _, ts, numbers_ok = _record_checks(r, is_minute)
-        return ts.isNull() | ~numbers_ok
+def rejected_per_response(responses: DataFrame) -> DataFrame:
+    """Rejected responses, decided inside each response row."""
+    return rejects_from_staged(staged_responses(responses))
 
-    bad_time = F.size(F.filter("_records", time_bad))
-    bad_any = F.size(F.filter("_records", any_bad))
-    reason = F.coalesce(F.col("response_reason"), _record_reason(bad_time, bad_any))
-    row = F.struct(
-        F.col("response_id"), F.col("symbol"), F.col("timeframe"), F.col("fetched_at"),
-        reason.alias("reason"),
-        F.when(F.col("response_reason").isNull(), bad_any).otherwise(F.lit(0))
-         .cast("bigint").alias("bad_records"))
-    # Accepted responses inline a NULL array and so give no rows; a filter
-    # would be pushed below the parse and repeat it.
-    return staged.select(F.inline(F.when(reason.isNotNull(), F.array(row))))
+
+def _record_reason(bad_time: Column, bad_any: Column) -> Column:
+    return F.when(bad_time > 0, "bad_time").when(bad_any > 0, "bad_number")
 
 
 def response_verdicts(parsed: DataFrame) -> DataFrame:

@@ -126,3 +126,14 @@ def test_walk_forward_equals_brute_force(spark, data_root):
     actual = {(r.symbol, r.week): (r.param_id, r.test_trades, round(r.test_pnl, 6))
               for r in got.itertuples()}
     assert actual == expected
+
+
+def test_staged_rejects_equal_the_reject_report(spark, data_root):
+    from candela.sources import charts
+    root = os.path.join(data_root, "odd")
+    responses = read_table(spark, root, "chart_responses")
+    staged = charts.rejects_from_staged(charts.staged_responses(responses)) \
+        .dropDuplicates(["response_id"]).toPandas()
+    report = jobs.reject_bad_series(spark, root).toPandas()
+    problems = diff(staged[report.columns], report, ["response_id"])
+    assert not problems, "\n".join(problems)
