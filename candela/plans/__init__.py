@@ -1,0 +1,2 @@
+"""Feature sets, end-to-end jobs over a table folder, and reference SQL
+used by the tests."""

@@ -1,0 +1,2 @@
+"""Readers and writers of the stored tables: chart responses, the trade feed,
+positions, watchlists, parquet and CSV output."""
