@@ -23,8 +23,8 @@ from candela.operators.joins import asof_stacked, complete_symbols as _complete
 from candela.operators.scan import EMA_SPANS, ScanSpec, recursive_indicators
 from candela.plans import features as fs
 from candela.session import new_output_path
-from candela.sources import charts, exports, positions, ticks as tk, watchlists
-from candela.sources.tables import materialize, read_parquet, read_table, write_parquet
+from candela.sources import bar_store, charts, exports, positions, ticks as tk, watchlists
+from candela.sources.tables import materialize, read_table, write_parquet
 
 KEY = ["symbol", "timeframe", "ts"]
 
@@ -85,8 +85,8 @@ def _ingest(spark, root, api_id: str, name: str) -> DataFrame:
     _quarantine(spark, staged, f"{name}_quarantine")
     bars = charts.closed_bars(charts.records_from_staged(staged))
     path = new_output_path(spark, name)
-    write_parquet(bars, path, partition_by=("timeframe", "symbol"), sort_by=("ts",))
-    return read_parquet(spark, path, charts.BAR_SCHEMA)
+    bar_store.write_bars(bars, path)
+    return bar_store.read_bars(spark, path)
 
 
 def ingest_minute_charts(spark: SparkSession, root: str) -> DataFrame:
@@ -138,21 +138,17 @@ def chart_refetch_revisions(spark: SparkSession, root: str) -> DataFrame:
 def read_bars_window(spark: SparkSession, root: str, symbols=None, timeframe: str = "15m",
                      base_date: dt.date | str | None = None) -> DataFrame:
     """Stored bars of some symbols and one timeframe up to a base date (the
-    whole base date included).
+    whole base date included), as a chart request would return them.
 
-    Without ``symbols`` every listed symbol is requested; without
-    ``base_date`` there is no upper bound, as a request dated today.
+    The bar table of both chart types is written once and then read with
+    partition pruning.  Without ``symbols`` every listed symbol is
+    requested; without ``base_date`` there is no upper bound, as a request
+    dated today.
     """
-    bars = all_bars(spark, root)
-    if symbols is None:
-        wanted = read_table(spark, root, "listings", ["symbol"])
-    else:
-        wanted = spark.createDataFrame([(s,) for s in symbols], "symbol string")
-    wanted = wanted.select(F.trim("symbol").alias("symbol")).distinct()
-    cond = F.col("timeframe") == timeframe
-    if base_date is not None:
-        cond = cond & (F.to_date("ts") <= F.lit(str(base_date)).cast("date"))
-    return bars.where(cond).join(wanted, "symbol", "left_semi").select(*charts.BAR_COLUMNS)
+    path = new_output_path(spark, "bars")
+    bar_store.write_bars(all_bars(spark, root), path)
+    wanted = read_table(spark, root, "listings", ["symbol"]) if symbols is None else symbols
+    return bar_store.read_bars(spark, path, wanted, timeframe, base_date)
 
 
 # ---------------------------------------------------------------- ticks
@@ -167,10 +163,9 @@ def dedupe_ticks(spark: SparkSession, root: str) -> DataFrame:
 
 def bars_from_ticks(spark: SparkSession, root: str) -> DataFrame:
     """15- and 60-minute bars from the trade feed; written as the bar table."""
-    bars = B.intraday_bars(_prints(spark, root))
     path = new_output_path(spark, "tick_bars")
-    write_parquet(bars, path, partition_by=("timeframe", "symbol"), sort_by=("ts",))
-    return read_parquet(spark, path, charts.BAR_SCHEMA)
+    bar_store.write_bars(B.intraday_bars(_prints(spark, root)), path)
+    return bar_store.read_bars(spark, path)
 
 
 def daily_bars_from_ticks(spark: SparkSession, root: str) -> DataFrame:

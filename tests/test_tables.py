@@ -137,3 +137,18 @@ def test_staged_rejects_equal_the_reject_report(spark, data_root):
     report = jobs.reject_bad_series(spark, root).toPandas()
     problems = diff(staged[report.columns], report, ["response_id"])
     assert not problems, "\n".join(problems)
+
+
+def test_bar_store_prunes_and_filters(spark, data_root, scratch):
+    from candela.sources import bar_store
+    root = os.path.join(data_root, "sf0.001")
+    bars = jobs.all_bars(spark, root)
+    path = os.path.join(scratch, "bars")
+    bar_store.write_bars(bars, path)
+    some = [r["symbol"] for r in bars.select("symbol").distinct().orderBy("symbol").limit(2).collect()]
+    got = bar_store.read_bars(spark, path, [" " + some[0], some[1], some[1]], "60m", "2025-06-20")
+    want = bars.where((F.col("timeframe") == "60m") & F.col("symbol").isin(*some)
+                      & (F.to_date("ts") <= F.lit("2025-06-20").cast("date")))
+    assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(timeframe" in plan
