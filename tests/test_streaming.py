@@ -105,3 +105,24 @@ def test_snapshots_keep_the_current_view(spark, data_root, scratch, monkeypatch)
     got = table.current(spark).toPandas()
     problems = diff(got[whole.columns], whole, ["account_id", "symbol"])
     assert not problems, "\n".join(problems)
+
+
+def test_tick_dedupe_and_quote_survive_restart(spark, data_root, scratch):
+    src = os.path.join(data_root, "sf0.001", "ticks.parquet")
+    files = split_by_arrival(spark, src, os.path.join(scratch, "parts"), "received_at", parts=3)
+    watched = os.path.join(scratch, "watched")
+    dedupe_run = S.StreamRun.under(os.path.join(scratch, "dedupe"))
+    quote_run = S.StreamRun.under(os.path.join(scratch, "quote"))
+    for upto in (1, 3):
+        stage(files, upto, watched)
+        S._finish(S.start_tick_dedupe(spark, watched, dedupe_run, max_files=1))
+        S._finish(S.start_latest_quote(spark, watched, quote_run, max_files=1))
+    root = os.path.join(data_root, "sf0.001")
+    got = KeyedTable(dedupe_run.output, ["symbol", "seq"]).current(spark).toPandas()
+    want = S.tick_dedupe_table(spark, root).toPandas()
+    problems = diff(got[want.columns], want, ["symbol", "seq"])
+    assert not problems, "\n".join(problems)
+    got = S.quote_table(spark, KeyedTable(quote_run.output, ["symbol", "trade_date"])).toPandas()
+    want = S.latest_quote_table(spark, root).toPandas()
+    problems = diff(got[want.columns], want, ["symbol"])
+    assert not problems, "\n".join(problems)

@@ -152,3 +152,18 @@ def test_bar_store_prunes_and_filters(spark, data_root, scratch):
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(timeframe" in plan
+
+
+def test_rebound_condition_counts_equal_brute_force(spark, data_root):
+    from candela.operators import screens
+    root = os.path.join(data_root, "sf0.01")
+    minute = jobs.pullback_minute_features(spark, root)
+    got = {r["symbol"]: (r["bars"], r["below_high"], r["below_mid"], r["above_ema5"],
+                         r["heavy_volume"])
+           for r in screens.rebound_condition_counts(minute).collect()}
+    pdf = minute.where(F.col("timeframe") == "15m").toPandas()
+    want = {}
+    for symbol, g in pdf.groupby("symbol"):
+        want[symbol] = (len(g), int((g.pullback < 0).sum()), int((g.close <= g.bb_mid).sum()),
+                        int((g.close > g.ema_5).sum()), int((g.volume > 1.5 * g.vol_ma20).sum()))
+    assert got == want
