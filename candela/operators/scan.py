@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from candela import SERIES_KEYS
+from candela.session import ship_package
 
 # Every EMA span the feature sets use.
 EMA_SPANS = (5, 12, 20, 26, 34, 50, 55, 60, 100, 200)
@@ -158,4 +159,5 @@ def recursive_indicators(df: DataFrame, spec: ScanSpec) -> DataFrame:
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _compute(pdf, spec)[out_cols]
 
+    ship_package(df.sparkSession)
     return source.groupBy(*spec.keys).applyInPandas(run, schema)

@@ -35,6 +35,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candela.session import ship_package
+
 STRATEGIES = ("compound", "fixed_stake", "scale_in")
 
 # Defaults of each preset: capital (cash or stake), atr_k, ema_col, profit_pct.
@@ -217,6 +219,7 @@ def trades(aligned: DataFrame, strategy: str, params=None) -> DataFrame:
             rows.extend(run_strategy(strategy, bars, p, symbol))
         return pd.DataFrame(rows, columns=TRADE_SCHEMA.fieldNames())
 
+    ship_package(aligned.sparkSession)
     return source.groupBy("symbol").applyInPandas(run, TRADE_SCHEMA)
 
 

@@ -64,3 +64,33 @@ def new_output_path(spark: SparkSession, name: str) -> str:
     an earlier run wrote.
     """
     return os.path.join(work_dir(spark), "candela", name, f"run-{uuid.uuid4().hex}")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of ``spark``.
+
+    The per-series passes (``applyInPandas``) run library code on the
+    executors, which do not share the driver's ``sys.path``.  The package is
+    zipped once per application on the driver and handed to
+    ``addPyFile``, which distributes it to every executor.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    parent = os.path.dirname(package_dir)
+    archive = os.path.join(tempfile.mkdtemp(prefix="candela-code-"), "candela.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.relpath(full, parent))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)

@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candela.session import ship_package
+
 ST_LENGTH = 14
 ST_MULT = 3.0
 EMA_15 = (50,)
@@ -191,6 +193,7 @@ def resume_replay(events: DataFrame, states: DataFrame, ema_col: str | None = No
         rows = replay_symbol(ev["symbol"].iloc[0], ev, state, ema_col)
         return pd.DataFrame(rows, columns=names)
 
+    ship_package(events.sparkSession)
     ev = events.select("symbol", "timeframe", "ts", "bar_end", "high", "low", "close")
     st = states.select("symbol", *STATE_FIELDS)
     return ev.groupBy("symbol").cogroup(st.groupBy("symbol")).applyInPandas(run, OUTPUT_SCHEMA)
