@@ -116,3 +116,39 @@ def best_params(trades: DataFrame, param_ids: list, universe: DataFrame) -> Data
             .where(F.col("_rn") == 1)
             .select("symbol", "param_id", "ret", "trades", "total_pnl",
                     F.col("evaluated").cast("bigint").alias("evaluated")))
+
+
+def equity_curve(trades: DataFrame, bars: DataFrame, cash: float) -> DataFrame:
+    """Value of all accounts at the end of every date that has bars.
+
+    Every symbol of ``bars`` (symbol, ts, close) starts with ``cash``.  A trade
+    adds its profit from the date it closes on; until then it counts at the
+    symbol's latest close.  Columns: trade_date, equity, open_trades, peak
+    (the highest equity so far, the start included) and drawdown.
+
+    A trade touches only the dates between its entry and exit, so the work
+    follows the open positions; per-date sums are tiny (one row a date).
+    """
+    start = float(bars.select("symbol").distinct().count() * cash)
+    dates = bars.select(F.to_date("ts").alias("trade_date")).distinct()
+    closes = bars.groupBy("symbol", F.to_date("ts").alias("trade_date")).agg(F.max_by("close", "ts").alias("close"))
+    entry, exit_ = F.to_date("entry_time"), F.to_date("exit_time")
+    # Days without a bar of the symbol take its latest close before.
+    held = (trades.where(entry < exit_)
+            .select("symbol", "qty", "entry_price", F.explode(F.sequence(entry, F.date_sub(exit_, 1))).alias("trade_date"))
+            .join(dates, "trade_date", "left_semi"))
+    known = (closes.select("symbol", "trade_date", "close", F.lit(None).cast("long").alias("qty"),
+                           F.lit(None).cast("double").alias("entry_price"))
+             .unionByName(held.withColumn("close", F.lit(None).cast("double"))))
+    so_far = Window.partitionBy("symbol").orderBy("trade_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    last = F.max(F.when(F.col("close").isNotNull(), F.struct("trade_date", "close"))).over(so_far)["close"]
+    open_ = (known.withColumn("last", last).where(F.col("qty").isNotNull()).groupBy("trade_date")
+             .agg(F.sum(F.col("qty") * (F.col("last") - F.col("entry_price"))).alias("open_pnl"),
+                  F.count(F.lit(1)).alias("open_trades")))
+    closed = trades.groupBy(exit_.alias("trade_date")).agg(F.sum("pnl").alias("pnl"))
+    by_date = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = dates.join(open_, "trade_date", "left").join(closed, "trade_date", "left").fillna(0)
+    days = days.withColumn("equity", F.lit(start) + F.sum("pnl").over(by_date) + F.col("open_pnl"))
+    peak = F.greatest(F.lit(start), F.max("equity").over(by_date))
+    return days.withColumn("peak", peak).select("trade_date", "equity", "open_trades", "peak",
+                                                (F.col("equity") / F.col("peak") - 1).alias("drawdown"))

@@ -38,23 +38,14 @@ from candela.session import ship_package
 EMA_SPANS = (5, 12, 20, 26, 34, 50, 55, 60, 100, 200)
 
 
-def ema_series(x: list, span: int) -> list:
-    a = 2.0 / (span + 1)
-    b = 1.0 - a
-    out = [0.0] * len(x)
-    e = None
-    for i, v in enumerate(x):
-        e = v if e is None else b * e + a * v
-        out[i] = e
-    return out
-
-
-def macd_series(close: list, fast: int = 12, slow: int = 26, signal: int = 9):
-    ef, es = ema_series(close, fast), ema_series(close, slow)
-    line = [f - s for f, s in zip(ef, es)]
+def ema_series(x: pd.Series, span: int) -> pd.Series:
+    return x.ewm(span=span, adjust=False).mean()
+
+
+def macd_series(close: pd.Series, fast: int = 12, slow: int = 26, signal: int = 9):
+    line = ema_series(close, fast) - ema_series(close, slow)
     sig = ema_series(line, signal)
-    hist = [m - s for m, s in zip(line, sig)]
-    return line, sig, hist
+    return line, sig, line - sig
 
 
 def supertrend_series(high: list, low: list, close: list, tr: list, n: int = 14,
@@ -126,7 +117,7 @@ def _nullable(values: list, dtype) -> pd.Series:
 
 def _compute(pdf: pd.DataFrame, spec: ScanSpec) -> pd.DataFrame:
     pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
-    close = pdf["close"].astype("float64").tolist()
+    close = pdf["close"].astype("float64")
     for s in spec.ema_spans:
         pdf[f"ema_{s}"] = ema_series(close, s)
     if spec.macd:
@@ -134,7 +125,7 @@ def _compute(pdf: pd.DataFrame, spec: ScanSpec) -> pd.DataFrame:
         pdf["macd"], pdf["macd_signal"], pdf["macd_hist"] = line, sig, hist
     if spec.supertrend:
         line, direction, upper, lower = supertrend_series(
-            pdf["high"].astype("float64").tolist(), pdf["low"].astype("float64").tolist(), close,
+            pdf["high"].astype("float64").tolist(), pdf["low"].astype("float64").tolist(), close.tolist(),
             pdf["tr"].astype("float64").tolist(), spec.supertrend_length, spec.supertrend_multiplier)
         pdf["supertrend"] = _nullable(line, "float")
         pdf["direction"] = _nullable(direction, "int")
@@ -143,18 +134,25 @@ def _compute(pdf: pd.DataFrame, spec: ScanSpec) -> pd.DataFrame:
     return pdf
 
 
-def recursive_indicators(df: DataFrame, spec: ScanSpec) -> DataFrame:
+def recursive_indicators(df: DataFrame, spec: ScanSpec, keep_only=None) -> DataFrame:
     """Add the recursive indicators of ``spec`` to every series of ``df``.
 
     Supertrend needs a ``tr`` column (see ``indicators.true_range``).  All
-    input columns are passed through unchanged.
+    input columns are passed through unchanged, or only those in
+    ``keep_only``: fewer columns then go through Python.
     """
     new = spec.output_fields()
     new_names = {f.name for f in new}
     keep = [f for f in df.schema.fields if f.name not in new_names]
+    if keep_only is not None:
+        wanted = {*spec.keys, "ts", "bar_end", *keep_only}
+        inputs = wanted | {"close", *(("high", "low", "tr") if spec.supertrend else ())}
+        source = df.select(*[f.name for f in keep if f.name in inputs])
+        keep = [f for f in keep if f.name in wanted]
+    else:
+        source = df.select(*[f.name for f in keep])
     schema = T.StructType(keep + new)
     out_cols = [f.name for f in schema.fields]
-    source = df.select(*[f.name for f in keep])
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
         return _compute(pdf, spec)[out_cols]

@@ -1,4 +1,4 @@
-"""Stock screens over the pullback feature sets."""
+"""Screens of symbols over the pullback feature sets."""
 
 from __future__ import annotations
 
@@ -54,6 +54,15 @@ def pullback_rebound_screen(minute: DataFrame, volume_ratio: float = 1.5) -> Dat
                     "pullback"))
 
 
+def mark_rebounds(bars: DataFrame, volume_ratio: float = 1.5) -> DataFrame:
+    """Every bar with its short intraday features and whether it is a pullback rebound."""
+    rebound = F.lit(True)
+    for c in _rebound_conditions(volume_ratio).values():
+        rebound = rebound & c
+    return bars.select("symbol", "ts", "open", "high", "low", "close", "volume", "ema_34", "rsi_14", "atr_14", "vwap",
+                       F.coalesce(rebound, F.lit(False)).alias("rebound"))
+
+
 def rebound_condition_counts(minute: DataFrame, volume_ratio: float = 1.5) -> DataFrame:
     """Per symbol, how many 15-minute bars meet each rebound condition."""
     conds = _rebound_conditions(volume_ratio)

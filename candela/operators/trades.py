@@ -21,9 +21,9 @@ Stops and targets are ``close -/+ atr_k * atr_14`` at entry, off when
 at ``close * (1 + p)``.  They test the close, inclusively.
 
 Cash depends on every earlier trade, so the pass is sequential per symbol:
-``applyInPandas`` grouped by symbol, looping over a batch of parameter sets
-inside the group.  The bars are therefore shuffled once, not once per
-parameter set, and a group is one symbol's bars (bounded by its time span).
+``applyInPandas`` grouped by symbol and batch of parameter sets, looping over the
+batch inside the group.  A group is one symbol's bars (bounded by its time span).
+A bar with close 0 opens nothing and adds nothing.
 """
 
 from __future__ import annotations
@@ -72,8 +72,8 @@ STOP_LOSS = "Stop-loss ATR"
 TREND_DOWN = "Supertrend down"
 END_OF_DATA = "End of data"
 
-# Largest parameter batch one pass accepts; grids are small fixed tables.
-MAX_PARAM_SETS = 10000
+# Parameter sets that one task replays for a symbol; more go to other tasks.
+PARAM_BATCH = 16
 
 
 def _present(x) -> bool:
@@ -134,7 +134,7 @@ def run_strategy(strategy: str, bars: dict, params: dict, symbol: str) -> list:
                 enter = up15[i] and up60[i]
             else:
                 enter = up15[i] or (up60[i] and ok(i))
-            if not enter:
+            if not enter or not c > 0:
                 continue
             budget = capital if strategy == "fixed_stake" else cash
             q = math.floor(budget / c)
@@ -145,7 +145,7 @@ def run_strategy(strategy: str, bars: dict, params: dict, symbol: str) -> list:
             stop, target = _levels(c, atr[i], atr_k, p)
             continue
         if strategy == "scale_in" and up60[i] and ok(i):
-            q = math.floor(cash / c)
+            q = math.floor(cash / c) if c > 0 else 0
             if q > 0:
                 qty += q
                 invest += q * c
@@ -193,8 +193,6 @@ def parameter_sets(strategy: str, params=None) -> list:
         params = [{}]
     elif isinstance(params, dict):
         params = [params]
-    if len(params) > MAX_PARAM_SETS:
-        raise ValueError(f"at most {MAX_PARAM_SETS} parameter sets per pass")
     out = []
     for i, p in enumerate(params):
         full = {**DEFAULTS[strategy], **{k: v for k, v in p.items() if k in DEFAULTS[strategy]}}
@@ -205,33 +203,33 @@ def parameter_sets(strategy: str, params=None) -> list:
 
 def trades(aligned: DataFrame, strategy: str, params=None) -> DataFrame:
     """Trade log of ``strategy`` for every symbol of ``aligned`` and every
-    parameter set of ``params``.  Output columns: ``TRADE_SCHEMA``."""
-    batch = parameter_sets(strategy, params)
+    parameter set of ``params``.  Output columns: ``TRADE_SCHEMA``.
+
+    A symbol's bars are copied once per PARAM_BATCH sets, so a large grid
+    is spread over more tasks than there are symbols."""
+    sets = parameter_sets(strategy, params)
+    batches = [sets[i:i + PARAM_BATCH] for i in range(0, len(sets), PARAM_BATCH)]
     cols = [c for c in ALIGNED_INPUT if c in aligned.columns]
-    source = aligned.select(*cols)
+    source = aligned.select(*cols, F.explode(F.sequence(F.lit(0), F.lit(max(len(batches) - 1, 0)))).alias("_batch"))
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(key, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("ts", kind="stable")
         symbol = pdf["symbol"].iloc[0]
         bars = _as_lists(pdf)
         rows = []
-        for p in batch:
+        for p in batches[key[1]] if batches else ():
             rows.extend(run_strategy(strategy, bars, p, symbol))
         return pd.DataFrame(rows, columns=TRADE_SCHEMA.fieldNames())
 
     ship_package(aligned.sparkSession)
-    return source.groupBy("symbol").applyInPandas(run, TRADE_SCHEMA)
+    return source.groupBy("symbol", "_batch").applyInPandas(run, TRADE_SCHEMA)
 
 
 def grid_params(strategy_params: DataFrame, grid: str) -> list:
     """Parameter rows of one grid of the strategy table, as dicts.
 
-    The table is a fixed, small configuration table; its size is checked
-    before it is brought to the driver.
+    The table is configuration: what the user asks to replay, not data.
     """
     rows = (strategy_params.where(F.col("grid") == grid)
-            .select("param_id", "ema_col", "atr_k", "profit_pct", "capital")
-            .limit(MAX_PARAM_SETS + 1).collect())
-    if len(rows) > MAX_PARAM_SETS:
-        raise ValueError(f"grid {grid!r} has more than {MAX_PARAM_SETS} parameter sets")
+            .select("param_id", "ema_col", "atr_k", "profit_pct", "capital").collect())
     return [r.asDict() for r in sorted(rows, key=lambda r: r["param_id"])]

@@ -46,7 +46,7 @@ def features_5min(bars: DataFrame, keep_bar_end: bool = False) -> DataFrame:
     """EMA 34, RSI 14, ATR 14, typical price volume and session VWAP."""
     df = ind.rsi(ind.atr(bars, 14), 14)
     df = ind.session_vwap(ind.typical_price_volume(df))
-    df = recursive_indicators(df, ScanSpec(ema_spans=(34,)))
+    df = recursive_indicators(df, ScanSpec(ema_spans=(34,)), FEATURES_5MIN)
     return _select(df, FEATURES_5MIN, keep_bar_end)
 
 
@@ -56,7 +56,7 @@ def features_15min(bars: DataFrame, keep_bar_end: bool = True) -> DataFrame:
     df = ind.bollinger_squeeze(ind.bollinger(df, 20, 2.0))
     df = ind.volume_average(df, 20)
     df = ind.session_vwap(ind.typical_price_volume(df))
-    df = recursive_indicators(df, ScanSpec(ema_spans=(5, 20, 50, 55), supertrend=True))
+    df = recursive_indicators(df, ScanSpec(ema_spans=(5, 20, 50, 55), supertrend=True), FEATURES_15MIN)
     df = ind.trend_flags(df)
     return _select(df, FEATURES_15MIN, keep_bar_end)
 
@@ -65,7 +65,7 @@ def features_60min(bars: DataFrame, keep_bar_end: bool = True) -> DataFrame:
     """The 60-minute set: long EMAs, MACD and the trend (see ``FEATURES_60MIN``)."""
     df = ind.adx(ind.directional_indicators(ind.rsi(ind.atr(bars, 14), 14), 14), 14)
     df = ind.bollinger_squeeze(ind.bollinger(df, 20, 2.0))
-    df = recursive_indicators(df, ScanSpec(ema_spans=(50, 100, 200), macd=True, supertrend=True))
+    df = recursive_indicators(df, ScanSpec(ema_spans=(50, 100, 200), macd=True, supertrend=True), FEATURES_60MIN)
     df = ind.trend_flags(df)
     return _select(df, FEATURES_60MIN, keep_bar_end)
 
@@ -76,7 +76,7 @@ def features_daily(bars: DataFrame, keep_bar_end: bool = False) -> DataFrame:
     df = ind.adx(ind.directional_indicators(ind.rsi(ind.atr(df, 14), 14), 14), 14)
     df = ind.bollinger_squeeze(ind.bollinger(df, 20, 2.0))
     df = ind.volume_average(df, 20)
-    df = recursive_indicators(df, ScanSpec(ema_spans=(50, 100), macd=True))
+    df = recursive_indicators(df, ScanSpec(ema_spans=(50, 100), macd=True), FEATURES_DAILY)
     return _select(df, FEATURES_DAILY, keep_bar_end)
 
 
@@ -87,7 +87,7 @@ def pullback_daily_features(bars: DataFrame) -> DataFrame:
     df = ind.bollinger(df, 20, 2.0, sample=True, width=False)
     df = ind.volume_average(df, 20, name="vol_ma20")
     df = ind.pullback(df, 20)
-    df = recursive_indicators(df, ScanSpec(ema_spans=(20, 60)))
+    df = recursive_indicators(df, ScanSpec(ema_spans=(20, 60)), PULLBACK_DAILY)
     return df.select(*PULLBACK_DAILY)
 
 
@@ -98,9 +98,21 @@ def pullback_minute_features(bars: DataFrame) -> DataFrame:
     df = ind.bollinger(df, 20, 2.0, sample=False, min_periods=1, width=False)
     df = ind.volume_average(df, 20, name="vol_ma20", min_periods=1)
     df = ind.pullback(df, 20, min_periods=1)
-    df = recursive_indicators(df, ScanSpec(ema_spans=(5, 20)))
+    df = recursive_indicators(df, ScanSpec(ema_spans=(5, 20)), PULLBACK_MINUTE)
     return df.select(*PULLBACK_MINUTE)
 
 
 def intraday(bars: DataFrame) -> DataFrame:
     return bars.where(F.col("timeframe") != "1d")
+
+
+def five_minute_features(bars: DataFrame) -> DataFrame:
+    """Bars with EMA 34, RSI 14, ATR 14 and session VWAP, and what the rebound
+    screen reads, whose windows accept short history."""
+    df = ind.rsi(ind.atr(bars, 14), 14)
+    df = ind.session_vwap(ind.typical_price_volume(df))
+    df = ind.bollinger(df, 20, 2.0, sample=False, min_periods=1, width=False)
+    df = ind.volume_average(df, 20, name="vol_ma20", min_periods=1)
+    df = ind.pullback(df, 20, min_periods=1)
+    return recursive_indicators(df, ScanSpec(ema_spans=(5, 34)), (
+        "open", "high", "low", "close", "volume", "rsi_14", "atr_14", "vwap", "bb_mid", "vol_ma20", "pullback"))

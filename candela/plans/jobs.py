@@ -11,6 +11,7 @@ it instead of recomputing the lineage.
 from __future__ import annotations
 
 import datetime as dt
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from candela.plans import features as fs
 from candela.session import new_output_path
 from candela.sources import bar_store, charts, exports, positions, ticks as tk, watchlists
 from candela.sources.tables import materialize, read_table, write_parquet
+from candela.streaming.keyed import KeyedTable
 
 KEY = ["symbol", "timeframe", "ts"]
 
@@ -413,9 +415,9 @@ def align(bars: DataFrame, on: str = "bar_end", complete_only: bool = False) ->
 
     Only the columns alignment needs are computed (ATR 14, EMA 50/100/200,
     Supertrend flags), for both timeframes in one pass over bars clustered
-    by symbol.  That one clustering serves the per-series windows, the
-    recursive pass, the completeness test and the as-of window: the chart
-    responses are parsed once and the bars are exchanged once.
+    by symbol.  That clustering serves the per-series windows, the recursive
+    pass and the completeness test; the as-of window shuffles what the pass
+    returns once more.  The chart responses are parsed once.
     """
     bars = bars.where(F.col("timeframe").isin("15m", "60m")).repartition("symbol")
     if complete_only:
@@ -453,12 +455,17 @@ def signal_history_backfill(spark, root, ema_col: str | None = None):
     return spark.read.parquet(path)
 
 
-def current_positions_upsert(spark, root):
-    """Position log merged into current positions; written as a table."""
-    cur = positions.current_positions(read_table(spark, root, "position_updates"))
-    path = new_output_path(spark, "current_positions")
-    cur.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path).select(*positions.POSITION_COLUMNS)
+def _position_table(spark, location: str | None) -> KeyedTable:
+    return KeyedTable(location or new_output_path(spark, "current_positions"), ["account_id", "symbol"])
+
+
+def current_positions_upsert(spark, root, location: str | None = None):
+    """Position log merged into the current-positions table at ``location``
+    (default: a new one), which is returned."""
+    table = _position_table(spark, location)
+    stored = table.current(spark) if table.exists(spark) else None
+    table.upsert(positions.current_positions(read_table(spark, root, "position_updates"), stored))
+    return table.current(spark, list(positions.POSITION_COLUMNS))
 
 
 def _current_positions(spark, root) -> DataFrame:
@@ -484,20 +491,25 @@ def watchlist_universe(spark, root):
                                          read_table(spark, root, "listings"))
 
 
-def live_signal_batch(spark, root):
+def live_signal_batch(spark, root, location: str | None = None, signal_log: str | None = None,
+                      decided_at: dt.datetime | None = None):
     """One live decision cycle for every watchlist symbol.
 
-    Appends the decisions to a signal log and writes the current-positions
-    table with the cycle's BUYs and SELLs applied.
+    Merges the position log into the current-positions table at ``location``,
+    decides, appends the decisions to ``signal_log`` and applies its BUYs and
+    SELLs to the table, so the next cycle with the same places starts from them.
+    Both places are new by default.  ``decided_at`` is the cycle's time on the
+    exchange's clock, now by default.
     """
-    universe = watchlist_universe(spark, root)
-    current = _current_positions(spark, root)
-    decided = signals.watchlist_signals(universe, align(minute_bars(spark, root)), current)
-    log_path = new_output_path(spark, "signal_log")
-    decided.write.mode("append").parquet(log_path)
-    out = spark.read.parquet(log_path)
-    positions_path = new_output_path(spark, "current_positions")
-    positions.apply_signals(current, out).write.mode("errorifexists").parquet(positions_path)
+    table = _position_table(spark, location)
+    current = current_positions_upsert(spark, root, table.path)
+    decided_at = decided_at or dt.datetime.now(ZoneInfo("Asia/Seoul")).replace(tzinfo=None)
+    time = F.lit(decided_at.isoformat(sep=" ")).cast("timestamp_ntz")
+    decided = signals.watchlist_signals(watchlist_universe(spark, root), align(minute_bars(spark, root)), current)
+    log_path = signal_log or new_output_path(spark, "signal_log")
+    decided.withColumn("decided_at", time).write.mode("append").parquet(log_path)
+    out = spark.read.parquet(log_path).where(F.col("decided_at") == time)
+    table.upsert(positions.apply_signals(current, out, "decided_at"))
     return out.select("watchlist_id", "symbol", "ts", "close", "status_before", "signal")
 
 
@@ -627,11 +639,11 @@ def walk_forward_grid(spark, root):
     """Choose each symbol's fixed-stake parameters on all earlier weeks and
     trade them the next week, rolling forward.
 
-    Trades of every parameter set are replayed once over the whole history
-    and attributed to the week of their entry.  For each symbol and week the
-    parameter set with the best pooled return over the earlier weeks (ties to
-    the smallest id; weeks without any earlier trade are skipped) is the
-    choice, and its trades of that week are the out-of-sample result.
+    Trades of every parameter set are replayed once over the whole history.
+    For each symbol and week, the parameter set with the best pooled return of
+    the trades closed in earlier weeks (ties to the smallest id; weeks without any such
+    trade are skipped) is the choice, and the trades it opens in that week are
+    the out-of-sample result.  Nothing that happens in a week bears on its choice.
     Columns: symbol, week, param_id, train_ret, train_trades, test_trades,
     test_invest, test_pnl, test_ret.
     """
@@ -640,15 +652,18 @@ def walk_forward_grid(spark, root):
     weeks = aligned.select("symbol", week.alias("week")).distinct()
     ids = F.array(*[F.lit(int(p["param_id"])) for p in params]) if params else F.array().cast("array<int>")
     cells = weeks.select("symbol", "week", F.explode(ids).alias("param_id"))
-    per = (tr.withColumn("week", F.date_trunc("WEEK", F.col("entry_time")).cast("date"))
-           .groupBy("symbol", "param_id", "week")
-           .agg(F.count(F.lit(1)).alias("n"), F.sum("invest").alias("inv"), F.sum("pnl").alias("pnl")))
-    df = cells.join(per, ["symbol", "param_id", "week"], "left").fillna(0, ["n", "inv", "pnl"])
+    sides = F.array(*[F.struct(F.date_trunc("WEEK", F.col(time)).cast("date").alias("week"), F.lit(past).alias("past"))
+                      for time, past in (("entry_time", False), ("exit_time", True))])
+    totals = {f"{p}{name}": F.sum(F.when(F.col("past") == (p != ""), value))
+              for p in ("", "past_") for name, value in (("n", F.lit(1)), ("inv", F.col("invest")), ("pnl", F.col("pnl")))}
+    per = (tr.select("symbol", "param_id", "invest", "pnl", F.inline(sides))
+           .groupBy("symbol", "param_id", "week").agg(*[v.alias(k) for k, v in totals.items()]))
+    df = cells.join(per, ["symbol", "param_id", "week"], "left").fillna(0, list(totals))
     past = Window.partitionBy("symbol", "param_id").orderBy("week").rowsBetween(
         Window.unboundedPreceding, -1)
-    df = (df.withColumn("train_trades", F.coalesce(F.sum("n").over(past), F.lit(0)))
-            .withColumn("_tinv", F.coalesce(F.sum("inv").over(past), F.lit(0.0)))
-            .withColumn("_tpnl", F.coalesce(F.sum("pnl").over(past), F.lit(0.0)))
+    df = (df.withColumn("train_trades", F.coalesce(F.sum("past_n").over(past), F.lit(0)))
+            .withColumn("_tinv", F.coalesce(F.sum("past_inv").over(past), F.lit(0.0)))
+            .withColumn("_tpnl", F.coalesce(F.sum("past_pnl").over(past), F.lit(0.0)))
             .withColumn("train_ret", F.when(F.col("train_trades") > 0,
                                             F.try_divide(F.col("_tpnl"), F.col("_tinv")))
                         .otherwise(F.lit(0.0))))
@@ -665,6 +680,35 @@ def walk_forward_grid(spark, root):
          .alias("test_ret"))
 
 
+def daily_equity_curve(spark, root, cash: float = 300000.0):
+    """The compounding backtest's whole portfolio at the end of every trading
+    date, with its drawdown from the highest value so far."""
+    aligned = aligned_frame(spark, root)
+    tr = materialize(spark, _trade_log(T.trades(aligned, "compound", {"capital": cash})), "trades")
+    return reports.equity_curve(tr, aligned, cash)
+
+
+# ---------------------------------------------------------------- feed and broker
+
+def five_minute_pullback_run(spark, root):
+    """5-minute bars of the trade feed with the short intraday features and
+    the pullback rebounds; also writes the bars and the rebound bars."""
+    path = new_output_path(spark, "five_minute_bars")
+    bar_store.write_bars(B.bars_from_prints(_prints(spark, root), 5), path)
+    bars = bar_store.read_bars(spark, path)
+    out = materialize(spark, screens.mark_rebounds(fs.five_minute_features(bars)), "five_minute_pullbacks")
+    out.where("rebound").write.parquet(new_output_path(spark, "five_minute_rebounds"))
+    return out
+
+
+def tick_bars_reconcile(spark, root):
+    """15-minute bars of the trade feed against the broker's own, from the
+    charts requested after each session: one row per symbol and slot."""
+    feed = B.bars_from_prints(_prints(spark, root), 15)
+    broker = _tf(charts.chart_bars(read_table(spark, root, "session_charts"), charts.MINUTE_API), "15m")
+    return quality.reconcile_bars(feed, broker)
+
+
 # ---------------------------------------------------------------- screens
 
 def trend_volume_screen(spark, root, volume_ratio: float = 1.5):

@@ -416,9 +416,15 @@ SELECT symbol, seq, ts, price, size, side, received_at FROM d WHERE rn = 1
 """
 
 STREAM_BARS_FROM_TICKS_SQL = """
-WITH v AS (
-    SELECT * FROM ticks
-    WHERE price > 0 AND size > 0
+WITH first AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol, seq ORDER BY received_at,
+                   ts IS NULL, price IS NULL, size IS NULL, side IS NULL,
+                   ts, price, size, side) AS nth
+    FROM ticks
+),
+v AS (
+    SELECT * FROM first
+    WHERE nth = 1 AND price > 0 AND size > 0
       AND hour(ts) * 60 + minute(ts) >= 540 AND hour(ts) * 60 + minute(ts) < 930
 ),
 w AS (
@@ -434,13 +440,12 @@ e AS (
     FROM w
 ),
 on_time AS (
-    SELECT *, row_number() OVER (PARTITION BY symbol, seq, size_min ORDER BY received_at) AS rn
-    FROM e WHERE received_at <= bar_end + INTERVAL 60 SECOND
+    SELECT * FROM e WHERE received_at <= bar_end + INTERVAL 60 SECOND
 )
 SELECT symbol, size_min || 'm' AS timeframe, s AS ts, bar_end,
        arg_min(price, (ts, seq)) AS open, max(price) AS high, min(price) AS low,
        arg_max(price, (ts, seq)) AS close, sum(size) AS volume
-FROM on_time WHERE rn = 1
+FROM on_time
 GROUP BY symbol, size_min, s, bar_end
 """
 

@@ -74,7 +74,6 @@ BODY_SCHEMA = T.StructType([
     T.StructField("return_code", T.StringType()),
     T.StructField(MINUTE_ARRAY, T.ArrayType(RECORD_TYPE)),
     T.StructField(DAILY_ARRAY, T.ArrayType(RECORD_TYPE)),
-    T.StructField("_corrupt", T.StringType()),
 ])
 
 RESPONSE_COLUMNS = ("response_id", "api_id", "symbol", "timeframe", "bar_minutes", "fetched_at",
@@ -85,7 +84,9 @@ def _staged(responses: DataFrame) -> DataFrame:
     """Request fields, the parsed body and the response-level verdict."""
     is_minute = F.col("api_id") == MINUTE_API
     is_daily = F.col("api_id") == DAILY_API
-    doc = F.from_json("body", BODY_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    # As the one element of an array, a body with anything after its end doesn't parse.
+    wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
+    docs = F.from_json(wrapped, T.ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
     staged = responses.select(
         "response_id", "api_id", "fetched_at", "http_status",
         F.trim("symbol").alias("symbol"),
@@ -93,11 +94,19 @@ def _staged(responses: DataFrame) -> DataFrame:
          .when(is_daily, F.lit("1d")).alias("timeframe"),
         F.col("tic_scope").try_cast("int").alias("bar_minutes"),
         F.col("body").isNull().alias("_no_body"),
-        doc.alias("_doc"))
-    json_ok = F.col("_doc").isNotNull() & F.col("_doc._corrupt").isNull()
+        F.when(F.col("body").isNotNull(), wrapped).alias("_wrapped"), docs.alias("_docs"))
+    read = F.size("_docs") == 1
+    # A body that isn't an object, or whose fields have other types, is valid JSON all the same.
+    other = F.try_variant_get(F.try_parse_json("_wrapped"), "$[0].return_code", "string")
+    valid = F.try_parse_json("_wrapped").isNotNull() & (F.get_json_object("_wrapped", "$[1]").isNull())
+    staged = staged.select(
+        "*", F.when(read, F.get("_docs", F.lit(0))).alias("_doc"),
+        (read | (F.col("_docs").isNull() & valid)).alias("_json_ok"),
+        F.when(F.col("_docs").isNull(), other).alias("_code"))
+    json_ok = F.coalesce("_json_ok", F.lit(False))
     records = (F.when(json_ok & is_minute, F.col(f"_doc.{MINUTE_ARRAY}"))
                 .when(json_ok & is_daily, F.col(f"_doc.{DAILY_ARRAY}")))
-    rc_ok = F.coalesce(F.col("_doc.return_code").try_cast("double") == 0, F.lit(False))
+    rc_ok = F.coalesce(F.coalesce("_doc.return_code", "_code").try_cast("double") == 0, F.lit(False))
     reason = (F.when(F.col("http_status") != 200, "http_status")
                .when(F.col("_no_body"), "no_body")
                .when(~json_ok, "bad_json")

@@ -36,7 +36,8 @@ def dedupe_ticks(ticks: DataFrame, columns=TICK_COLUMNS) -> DataFrame:
     """
     values = [c for c in columns if c not in ("symbol", "seq")]
     first = F.min_by(F.struct(*values), delivery_order(columns))
-    return (ticks.groupBy("symbol", "seq")
+    # Shuffled first: values that need a sort are then sorted once, not on both sides of the shuffle.
+    return (ticks.repartition("symbol", "seq").groupBy("symbol", "seq")
             .agg(first.alias("v"), F.count(F.lit(1)).alias("dup_count"))
             .select("symbol", "seq", *[F.col(f"v.{c}").alias(c) for c in values], "dup_count"))
 

@@ -8,11 +8,9 @@ functions run one query to the end of the available input
 run does.  Restarting from the same checkpoint continues where the last run
 stopped.
 
-Lateness.  Rows arrive in arrival-time order.  A watermark is only used to
-bound state: its delay is at least the lateness a row may legally have
-plus the window length, so a row the job must count is never dropped by
-it; rows that are too late by the job's own rule are removed by an explicit
-filter on their arrival time.
+Lateness.  Prints can arrive days late or twice.  The jobs on the trade feed keep the
+first delivery of each print in a store by trade date (see ``prints``) and look up
+only the dates that a micro-batch touches, so no watermark drops any of them.
 """
 
 from __future__ import annotations
@@ -27,8 +25,9 @@ from pyspark.sql.streaming import StreamingQuery
 from candela.operators.bars import window_end, window_start
 from candela.session import new_output_path
 from candela.sources import charts
-from candela.sources.ticks import delivery_order, in_session, valid_print
+from candela.sources.ticks import in_session, valid_print
 from candela.streaming.keyed import KeyedTable, source_path
+from candela.streaming.prints import PrintStore
 from candela.streaming.resumable import STATE_FIELDS, resume_points, resume_replay
 
 
@@ -52,12 +51,6 @@ class StreamRun:
         return StreamRun.under(os.path.join(os.path.dirname(self.output), name))
 
 
-def event_time(col: str) -> F.Column:
-    """A zone-less time as a TIMESTAMP for watermarks (which need one); the
-    session runs in UTC, so the mapping keeps the wall-clock order."""
-    return F.col(col).cast("timestamp")
-
-
 def _read_stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
@@ -85,7 +78,13 @@ def _finish(query: StreamingQuery) -> None:
 
 # ---------------------------------------------------------------- ticks
 
-DEDUP_COLUMNS = ("symbol", "seq", "ts", "price", "size", "side", "received_at")
+TICK_FEED = ("symbol", "seq", "ts", "price", "size", "side", "received_at")
+
+
+def _start_batches(stream: DataFrame, each, run: StreamRun, available_now: bool) -> StreamingQuery:
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", run.checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="15 minutes")
+    return writer.start()
 
 
 def start_tick_dedupe(spark, ticks_path: str, run: StreamRun, lateness_minutes: int = 10,
@@ -93,66 +92,115 @@ def start_tick_dedupe(spark, ticks_path: str, run: StreamRun, lateness_minutes:
     """Pass each trade print on once, from its earliest delivery within
     ``lateness_minutes`` of its trade time; later deliveries are dropped."""
     late = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(lateness_minutes))
-    ticks = _read_stream(spark, ticks_path, max_files)
-    on_time = ticks.where(F.col("received_at") <= F.col("ts") + late)
-    first = F.min_by(F.struct(*[c for c in DEDUP_COLUMNS if c not in ("symbol", "seq", "ts")]),
-                     delivery_order())
-    out = (on_time.withColumn("_et", event_time("ts"))
-           .withWatermark("_et", f"{lateness_minutes + 1} minutes")
-           .groupBy("symbol", "seq", "ts", "_et").agg(first.alias("v"))
-           .select("symbol", "seq", "ts", "v.*"))
-    return _start(out, KeyedTable(run.output, ["symbol", "seq"]), run, available_now=available_now)
+    store = PrintStore(run.output)
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store.add(batch.where(F.col("received_at") <= F.col("ts") + late), batch_id)
 
-def start_bars_from_ticks(spark, ticks_path: str, run: StreamRun, delay_seconds: int = 60,
-                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Keep 15- and 60-minute bars current from the trade feed.
+    return _start_batches(_read_stream(spark, ticks_path, max_files), add, run, available_now)
 
-    Each print is judged per timeframe: it counts in a bar only if it
-    arrived by the bar's end plus ``delay_seconds``.  Prints are
-    deduplicated per (symbol, seq, timeframe) before they are added up.
-    """
-    delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
-    ticks = _read_stream(spark, ticks_path, max_files).where(valid_print() & in_session("ts"))
-    per_tf = ticks.select("*", F.explode(F.array(F.lit(15), F.lit(60))).alias("_size"))
-    start = F.when(F.col("_size") == 15, window_start(F.col("ts"), 15)) \
-             .otherwise(window_start(F.col("ts"), 60))
-    end = F.when(F.col("_size") == 15, window_end(F.col("_start"), 15)) \
-           .otherwise(window_end(F.col("_start"), 60))
-    rows = (per_tf.withColumn("_start", start).withColumn("bar_end", end)
-            .where(F.col("received_at") <= F.col("bar_end") + delay)
-            .withColumn("timeframe", F.concat(F.col("_size").cast("string"), F.lit("m"))))
-    wm = f"{delay_seconds + 61 * 60} seconds"
+
+def _on_time_bars(prints: DataFrame, delay: F.Column) -> DataFrame:
+    """15- and 60-minute bars of first deliveries.  Each print is judged for
+    each bar size: it counts if it arrived by the bar's end plus ``delay``."""
+    size = F.col("_size")
+    start = F.when(size == 15, window_start(F.col("ts"), 15)).otherwise(window_start(F.col("ts"), 60))
+    end = F.when(size == 15, window_end(F.col("_start"), 15)).otherwise(window_end(F.col("_start"), 60))
     order = F.struct("ts", "seq")
-    bars = (rows.withColumn("_et", event_time("_start")).withWatermark("_et", wm)
-            .dropDuplicatesWithinWatermark(["symbol", "seq", "timeframe"])
-            .groupBy("symbol", "timeframe", "_start", "_et", "bar_end")
+    return (prints.where(valid_print() & in_session("ts"))
+            .select("*", F.explode(F.array(F.lit(15), F.lit(60))).alias("_size"))
+            .withColumn("_start", start).withColumn("bar_end", end)
+            .where(F.col("received_at") <= F.col("bar_end") + delay)
+            .groupBy("symbol", F.concat(size.cast("string"), F.lit("m")).alias("timeframe"), "_start", "bar_end")
             .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
                  F.min("price").alias("low"), F.max_by("price", order).alias("close"),
                  F.sum("size").alias("volume"))
             .select("symbol", "timeframe", F.col("_start").alias("ts"), "bar_end", "open", "high",
                     "low", "close", "volume"))
-    return _start(bars, KeyedTable(run.output, ["symbol", "timeframe", "ts"]), run,
-                  available_now=available_now)
+
+
+BAR_KEYS = ["symbol", "timeframe", "ts"]
+
+
+def _closing(spark, run: StreamRun, delay_seconds: int, since, until) -> DataFrame:
+    """Bars that became final from ``since`` up to ``until`` (both times of arrival; None: no limit)."""
+    delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
+    time = lambda t: F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+    prints, final = PrintStore(run.side("prints").output).read(spark), F.col("bar_end") + delay
+    dates, closed = F.lit(True), F.lit(True)
+    if since is not None:
+        dates, closed = dates & (F.col("trade_date") >= F.to_date(time(since) - delay)), closed & (final >= time(since))
+    if until is not None:
+        dates, closed = dates & (F.col("trade_date") <= F.to_date(time(until))), closed & (final < time(until))
+    return _on_time_bars(prints.where(dates), delay).where(closed)
+
+
+def _clock(spark, run: StreamRun, before: int | None = None):
+    """The latest arrival in all micro-batches, or in those before one."""
+    clocks = KeyedTable(run.side("clock").output, ["batch"])
+    if not clocks.exists(spark):
+        return None
+    seen = spark.read.parquet(clocks.path)
+    return (seen if before is None else seen.where(F.col("batch") < before)).agg(F.max("clock")).first()[0]
+
+
+def start_bars_from_ticks(spark, ticks_path: str, run: StreamRun, delay_seconds: int = 60,
+                          max_files: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Write 15- and 60-minute bars of the trade feed as they close.
+
+    The first delivery of a print counts, even if a later copy has a price that
+    the first one lacks.  A bar is final, and written once, when a print has
+    arrived after its end plus ``delay_seconds``; ``publish_open_bars`` writes those
+    still open when the input ends.
+    """
+    prints = PrintStore(run.side("prints").output)
+    bars = KeyedTable(run.output, BAR_KEYS)
+    clocks = KeyedTable(run.side("clock").output, ["batch"])
+
+    def close(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        prints.add(batch, batch_id)
+        since, latest = _clock(session, run, batch_id), batch.agg(F.max("received_at")).first()[0]
+        until = max((t for t in (since, latest) if t is not None), default=None)
+        if until is None:
+            return
+        bars.append(_closing(session, run, delay_seconds, since, until), batch_id)
+        clock = F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz").alias("clock")
+        clocks.append(session.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch"), clock), batch_id)
+
+    return _start_batches(_read_stream(spark, ticks_path, max_files), close, run, available_now)
+
+
+def publish_open_bars(spark, run: StreamRun, delay_seconds: int = 60) -> None:
+    """Write the bars that were still open when the feed ended.  If it goes
+    on after all, their final values replace them."""
+    table, since = KeyedTable(run.output, BAR_KEYS), _clock(spark, run)
+    if since is not None:
+        table.append(_closing(spark, run, delay_seconds, since, None), KeyedTable(run.side("clock").output, ["batch"]).last_batch(spark))
 
 
 def start_latest_quote(spark, ticks_path: str, run: StreamRun, max_files: int | None = None,
-                       available_now: bool = True, dedupe_hours: int = 24) -> StreamingQuery:
+                       available_now: bool = True) -> StreamingQuery:
     """Per symbol and trade date: last valid print by (ts, seq) and the day's
-    running volume and print count.  Prints are deduplicated by
-    (symbol, seq) for ``dedupe_hours`` of trade time."""
-    ticks = _read_stream(spark, ticks_path, max_files).where(valid_print())
+    running volume and print count.
+
+    Prints count on their trade date however late they arrive: a micro-batch
+    recomputes the days for which it brings new prints, and only those.
+    """
+    store = PrintStore(run.side("prints").output)
+    table = KeyedTable(run.output, ["symbol", "trade_date"])
     last = F.max_by(F.struct("ts", "seq", "price"), F.struct("ts", "seq"))
-    out = (ticks.withColumn("_et", event_time("ts")).withWatermark("_et", f"{dedupe_hours} hours")
-           .dropDuplicatesWithinWatermark(["symbol", "seq"])
-           .groupBy("symbol", F.to_date("ts").alias("trade_date"))
-           .agg(last.alias("l"), F.sum("size").alias("day_volume"),
-                F.count(F.lit(1)).alias("day_prints"))
-           .select("symbol", "trade_date", F.col("l.ts").alias("last_ts"),
-                   F.col("l.seq").alias("last_seq"), F.col("l.price").alias("last_price"),
-                   "day_volume", F.col("day_prints").cast("bigint").alias("day_prints")))
-    return _start(out, KeyedTable(run.output, ["symbol", "trade_date"]), run,
-                  available_now=available_now)
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new = store.add(batch.where(valid_print()), batch_id).select("symbol", "trade_date").distinct()
+        dates = [r[0] for r in new.select("trade_date").distinct().collect()]  # one for each trading date
+        days = (store.read(batch.sparkSession).where(F.col("trade_date").isin(dates))
+                .join(new, ["symbol", "trade_date"], "left_semi").groupBy("symbol", "trade_date")
+                .agg(last.alias("l"), F.sum("size").alias("day_volume"), F.count(F.lit(1)).alias("day_prints")))
+        table.append(days.select("symbol", "trade_date", F.col("l.ts").alias("last_ts"), F.col("l.seq").alias("last_seq"),
+                                 F.col("l.price").alias("last_price"), "day_volume", "day_prints"), batch_id)
+
+    return _start_batches(_read_stream(spark, ticks_path, max_files), update, run, available_now)
 
 
 def quote_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
@@ -249,12 +297,13 @@ def start_live_signals(spark, bar_log_path: str, run: StreamRun, ema_col: str |
 def tick_dedupe_table(spark: SparkSession, root: str) -> DataFrame:
     run = StreamRun.fresh(spark, "stream_tick_dedupe")
     _finish(start_tick_dedupe(spark, os.path.join(root, "ticks.parquet"), run))
-    return KeyedTable(run.output, ["symbol", "seq"]).current(spark, list(DEDUP_COLUMNS))
+    return PrintStore(run.output).read(spark).select(*TICK_FEED)
 
 
 def tick_bars_table(spark: SparkSession, root: str) -> DataFrame:
     run = StreamRun.fresh(spark, "stream_bars_from_ticks")
     _finish(start_bars_from_ticks(spark, os.path.join(root, "ticks.parquet"), run))
+    publish_open_bars(spark, run)
     return KeyedTable(run.output, ["symbol", "timeframe", "ts"]).current(spark, list(charts.BAR_COLUMNS))
 
 

@@ -35,6 +35,11 @@ def test_rejection_reasons_in_order(spark):
         (7, 200, body([record(close=""), record(volume="x")])),    # empty price, bad volume
         (8, 200, body([record(), record(time="20250627091500", close="-70300")])),
         (9, 200, body([])),                                  # empty array is accepted
+        (10, 200, body([record()]).replace('"', "'")),       # single quotes aren't JSON
+        (11, 200, body([record()]) + " x"),                  # text after the end
+        (12, 200, body([record()]) + "," + body([record()])),
+        (13, 200, "[]"),                                     # valid, but not a response
+        (14, 200, body("none")),                             # records that aren't an array
     ]
     df = spark.createDataFrame(
         [(i, "ka10080", " 000123", "15", None, "1", "N", None, fetched, status, b)
@@ -43,7 +48,8 @@ def test_rejection_reasons_in_order(spark):
            for r in charts.rejects_from_staged(charts.staged_responses(df)).collect()}
     assert got == {1: ("http_status", 0), 2: ("no_body", 0), 3: ("bad_json", 0),
                    4: ("return_code", 0), 5: ("no_records", 0), 6: ("bad_time", 1),
-                   7: ("bad_number", 2)}
+                   7: ("bad_number", 2), 10: ("bad_json", 0), 11: ("bad_json", 0), 12: ("bad_json", 0),
+                   13: ("return_code", 0), 14: ("no_records", 0)}
     bars = charts.chart_bars(df).orderBy("ts").collect()
     assert [(b["symbol"], b["ts"].minute, b["close"], b["bar_end"].minute) for b in bars] == [
         ("000123", 0, 70100.0, 15), ("000123", 15, 70300.0, 30)]

@@ -167,3 +167,13 @@ def test_asof_join_equals_merge_asof(spark, data_root):
     both = a["match_ts"].notna()
     assert (a.loc[both, "match_ts"] == b.loc[both, "match_ts"]).all()
     assert ((a["ema_100_60"] - b["ema_100_60"]).abs().fillna(0) < 1e-9).all()
+
+
+def test_a_close_of_zero_opens_nothing():
+    from candela.operators.trades import DEFAULTS, run_strategy
+    yes, no = [True] * 4, [False] * 4
+    bars = {"ts": [1, 2, 3, 4], "close": [0.0, 10.0, 0.0, 10.0], "atr_14": [1.0] * 4, "up15": yes, "up60": yes,
+            "down15": no, "down60": no}
+    for strategy, params in DEFAULTS.items():
+        log = run_strategy(strategy, bars, {**params, "param_id": 0}, "A")
+        assert log and log[0][2] == 2

@@ -42,6 +42,9 @@ def test_tick_bars_survive_restart_and_batch_splits(spark, data_root, scratch):
     stage(files, 4, watched)
     S._finish(S.start_bars_from_ticks(spark, watched, run, max_files=1))
     keys = ["symbol", "timeframe", "ts"]
+    S.publish_open_bars(spark, run)
+    log = spark.read.parquet(run.output)
+    assert log.count() == log.select(*keys).distinct().count()  # each bar is written once
     split = KeyedTable(run.output, keys).current(spark).toPandas()
     whole = S.tick_bars_table(spark, os.path.join(data_root, "sf0.001")).toPandas()
     problems = diff(split[whole.columns], whole, keys)
@@ -118,7 +121,7 @@ def test_tick_dedupe_and_quote_survive_restart(spark, data_root, scratch):
         S._finish(S.start_tick_dedupe(spark, watched, dedupe_run, max_files=1))
         S._finish(S.start_latest_quote(spark, watched, quote_run, max_files=1))
     root = os.path.join(data_root, "sf0.001")
-    got = KeyedTable(dedupe_run.output, ["symbol", "seq"]).current(spark).toPandas()
+    got = spark.read.parquet(dedupe_run.output).toPandas()  # the rows as written, with no view on top
     want = S.tick_dedupe_table(spark, root).toPandas()
     problems = diff(got[want.columns], want, ["symbol", "seq"])
     assert not problems, "\n".join(problems)
@@ -126,3 +129,48 @@ def test_tick_dedupe_and_quote_survive_restart(spark, data_root, scratch):
     want = S.latest_quote_table(spark, root).toPandas()
     problems = diff(got[want.columns], want, ["symbol"])
     assert not problems, "\n".join(problems)
+
+
+def feed(spark, folder, batches):
+    """Made-up prints, one file per micro-batch: (seq, trade time, price, arrival) of one symbol."""
+    import datetime as dt
+    at = lambda text: dt.datetime.fromisoformat(f"2025-06-{text}")
+    files = []
+    for k, rows in enumerate(batches):
+        path = os.path.join(folder, f"part-{k:03d}")
+        spark.createDataFrame([("A", s, at(t), p, 1.0, "B", at(r)) for s, t, p, r in rows],
+                              "symbol string, seq long, ts timestamp_ntz, price double, size double, side string, "
+                              "received_at timestamp_ntz").coalesce(1).write.parquet(path)
+        files.append(path)
+    return files
+
+
+def test_prints_days_late_count_in_quotes(spark, scratch):
+    files = feed(spark, os.path.join(scratch, "parts"), [
+        [(1, "09 10:00", 10.0, "09 10:00")], [(3, "11 10:00", 12.0, "11 10:00")],
+        [(2, "09 11:00", 11.0, "12 06:00"), (4, "11 11:00", 13.0, "13 12:00"), (1, "09 10:00", 10.0, "13 12:00")]])
+    run, watched = S.StreamRun.under(os.path.join(scratch, "quote")), os.path.join(scratch, "watched")
+    for upto in (1, 2, 3):
+        stage(files, upto, watched)
+        S._finish(S.start_latest_quote(spark, watched, run, max_files=1))
+    days = KeyedTable(run.output, ["symbol", "trade_date"]).current(spark).orderBy("trade_date").collect()
+    assert [(r.last_seq, r.day_prints) for r in days] == [(2, 2), (4, 2)]
+    quote = S.quote_table(spark, KeyedTable(run.output, ["symbol", "trade_date"])).first()
+    assert (quote.last_price, quote.day_volume) == (13.0, 2.0)
+
+
+def test_bars_use_the_first_delivery_and_appear_when_closed(spark, scratch):
+    files = feed(spark, os.path.join(scratch, "parts"), [
+        [(1, "09 10:01", 10.0, "09 10:01"), (2, "09 10:02", None, "09 10:02")],
+        [(2, "09 10:02", 99.0, "09 10:10"), (3, "09 10:20", 11.0, "09 10:20")]])
+    run, watched = S.StreamRun.under(os.path.join(scratch, "bars")), os.path.join(scratch, "watched")
+    table = KeyedTable(run.output, S.BAR_KEYS)
+    found = lambda: table.exists(spark) and sorted((r.timeframe, r.ts.minute, r.high) for r in table.current(spark).collect())
+    stage(files, 1, watched)
+    S._finish(S.start_bars_from_ticks(spark, watched, run, max_files=1))
+    assert not found()
+    stage(files, 2, watched)
+    S._finish(S.start_bars_from_ticks(spark, watched, run, max_files=1))
+    assert found() == [("15m", 0, 10.0)]
+    S.publish_open_bars(spark, run)
+    assert found() == [("15m", 0, 10.0), ("15m", 15, 11.0), ("60m", 0, 11.0)]

@@ -106,18 +106,18 @@ def test_walk_forward_equals_brute_force(spark, data_root):
         ts = pd.Timestamp(ts)
         return (ts - pd.Timedelta(days=ts.weekday())).date()
 
-    tr["week"] = tr["entry_time"].map(week)
+    tr["week"], tr["closed"] = tr["entry_time"].map(week), tr["exit_time"].map(week)
     expected = {}
     for symbol, weeks in bars.groupby("symbol")["ts"]:
         for w in sorted({week(t) for t in weeks}):
             best = None
             for p in params:
-                past = tr[(tr.symbol == symbol) & (tr.param_id == p["param_id"]) & (tr.week < w)]
+                past = tr[(tr.symbol == symbol) & (tr.param_id == p["param_id"]) & (tr.closed < w)]
                 ret = past.pnl.sum() / past.invest.sum() if len(past) else 0.0
                 cand = (-ret, p["param_id"], len(past))
                 best = cand if best is None or cand < best else best
             any_history = any(len(tr[(tr.symbol == symbol) & (tr.param_id == p["param_id"])
-                                     & (tr.week < w)]) for p in params)
+                                     & (tr.closed < w)]) for p in params)
             if not any_history:
                 continue
             pid = best[1]
@@ -167,3 +167,54 @@ def test_rebound_condition_counts_equal_brute_force(spark, data_root):
         want[symbol] = (len(g), int((g.pullback < 0).sum()), int((g.close <= g.bb_mid).sum()),
                         int((g.close > g.ema_5).sum()), int((g.volume > 1.5 * g.vol_ma20).sum()))
     assert got == want
+
+
+def test_equity_curve_ends_at_the_portfolio_total(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    days = jobs.daily_equity_curve(spark, root).orderBy("trade_date").collect()
+    total = jobs.portfolio_totals(spark, root).first().asDict()
+    assert all(d.drawdown <= 0 and d.peak >= d.equity for d in days) and any(d.open_trades for d in days)
+    assert days[-1].open_trades == 0 and abs(days[-1].equity - total["final_total"]) < 1e-3
+
+
+def test_equity_of_an_open_trade(spark):
+    import datetime as dt
+
+    from candela.operators import reports
+    day = lambda d: dt.datetime(2025, 6, d, 10)
+    bars = spark.createDataFrame([("A", day(2), 10.0), ("B", day(2), 5.0), ("B", day(3), 5.0), ("A", day(4), 12.0)],
+                                 "symbol string, ts timestamp_ntz, close double")
+    log = spark.createDataFrame([("A", day(2), day(4), 9.0, 3, 9.0)], "symbol string, entry_time timestamp_ntz, "
+                                "exit_time timestamp_ntz, entry_price double, qty long, pnl double")
+    got = [(d.equity, d.open_trades, d.peak) for d in reports.equity_curve(log, bars, 100.0).orderBy("trade_date").collect()]
+    assert got == [(203.0, 1, 203.0), (203.0, 1, 203.0), (209.0, 0, 209.0)]
+
+
+def test_five_minute_bars_combine_to_fifteen(spark, data_root):
+    from candela.operators import bars as B
+    root = os.path.join(data_root, "sf0.001")
+    out = jobs.five_minute_pullback_run(spark, root)
+    names = ["symbol", "ts", "open", "high", "low", "close", "volume"]
+    combined = B.combine_bars(out.withColumn("timeframe", F.lit("5m")), 15, "15m").select(*names)
+    want = jobs.bars_from_ticks(spark, root).where("timeframe = '15m'").select(*names)
+    assert not diff(combined.toPandas(), want.toPandas(), ["symbol", "ts"])
+    assert out.where("rebound").count() > 0
+
+
+def test_feed_and_broker_bars_side_by_side(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    out = jobs.tick_bars_reconcile(spark, root).toPandas()
+    feed = jobs.bars_from_ticks(spark, root).where("timeframe = '15m'").count()
+    assert not out.duplicated(["symbol", "ts"]).any()
+    assert (out.status != "broker_only").sum() == feed and {"equal", "volume"} <= set(out.status)
+
+
+def test_positions_last_from_cycle_to_cycle(spark, data_root, scratch):
+    import datetime as dt
+    root, places = os.path.join(data_root, "sf0.01"), (f"{scratch}/positions", f"{scratch}/log")
+    first = jobs.live_signal_batch(spark, root, *places, dt.datetime(2025, 6, 28, 9)).collect()
+    second = jobs.live_signal_batch(spark, root, *places, dt.datetime(2025, 6, 28, 9, 15)).collect()
+    before = {(r.watchlist_id, r.symbol): r.signal for r in first}
+    assert "BUY" in before.values() and len(first) == len(second)
+    assert all(r.status_before == "LONG" for r in second if before[r.watchlist_id, r.symbol] == "BUY")
+    assert spark.read.parquet(places[1]).count() == 2 * len(first)
