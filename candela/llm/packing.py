@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -28,6 +29,22 @@ from candela.session import ship_package
 
 #: Words whose ids a Python worker remembers.
 MEMORY_WORDS = 500_000
+#: The tokenizer's own split pattern, for words in ASCII.  Many words differ only in
+#: capitals and punctuation, so their parts repeat more often than they do.
+ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
+
+
+class PartIds(dict):
+    """The ids of single pre-tokens in printable ASCII and lower case."""
+
+    def __init__(self, model):
+        self.model = model
+
+    def __missing__(self, part: str) -> bytes:
+        if len(self) >= MEMORY_WORDS:
+            self.clear()
+        self[part] = found = np.array([t.id for t in self.model.tokenize(part)], dtype="<u4").tobytes()
+        return found
 
 
 class WordIds(dict):
@@ -37,12 +54,16 @@ class WordIds(dict):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        self.parts = PartIds(self.tokenizer.model)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY_WORDS:
             self.clear()
-        ids = self.tokenizer.encode(word, add_special_tokens=False).ids
-        self[word] = found = np.array(ids, dtype="<u4").tobytes()
+        if word.isascii() and word.isprintable():
+            found = b"".join(map(self.parts.__getitem__, ASCII_PARTS(word.lower())))
+        else:
+            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        self[word] = found
         return found
 
     def encode(self, text: str) -> bytes:
