@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import string
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.sources.tables import materialize, read_table
+from candela.session import new_output_path
+from candela.sources.tables import read_table
 
 #: The ASCII white space characters: blank, tab, line feed, vertical tab, form feed, return.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -18,13 +20,28 @@ def documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents", ["doc_id", "text"])
 
 
-def stage(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+#: Where ``stage`` has written the tables that it returned.
+_places: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def stage(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
     Work that several later steps read is done once, and a lost executor
     costs only the tasks that were running on it.
     """
-    return materialize(spark, df, f"llm/{name}")
+    path = new_output_path(spark, f"llm/{name}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _places[staged] = path
+    return staged
+
+
+def discard(*staged: DataFrame) -> None:
+    """Removes tables that ``stage`` has written in this run and nothing reads any more."""
+    for df in staged:
+        path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_places.pop(df))
+        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def lower_ascii(text: Column) -> Column:

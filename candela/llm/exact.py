@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from candela.llm.common import BLANKS, documents, stage
+from candela.llm.common import BLANKS, discard, documents, stage
 
 #: Code points per block.  Most documents are one block.
 BLOCK_CHARS = 32768
@@ -98,6 +98,7 @@ def exact_groups(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFrame:
     texts = blocks.where("i = 0").select(F.col("at").alias("row"), "doc_id", "n_chars", "text_sha256")
     # Texts with equally many blocks took equally many steps, so their names compare.
     texts = stage(spark, texts.join(done.select("row", "n_blocks", "name"), "row"), "identities")
+    discard(blocks)
     groups = stage(spark, texts.groupBy("n_blocks", "name").agg(
         F.count("*").alias("group_size"),
         F.min(F.struct((-F.col("n_chars")).alias("n"), "doc_id", "row")).alias("keep")), "groups")

@@ -20,8 +20,8 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.common import documents, stage
-from candela.session import new_output_path, ship_package
+from candela.llm.common import discard, documents, stage
+from candela.session import ship_package
 
 #: Bytes hashed to choose a place.
 GRAM = 24
@@ -156,9 +156,11 @@ class SuffixIndex:
         self.spark = spark
         self.levels: list[tuple[int, DataFrame]] = []
         self.found: list[DataFrame] = []
+        self.levels_written: list[DataFrame] = []
 
     def _sorted(self, cores: DataFrame) -> DataFrame:
-        return stage(self.spark, cores.sortWithinPartitions("core"), "suffix-level")
+        self.levels_written.append(stage(self.spark, cores.sortWithinPartitions("core"), "suffix-level"))
+        return self.levels_written[-1]
 
     def add(self, suffixes: DataFrame) -> None:
         batch = self._sorted(suffixes.groupBy("core").agg((F.count("*") > 1).alias("again")))
@@ -211,16 +213,14 @@ def repeated_spans(docs: DataFrame, length: int, batches: int) -> DataFrame:
     """Where strings of ``length`` bytes start that also start elsewhere:
     doc_id, text_hash and ``spans``, an array of first start and number of starts."""
     spark = docs.sparkSession
-    path = new_output_path(spark, "llm/suffixes")
     batch = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(batches))
-    _sampled(docs, length).withColumn("batch", batch).write.partitionBy("batch").parquet(path)
-    columns = "doc_id long, text_hash long, start long, strings int, core long, whole long, batch int"
-    suffixes = spark.read.schema(columns).parquet(path)
+    suffixes = stage(spark, _sampled(docs, length).withColumn("batch", batch.cast("int")), "suffixes", ("batch",))
     index = SuffixIndex(spark)
     for b in range(batches):
         index.add(suffixes.where(F.col("batch") == b))
 
     near = stage(spark, suffixes.drop("batch").join(index.repeated(), "core"), "candidate-suffixes")
+    discard(suffixes, *index.levels_written)
     # One run stands for all with equal surroundings.
     kinds = stage(spark, near.groupBy("core", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "text_hash", "start", "strings")).alias("one")), "surroundings")
@@ -236,8 +236,10 @@ def repeated_spans(docs: DataFrame, length: int, batches: int) -> DataFrame:
                                                          F.lit(1).alias("strings"))
     wholly = near.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]).select(
         "doc_id", "text_hash", "start", "strings")
-    return wholly.union(partly).groupBy("doc_id", "text_hash").agg(
-        F.collect_list(F.struct("start", "strings")).alias("spans"))
+    spans = stage(spark, wholly.union(partly).groupBy("doc_id", "text_hash").agg(
+        F.collect_list(F.struct("start", "strings")).alias("spans")), "repeated-spans")
+    discard(near, strings)
+    return spans
 
 
 def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
@@ -271,7 +273,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BAT
     docs = docs.select(
         F.col("doc_id").cast("long"), F.struct(F.lit(length).alias("length"), *carry).alias("carried"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    spans = stage(spark, repeated_spans(docs.drop("carried"), length, batches), "repeated-spans")
+    spans = repeated_spans(docs.drop("carried"), length, batches)
 
     def run(found):
         for batch in found:
