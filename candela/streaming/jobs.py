@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import os
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -253,43 +254,65 @@ def start_bars_from_chart_files(spark, responses_path: str, run: StreamRun,
     return q1, q2
 
 
+def _decide(changed: DataFrame, bar_table: KeyedTable, run: StreamRun, ema_col: str | None, batch_id: int,
+            wait: bool = True) -> None:
+    """Decide again from each symbol's earliest bar in ``changed`` (symbol, bar_end) on."""
+    spark = changed.sparkSession
+    signals_table = KeyedTable(run.output, ["symbol", "ts"])
+    state_table = KeyedTable(run.side("state").output, ["symbol", "trade_date"])
+    touched = changed.select("symbol").distinct()
+    states = state_table.current(spark, only=touched) if state_table.exists(spark) else None
+    points = resume_points(changed, states).persist()
+    bars = bar_table.current(spark, only=touched).where(INTRADAY)
+    oldest, anew = points.agg(F.min("resume_on"), F.count_if(F.col("resume_on").isNull())).first()
+    if oldest is not None and not anew:
+        # An intraday bar starts at most a day before its end, so older files are skipped.
+        bars = bars.where(F.col("ts") >= F.lit((oldest - timedelta(days=1)).isoformat(sep=" ")).cast("timestamp_ntz"))
+    bars = bars.join(points.select("symbol", "resume_on"), "symbol").where(
+        F.col("resume_on").isNull() | (F.col("bar_end") > F.col("resume_on")))
+    out = resume_replay(bars, points, ema_col, wait).persist()
+    signals_table.append(out.select("symbol", "ts", "close", "status_before", "signal"), batch_id)
+    state_table.append(out.where("last_of_day").select(
+        "symbol", F.to_date("bar_end").alias("trade_date"), "bar_end", *STATE_FIELDS), batch_id)
+    out.unpersist()
+    points.unpersist()
+
+
+INTRADAY = "timeframe IN ('15m', '60m')"
+
+
 def start_live_signals(spark, bar_log_path: str, run: StreamRun, ema_col: str | None = None,
                        max_files: int | None = None, available_now: bool = True):
-    """Decide BUY/SELL/HOLD for every 15-minute bar as bars are upserted.
+    """Decide BUY/SELL/HOLD for every 15-minute bar once it and its hourly bar have closed.
 
-    Every decision is stored with the recursive state after it (see
-    ``resumable``).  A micro-batch finds, per symbol it touches, the
-    earliest changed bar, resumes from the newest stored state before it
-    and replays only from there: appended bars cost only themselves, and a
-    revised or late bar rewrites its decision and every later one.
+    The recursive state is stored with the decisions (see ``resumable``).  A
+    micro-batch finds, per symbol it touches, the earliest changed bar,
+    resumes from the newest stored state before it and replays only from
+    there; a revised or late bar rewrites its decision and every later one.
     Decisions and states are upserted by key, so a replayed micro-batch
     changes nothing.
+
+    A decision waits as long as its hourly bar may still come.  If the input
+    ends without it, ``publish_waiting_signals`` decides.
     """
-    bar_table = KeyedTable(bar_log_path, ["symbol", "timeframe", "ts"])
-    signals_table = KeyedTable(run.output, ["symbol", "ts"])
-    state_table = KeyedTable(run.side("state").output, ["symbol", "bar_end"])
-    changes = _read_stream(spark, bar_log_path, max_files)
-    intraday = F.col("timeframe").isin("15m", "60m")
+    bar_table = KeyedTable(bar_log_path, BAR_KEYS)
 
     def decide(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.where(intraday).select("symbol", "bar_end")
-        touched = changed.select("symbol").distinct()
-        states = state_table.current(spark, only=touched) if state_table.exists(spark) else None
-        points = resume_points(changed, states).persist()
-        bars = (bar_table.current(spark, only=touched).where(intraday)
-                .join(points.select("symbol", "resume_on"), "symbol")
-                .where(F.col("resume_on").isNull() | (F.col("bar_end") > F.col("resume_on"))))
-        out = resume_replay(bars, points.where(F.col("resume_on").isNotNull()), ema_col).persist()
-        signals_table.append(out.select("symbol", "ts", "close", "status_before", "signal"), batch_id)
-        state_table.append(out.select("symbol", "bar_end", *STATE_FIELDS), batch_id)
-        out.unpersist()
-        points.unpersist()
-
-    writer = (changes.writeStream.foreachBatch(decide)
-              .option("checkpointLocation", run.checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else \
-        writer.trigger(processingTime="15 minutes")
-    return writer.start()
+        _decide(batch.where(INTRADAY).select("symbol", "bar_end"), bar_table, run, ema_col, batch_id)
+
+    return _start_batches(_read_stream(spark, bar_log_path, max_files), decide, run, available_now)
+
+
+def publish_waiting_signals(spark, bar_log_path: str, run: StreamRun, ema_col: str | None = None) -> None:
+    """Decide on the bars that still wait for an hourly bar when the input has
+    ended.  If that bar comes after all, new decisions replace these."""
+    bar_table = KeyedTable(bar_log_path, BAR_KEYS)
+    state_table = KeyedTable(run.side("state").output, ["symbol", "trade_date"])
+    waiting = bar_table.current(spark, ["symbol", "timeframe", "bar_end"]).where("timeframe = '15m'")
+    if state_table.exists(spark):
+        decided = state_table.current(spark).groupBy("symbol").agg(F.max("bar_end").alias("decided_on"))
+        waiting = waiting.join(decided, "symbol", "left").where("decided_on IS NULL OR bar_end > decided_on")
+    _decide(waiting.select("symbol", "bar_end"), bar_table, run, ema_col, state_table.last_batch(spark), wait=False)
 
 
 # ---------------------------------------------------------------- run to completion
@@ -335,5 +358,6 @@ def live_signals_table(spark: SparkSession, root: str, ema_col: str | None = Non
         _finish(q)
     run = StreamRun.fresh(spark, "stream_live_signals")
     _finish(start_live_signals(spark, bars_run.output, run, ema_col))
+    publish_waiting_signals(spark, bars_run.output, run, ema_col)
     return KeyedTable(run.output, ["symbol", "ts"]).current(
         spark, ["symbol", "ts", "close", "status_before", "signal"])

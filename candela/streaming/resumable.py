@@ -11,6 +11,11 @@ changed instead of replaying the series from its start:
 * a late or revised bar resumes from the state just before it, so its
   decision and every later one are recomputed.
 
+One state for each symbol and day is kept, the last of the day.
+
+A decision waits for its hourly bar: one is expected for every hour in which
+the symbol has 15-minute bars, unless a later hourly bar shows that it was skipped.
+
 Events are taken in as-of order: by ``bar_end``, hourly bars before
 15-minute bars on ties, which is exactly the backward as-of match on
 ``bar_end`` of the batch job.
@@ -21,10 +26,12 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from candela.functions.prices import minutes
+from candela.operators.bars import window_end, window_start
 from candela.session import ship_package
 
 ST_LENGTH = 14
@@ -60,8 +67,13 @@ OUTPUT_SCHEMA = T.StructType([
     T.StructField("status_before", T.StringType()),
     T.StructField("signal", T.StringType()),
     *STATE_SCHEMA.fields,
+    T.StructField("last_of_day", T.BooleanType()),
 ])
 
+#: What a resume point has besides the state: the bar it follows, the newest decided
+#: bar, the end of that first bar's hour, and the end of the newest hourly bar before it.
+POINT_FIELDS = ("resume_on", "decided_on", "hour_end", "hourly_upto")
+
 
 def _none(v):
     if v is None or v is pd.NaT or v is pd.NA:
@@ -169,18 +181,40 @@ def replay_symbol(symbol: str, events: pd.DataFrame, state: dict | None,
             signal = "HOLD"
         out = {"symbol": symbol, "ts": ev.ts, "bar_end": ev.bar_end, "close": close,
                "status_before": "LONG" if before else "FLAT", "signal": signal,
-               **s15.dump(), **s60.dump(), "match_ts": match_ts, "long": long}
+               **s15.dump(), **s60.dump(), "match_ts": match_ts, "long": long, "last_of_day": True}
+        if rows and rows[-1]["bar_end"].date() == ev.bar_end.date():
+            rows[-1]["last_of_day"] = False
         rows.append(out)
     return rows
 
 
-def resume_replay(events: DataFrame, states: DataFrame, ema_col: str | None = None) -> DataFrame:
-    """Replay every symbol of ``events`` from its row in ``states``.
+def hour_end(ts: Column) -> Column:
+    """When the hourly bar that covers ``ts`` closes."""
+    return window_end(window_start(ts, 60), 60)
+
+
+def closed_events(events: pd.DataFrame, point: dict) -> pd.DataFrame:
+    """The events before the first hour whose hourly bar is still to come.
+    What has been decided before is not held back again."""
+    hourly = events["timeframe"] == "60m"
+    newest = max((t for t in (events["bar_end"][hourly].max(), point["hourly_upto"]) if not pd.isna(t)), default=None)
+    if newest is None:  # nothing tells yet when the hourly bars begin
+        return events[events["bar_end"] <= point["decided_on"]]
+    hours = [*events["hour_end"][~hourly], point["hour_end"]]
+    missing = min((t for t in hours if not pd.isna(t) and t > newest), default=None)
+    if missing is None:
+        return events
+    return events[(events["bar_end"] < missing) | (events["bar_end"] <= point["decided_on"])]
+
+
+def resume_replay(events: DataFrame, points: DataFrame, ema_col: str | None = None, wait: bool = True) -> DataFrame:
+    """Replay every symbol of ``events`` from its row in ``points``.
 
     ``events``: bars (symbol, timeframe '15m'/'60m', ts, bar_end, high, low,
-    close) after each symbol's resume point.  ``states``: at most one state
-    row per symbol (columns of ``STATE_SCHEMA`` plus symbol).  Grouped by
-    symbol with ``cogroup``, so each task holds one symbol's new bars.
+    close) after each symbol's resume point.  ``points``: one row per symbol,
+    from ``resume_points``.  With ``wait``, decisions whose hourly bar is
+    still to come are left out.  Grouped by symbol with ``cogroup``, so each
+    task holds one symbol's new bars.
     """
     names = [f.name for f in OUTPUT_SCHEMA.fields]
     if ema_col is not None and ema_col not in ("ema_50", *[f"ema_{s}_60" for s in EMA_60]):
@@ -189,13 +223,14 @@ def resume_replay(events: DataFrame, states: DataFrame, ema_col: str | None = No
     def run(ev: pd.DataFrame, st: pd.DataFrame) -> pd.DataFrame:
         if ev.empty:
             return pd.DataFrame(columns=names)
-        state = st.iloc[0].to_dict() if len(st) else None
-        rows = replay_symbol(ev["symbol"].iloc[0], ev, state, ema_col)
+        point = st.iloc[0].to_dict()
+        state = None if pd.isna(point["resume_on"]) else point
+        rows = replay_symbol(ev["symbol"].iloc[0], closed_events(ev, point) if wait else ev, state, ema_col)
         return pd.DataFrame(rows, columns=names)
 
     ship_package(events.sparkSession)
-    ev = events.select("symbol", "timeframe", "ts", "bar_end", "high", "low", "close")
-    st = states.select("symbol", *STATE_FIELDS)
+    ev = events.select("symbol", "timeframe", "ts", "bar_end", "high", "low", "close", hour_end(F.col("ts")).alias("hour_end"))
+    st = points.select("symbol", *POINT_FIELDS, *STATE_FIELDS)
     return ev.groupBy("symbol").cogroup(st.groupBy("symbol")).applyInPandas(run, OUTPUT_SCHEMA)
 
 
@@ -203,16 +238,18 @@ def resume_points(changed: DataFrame, state_log: DataFrame | None) -> DataFrame:
     """Per touched symbol, the stored state to resume from: the newest state
     whose bar ended before the earliest changed bar (none = start over).
 
-    Columns: symbol, resume_on (NULL = from the start) and the state fields.
+    Columns: symbol, ``POINT_FIELDS`` (resume_on is NULL = from the start) and the state fields.
     """
     cut = changed.groupBy("symbol").agg(F.min("bar_end").alias("_cut"))
     if state_log is None:
-        return cut.select("symbol", F.lit(None).cast("timestamp_ntz").alias("resume_on"),
-                          *[F.lit(None).cast(f.dataType).alias(f.name) for f in STATE_SCHEMA.fields])
-    cand = state_log.join(cut, "symbol").where(F.col("bar_end") < F.col("_cut"))
-    newest = cand.groupBy("symbol").agg(
-        F.max_by(F.struct("bar_end", *STATE_FIELDS), F.col("bar_end")).alias("s"))
+        nothing = [T.StructField(f, T.TimestampNTZType()) for f in POINT_FIELDS] + STATE_SCHEMA.fields
+        return cut.select("symbol", *[F.lit(None).cast(f.dataType).alias(f.name) for f in nothing])
+    before = F.when(F.col("bar_end") < F.col("_cut"), F.col("bar_end"))
+    newest = state_log.join(cut, "symbol").groupBy("symbol").agg(
+        F.max_by(F.struct("bar_end", *STATE_FIELDS), before).alias("s"), F.max("bar_end").alias("decided_on"))
+    resumed = F.col("s.bar_end")
     return (cut.join(newest, "symbol", "left")
-            .select("symbol", F.col("s.bar_end").alias("resume_on"),
+            .select("symbol", resumed.alias("resume_on"), "decided_on",
+                    hour_end(resumed - minutes(1)).alias("hour_end"),
+                    window_end(F.col("s.match_ts"), 60).alias("hourly_upto"),
                     *[F.col(f"s.{f}").alias(f) for f in STATE_FIELDS]))
-

@@ -86,6 +86,7 @@ def test_live_signals_resume_across_batches_and_restarts(spark, data_root, scrat
 
     bars_then_signals(2)
     bars_then_signals(4)
+    S.publish_waiting_signals(spark, bars_run.output, live_run)
     got = KeyedTable(live_run.output, ["symbol", "ts"]).current(
         spark, ["symbol", "ts", "close", "status_before", "signal"]).toPandas()
     want = jobs.signal_history_backfill(spark, root).toPandas()
@@ -93,6 +94,32 @@ def test_live_signals_resume_across_batches_and_restarts(spark, data_root, scrat
     assert not problems, "\n".join(problems)
 
 
+def test_decisions_wait_for_their_hourly_bar(spark, data_root, scratch):
+    from candela.plans import jobs
+    root = os.path.join(data_root, "sf0.001")
+    bars = jobs.ingest_minute_charts(spark, root).where("timeframe IN ('15m', '60m')").persist()
+    log, run = KeyedTable(os.path.join(scratch, "bars"), S.BAR_KEYS), S.StreamRun.under(os.path.join(scratch, "live"))
+    signals = KeyedTable(run.output, ["symbol", "ts"])
+    dates = sorted(r[0] for r in bars.where("timeframe = '15m'").select(F.to_date("ts")).distinct().collect())
+    old = F.to_date("ts") <= F.lit(dates[len(dates) // 2])
+    made = []  # what each delivery left
+    for n, part in enumerate([old & (F.col("timeframe") == "15m"), old & (F.col("timeframe") == "60m"),
+                              ~old & (F.col("timeframe") == "15m"), ~old & (F.col("timeframe") == "60m")]):
+        log.append(bars.where(part), n)
+        S._finish(S.start_live_signals(spark, log.path, run))
+        if signals.exists(spark):
+            made.append(signals.current(spark).toPandas())
+    S.publish_waiting_signals(spark, log.path, run)
+    final = signals.current(spark).toPandas()
+    want = jobs.signal_history_backfill(spark, root).toPandas()
+    assert not diff(final[want.columns], want, ["symbol", "ts"])
+    assert 0 < len(made[0]) < len(made[-1])
+    for early in made:  # no decision ever changed
+        both = early.merge(final, on=["symbol", "ts"], suffixes=("", "_final"))
+        assert len(both) == len(early)
+        assert (both["signal"] == both["signal_final"]).all() and (both["status_before"] == both["status_before_final"]).all()
+
+
 def test_snapshots_keep_the_current_view(spark, data_root, scratch, monkeypatch):
     from candela.streaming import keyed
     monkeypatch.setattr(keyed, "DEFAULT_COMPACT_EVERY", 1)
