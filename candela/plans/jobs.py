@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import bars as B
 from candela.operators import indicators as ind
-from candela.operators import quality, reports, screens, signals
+from candela.operators import monitoring, quality, reports, screens, signals
 from candela.operators import trades as T
 from candela.operators.joins import asof_stacked, complete_symbols as _complete
 from candela.operators.scan import EMA_SPANS, ScanSpec, recursive_indicators
@@ -709,6 +709,48 @@ def tick_bars_reconcile(spark, root):
     return quality.reconcile_bars(feed, broker)
 
 
+def late_print_bar_correction(spark, root, location: str | None = None):
+    """Bars of the trade feed that change once late prints are counted.
+
+    Corrects them in the bar table at ``location``, where a removed bar has no
+    close; other bars stay as they are.  Without a table there (default: a new
+    one), the feed's own bars are stored first.  A second run finds no changes.
+    """
+    table = KeyedTable(location or new_output_path(spark, "corrected_bars"), KEY)
+    if not table.exists(spark):
+        table.upsert(B.intraday_bars(_prints(spark, root)))
+    late = read_table(spark, root, "late_ticks")
+    stored = table.current(spark).where(F.col("close").isNotNull())
+    corrected = B.intraday_bars(monitoring.prints_to_correct(_ticks(spark, root), late))
+    changes = materialize(spark, monitoring.changed_bars(stored, corrected, late), "bar_corrections")
+    table.upsert(changes.select(*B.BAR_COLUMNS))
+    return changes.drop("bar_end")
+
+
+# ---------------------------------------------------------------- monitoring
+
+def chart_refetch_worklist(spark, root):
+    """Charts to request again so that the live signal job has current,
+    complete bars for every listed symbol on a watchlist."""
+    staged = _staged_once(spark, root, charts.MINUTE_API, "chart_staged")
+    bars = materialize(spark, charts.closed_bars(charts.records_from_staged(staged)), "worklist_bars")
+    return monitoring.refetch_worklist(watchlist_universe(spark, root), bars, staged)
+
+
+def forming_bar_signal_audit(spark, root):
+    """Trend that live runs read from a still forming bar against the trend
+    once it had closed, one row per response that ended in such a bar."""
+    records = charts.records_from_staged(_staged_once(spark, root, charts.MINUTE_API, "chart_staged"))
+    return monitoring.compare_trends(monitoring.forming_bar_trends(records), _supertrend(charts.closed_bars(records)))
+
+
+def watchlist_correlation(spark, root):
+    """How closely the daily returns of each watchlist's symbols move together,
+    and the pair that moves most alike."""
+    lists = watchlist_universe(spark, root).select("watchlist_id", "symbol")
+    return monitoring.list_correlations(lists, daily_bars(spark, root))
+
+
 # ---------------------------------------------------------------- screens
 
 def trend_volume_screen(spark, root, volume_ratio: float = 1.5):

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("ticks", "chart_responses", "listings", "position_updates", "watchlists",
-          "strategy_params")
+          "strategy_params", "late_ticks", "session_charts")
 
 
 def duck(sf_dir: str, sql: str) -> pd.DataFrame:

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from candela.plans import jobs
+from candela.plans.monitoring_sql import MONITORING_SQL
 from candela.plans.oracle import ORACLE_SQL as INDICATOR_SQL
 from candela.plans.trade_sql import TRADE_SQL
 from candela.streaming import jobs as streams
@@ -19,7 +20,7 @@ STREAMS = {
     "stream_live_signals": streams.live_signals_table,
 }
 
-ORACLE_SQL = {**INDICATOR_SQL, **TRADE_SQL}
+ORACLE_SQL = {**INDICATOR_SQL, **TRADE_SQL, **MONITORING_SQL}
 
 KEYS = {
     "compound_trades": ["symbol", "entry_time"],
@@ -61,6 +62,9 @@ KEYS = {
     "live_signal_batch": ["watchlist_id", "symbol"],
     "asof_join_timeframes": ["symbol", "ts"],
     "signal_history_backfill": ["symbol", "ts"],
+    "forming_bar_signal_audit": ["response_id"],
+    "watchlist_correlation": ["watchlist_id"],
+    "chart_refetch_worklist": ["symbol", "timeframe"],
     "stream_live_signals": ["symbol", "ts"],
 }
 
