@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the jobs that watch over live data."""
 
-from candela.plans.oracle import (BARS_FROM_TICKS_SQL, BAR_GAP_REPORT_SQL, CHART_BARS_CTE, SUPERTREND_LINE_SQL,
-                                  WATCHLIST_UNIVERSE_SQL)
+from candela.plans.oracle import (BARS_FROM_TICKS_SQL, BAR_GAP_REPORT_SQL, CHART_BARS_CTE, DEDUPE_TICKS_SQL,
+                                  STREAM_BARS_FROM_TICKS_SQL, SUPERTREND_LINE_SQL, WATCHLIST_UNIVERSE_SQL)
 
 CHART_REFETCH_WORKLIST_SQL = CHART_BARS_CTE + f""",
 u AS ({WATCHLIST_UNIVERSE_SQL}),
@@ -71,7 +71,9 @@ FROM c JOIN u x ON x.symbol = symbol_a JOIN u y ON y.symbol = symbol_b AND y.wat
 GROUP BY x.watchlist_id
 """
 
-_ALL_BARS = BARS_FROM_TICKS_SQL.replace("FROM ticks", "FROM (FROM ticks UNION ALL BY NAME FROM late_ticks)", 1)
+_BOTH_CHANNELS = "FROM (FROM ticks UNION ALL BY NAME FROM late_ticks)"
+
+_ALL_BARS = BARS_FROM_TICKS_SQL.replace("FROM ticks", _BOTH_CHANNELS, 1)
 
 LATE_PRINT_BAR_CORRECTION_SQL = f"""
 SELECT symbol, timeframe, ts, n.open, n.high, n.low, n.close, n.volume, o.close AS old_close, o.volume AS old_volume
@@ -79,9 +81,52 @@ FROM ({BARS_FROM_TICKS_SQL}) o FULL JOIN ({_ALL_BARS}) n USING (symbol, timefram
 WHERE (o.open, o.high, o.low, o.close, o.volume) IS DISTINCT FROM (n.open, n.high, n.low, n.close, n.volume)
 """
 
+STREAM_QUOTE_LATE_PRINTS_SQL = f"""
+WITH p AS (
+    SELECT * FROM ({DEDUPE_TICKS_SQL.replace("FROM ticks", _BOTH_CHANNELS, 1)}) WHERE price > 0 AND size > 0
+),
+q AS (SELECT symbol, max((ts, seq)) AS last, max(ts) AS last_ts FROM p GROUP BY symbol)
+SELECT symbol, seq, ts, received_at, price, size, (ts, seq) = last AS is_last,
+       CAST(ts AS DATE) = CAST(last_ts AS DATE) AS in_day
+FROM p JOIN q USING (symbol) WHERE received_at > ts + INTERVAL 24 HOUR
+"""
+
+STREAM_EXIT_ALERTS_SQL = f"""
+WITH b AS (
+    SELECT *, row_number() OVER w AS t,
+           greatest(high - low, coalesce(abs(high - lag(close) OVER w), 0), coalesce(abs(low - lag(close) OVER w), 0)) AS tr
+    FROM ({STREAM_BARS_FROM_TICKS_SQL}) WHERE timeframe = '15m'
+    WINDOW w AS (PARTITION BY symbol ORDER BY ts)
+),
+a AS (
+    SELECT *, CASE WHEN t >= 14 THEN avg(tr) OVER (PARTITION BY symbol ORDER BY ts ROWS 13 PRECEDING) END AS atr
+    FROM b
+),
+u AS (
+    SELECT *, lead(updated_at) OVER (PARTITION BY account_id, symbol ORDER BY updated_at, update_id) AS until
+    FROM (SELECT DISTINCT update_id, account_id, trim(symbol) AS symbol, coalesce(in_position, qty > 0) AS held,
+                 avg_price, updated_at FROM position_updates)
+),
+l AS (
+    SELECT u.*, avg_price - 2 * atr AS stop, avg_price + 2 * atr AS target
+    FROM u ASOF JOIN a ON a.symbol = u.symbol AND a.bar_end <= u.updated_at
+    WHERE held AND avg_price > 0 AND atr > 0
+),
+hit AS (
+    SELECT l.update_id, l.account_id, l.symbol, a.ts, a.close, stop, target,
+           CASE WHEN close >= target THEN 'Take-profit' ELSE 'Stop-loss ATR' END AS reason,
+           row_number() OVER (PARTITION BY update_id ORDER BY a.ts) AS nth
+    FROM l JOIN a ON a.symbol = l.symbol AND a.bar_end > updated_at AND (until IS NULL OR a.bar_end <= until)
+    WHERE close >= target OR close <= stop
+)
+SELECT * EXCLUDE (nth) FROM hit WHERE nth = 1
+"""
+
 MONITORING_SQL = {
     "chart_refetch_worklist": CHART_REFETCH_WORKLIST_SQL,
     "forming_bar_signal_audit": FORMING_BAR_SIGNAL_AUDIT_SQL,
     "watchlist_correlation": WATCHLIST_CORRELATION_SQL,
     "late_print_bar_correction": LATE_PRINT_BAR_CORRECTION_SQL,
+    "stream_quote_late_prints": STREAM_QUOTE_LATE_PRINTS_SQL,
+    "stream_exit_alerts": STREAM_EXIT_ALERTS_SQL,
 }

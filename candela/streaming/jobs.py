@@ -26,9 +26,10 @@ from pyspark.sql.streaming import StreamingQuery
 from candela.operators.bars import window_end, window_start
 from candela.session import new_output_path
 from candela.sources import charts
-from candela.sources.ticks import in_session, valid_print
+from candela.sources.ticks import dedupe_ticks, in_session, valid_print
+from candela.streaming.alerts import ALERT_COLUMNS, exit_alerts, position_watches
 from candela.streaming.keyed import KeyedTable, source_path
-from candela.streaming.prints import PrintStore
+from candela.streaming.prints import DeliveryStore, PrintStore
 from candela.streaming.resumable import STATE_FIELDS, resume_points, resume_replay
 
 
@@ -180,6 +181,15 @@ def publish_open_bars(spark, run: StreamRun, delay_seconds: int = 60) -> None:
         table.append(_closing(spark, run, delay_seconds, since, None), KeyedTable(run.side("clock").output, ["batch"]).last_batch(spark))
 
 
+def _day_quotes(prints: DataFrame) -> DataFrame:
+    """Last print by (ts, seq), volume and print count of each symbol and trade date."""
+    last = F.max_by(F.struct("ts", "seq", "price"), F.struct("ts", "seq"))
+    return (prints.groupBy("symbol", "trade_date")
+            .agg(last.alias("l"), F.sum("size").alias("day_volume"), F.count(F.lit(1)).alias("day_prints"))
+            .select("symbol", "trade_date", F.col("l.ts").alias("last_ts"), F.col("l.seq").alias("last_seq"),
+                    F.col("l.price").alias("last_price"), "day_volume", "day_prints"))
+
+
 def start_latest_quote(spark, ticks_path: str, run: StreamRun, max_files: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Per symbol and trade date: last valid print by (ts, seq) and the day's
@@ -190,28 +200,69 @@ def start_latest_quote(spark, ticks_path: str, run: StreamRun, max_files: int |
     """
     store = PrintStore(run.side("prints").output)
     table = KeyedTable(run.output, ["symbol", "trade_date"])
-    last = F.max_by(F.struct("ts", "seq", "price"), F.struct("ts", "seq"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         new = store.add(batch.where(valid_print()), batch_id).select("symbol", "trade_date").distinct()
         dates = [r[0] for r in new.select("trade_date").distinct().collect()]  # one for each trading date
-        days = (store.read(batch.sparkSession).where(F.col("trade_date").isin(dates))
-                .join(new, ["symbol", "trade_date"], "left_semi").groupBy("symbol", "trade_date")
-                .agg(last.alias("l"), F.sum("size").alias("day_volume"), F.count(F.lit(1)).alias("day_prints")))
-        table.append(days.select("symbol", "trade_date", F.col("l.ts").alias("last_ts"), F.col("l.seq").alias("last_seq"),
-                                 F.col("l.price").alias("last_price"), "day_volume", "day_prints"), batch_id)
+        days = store.read(batch.sparkSession).where(F.col("trade_date").isin(dates))
+        table.append(_day_quotes(days.join(new, ["symbol", "trade_date"], "left_semi")), batch_id)
 
     return _start_batches(_read_stream(spark, ticks_path, max_files), update, run, available_now)
 
 
 def quote_table(spark: SparkSession, table: KeyedTable) -> DataFrame:
     """Each symbol's quote: the row of its newest trade date."""
-    days = table.current(spark)
+    days = table.current(spark).where(F.col("last_ts").isNotNull())
     w = Window.partitionBy("symbol").orderBy(F.col("last_ts").desc(), F.col("last_seq").desc())
     return (days.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select("symbol", "last_ts", "last_seq", "last_price", "day_volume", "day_prints"))
 
 
+def start_quote_late_prints(spark, feeds, run: StreamRun, late_hours: int = 24, max_files: int | None = None,
+                            available_now: bool = True) -> StreamingQuery:
+    """Bring late prints into the quotes and keep a table of them.
+
+    ``feeds`` are the folders of the live feed and of the recovery channel, read as
+    one stream.  A print is late if its first delivery came over ``late_hours``
+    after the trade; an earlier delivery that is read later withdraws it.  Every
+    delivery carries the trade time, so a micro-batch looks up only its own dates.
+    """
+    store = DeliveryStore(run.side("deliveries").output)
+    quotes = KeyedTable(run.side("quotes").output, ["symbol", "trade_date"])
+    table = KeyedTable(run.output, ["symbol", "seq"])
+    late = F.col("received_at") > F.col("ts") + F.make_dt_interval(F.lit(0), F.lit(late_hours))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        new = store.add(batch, batch_id)
+        days = new.select("symbol", "trade_date").distinct()
+        dates = [r[0] for r in days.select("trade_date").distinct().collect()]  # one for each trading date
+        known = store.read(batch.sparkSession).where(F.col("trade_date").isin(dates)).join(
+            days, ["symbol", "trade_date"], "left_semi")
+        prints = dedupe_ticks(known).withColumn("trade_date", F.to_date("ts")).persist()
+        # A day left without valid prints gets an empty quote.
+        quotes.append(days.join(_day_quotes(prints.where(valid_print())), ["symbol", "trade_date"], "left"), batch_id)
+        delivered_late = known.where(late).select("symbol", "seq").distinct()
+        rows = (prints.join(new.select("symbol", "seq").distinct(), ["symbol", "seq"], "left_semi")
+                .join(delivered_late, ["symbol", "seq"], "left_semi"))
+        table.append(rows.select("symbol", "seq", "ts", "received_at", "price", "size",
+                                 F.coalesce(late & valid_print(), F.lit(False)).alias("counts")), batch_id)
+        prints.unpersist()
+
+    live, recovered = (_read_stream(spark, path, max_files) for path in feeds)
+    return _start_batches(live.unionByName(recovered), update, run, available_now)
+
+
+def late_quote_changes(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """Each late print, whether it is its symbol's quote (``is_last``) and
+    whether it counts in the volume of the quote's day (``in_day``)."""
+    quotes = quote_table(spark, KeyedTable(run.side("quotes").output, ["symbol", "trade_date"]))
+    late = KeyedTable(run.output, ["symbol", "seq"]).current(spark).where("counts")
+    return late.join(quotes.select("symbol", "last_ts", "last_seq"), "symbol").select(
+        "symbol", "seq", "ts", "received_at", "price", "size",
+        ((F.col("ts") == F.col("last_ts")) & (F.col("seq") == F.col("last_seq"))).alias("is_last"),
+        (F.to_date("ts") == F.to_date("last_ts")).alias("in_day"))
+
+
 # ---------------------------------------------------------------- positions
 
 def start_position_state(spark, updates_path: str, run: StreamRun, max_files: int | None = None,
@@ -228,6 +279,50 @@ def start_position_state(spark, updates_path: str, run: StreamRun, max_files: in
                   available_now=available_now)
 
 
+def start_exit_alerts(spark, updates_path: str, bar_log_path: str, run: StreamRun, max_files: int | None = None,
+                      available_now: bool = True) -> StreamingQuery:
+    """Alert an account when a position it holds reaches its ATR stop or target.
+
+    Updates and 15-minute bars are read as one stream and may come in any order.
+    A micro-batch looks again at the positions that its earliest change of a
+    symbol can affect: those held then or later and not alerted before.  An
+    alert that no longer holds is withdrawn.  The bars of those symbols are reread.
+    """
+    log = KeyedTable(run.side("updates").output, ["update_id"])
+    bar_table, alerts = KeyedTable(bar_log_path, BAR_KEYS), KeyedTable(run.output, ["update_id"])
+    fields = ("update_id", "account_id", "in_position", "avg_price", "updated_at")
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        log.append(batch.where(F.col("update_id").isNotNull()).select("symbol", *fields).distinct(), batch_id)
+        changed = batch.groupBy("symbol").agg(F.min("time").alias("since")).persist()
+        symbols = changed.select("symbol")
+        watches = position_watches(log.current(session, only=symbols)).join(changed, "symbol").where(
+            F.col("until").isNull() | (F.col("until") >= F.col("since")))
+        if alerts.exists(session):
+            before = alerts.current(session, ["update_id", "symbol", "bar_end"], only=symbols).where("bar_end IS NOT NULL")
+            settled = before.join(changed, "symbol").where(F.col("bar_end") < F.col("since"))
+            watches = watches.join(settled, "update_id", "left_anti")
+            known = before.select("update_id", F.lit(True).alias("known"))
+        else:
+            known = session.createDataFrame([], "update_id long, known boolean")
+        watches = watches.drop("since").persist()
+        bars = bar_table.current(session, only=symbols).where("timeframe = '15m'")
+        found = exit_alerts(watches, bars).drop("account_id", "symbol")
+        rows = (watches.select("update_id", "account_id", "symbol").join(found, "update_id", "left")
+                .join(known, "update_id", "left").where("ts IS NOT NULL OR known").drop("known"))
+        alerts.append(rows, batch_id)
+        watches.unpersist()
+        changed.unpersist()
+
+    updates = _read_stream(spark, updates_path, max_files).select(
+        F.trim("symbol").alias("symbol"), F.col("updated_at").alias("time"), "update_id", "account_id",
+        F.coalesce(F.col("in_position"), F.col("qty") > 0).alias("in_position"), "avg_price", "updated_at")
+    bars = _read_stream(spark, bar_log_path, max_files).where("timeframe = '15m'").select(
+        "symbol", F.col("bar_end").alias("time"))
+    return _start_batches(updates.unionByName(bars, allowMissingColumns=True), check, run, available_now)
+
+
 # ---------------------------------------------------------------- charts
 
 def start_bars_from_chart_files(spark, responses_path: str, run: StreamRun,
@@ -336,6 +431,21 @@ def latest_quote_table(spark: SparkSession, root: str) -> DataFrame:
     return quote_table(spark, KeyedTable(run.output, ["symbol", "trade_date"]))
 
 
+def quote_late_prints_table(spark: SparkSession, root: str) -> DataFrame:
+    run = StreamRun.fresh(spark, "stream_quote_late_prints")
+    _finish(start_quote_late_prints(spark, [os.path.join(root, f"{t}.parquet") for t in ("ticks", "late_ticks")], run))
+    return late_quote_changes(spark, run)
+
+
+def exit_alerts_table(spark: SparkSession, root: str) -> DataFrame:
+    bars = StreamRun.fresh(spark, "stream_bars_from_ticks")
+    _finish(start_bars_from_ticks(spark, os.path.join(root, "ticks.parquet"), bars))
+    publish_open_bars(spark, bars)
+    run = StreamRun.fresh(spark, "stream_exit_alerts")
+    _finish(start_exit_alerts(spark, os.path.join(root, "position_updates.parquet"), bars.output, run))
+    return KeyedTable(run.output, ["update_id"]).current(spark, list(ALERT_COLUMNS)).where(F.col("ts").isNotNull())
+
+
 def position_state_table(spark: SparkSession, root: str) -> DataFrame:
     run = StreamRun.fresh(spark, "stream_position_state")
     _finish(start_position_state(spark, os.path.join(root, "position_updates.parquet"), run))

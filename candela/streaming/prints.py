@@ -41,3 +41,14 @@ class PrintStore:
         first.withColumn(BATCH_COL, F.lit(int(batch_id)).cast("long")).write.mode("append").partitionBy(
             "trade_date", BATCH_COL).parquet(self.path)
         return self.read(spark).where(F.col(BATCH_COL) == batch_id)
+
+
+class DeliveryStore(PrintStore):
+    """Every delivery of every print, for feeds whose files may come in any order."""
+
+    def add(self, deliveries: DataFrame, batch_id: int) -> DataFrame:
+        """Stores a batch and returns it.  A repeated attempt adds copies, which
+        choosing the first delivery leaves out."""
+        rows = deliveries.select(*TICK_COLUMNS, F.to_date("ts").alias("trade_date"), F.lit(int(batch_id)).alias(BATCH_COL))
+        rows.repartition("trade_date").write.mode("append").partitionBy("trade_date", BATCH_COL).parquet(self.path)
+        return self.read(deliveries.sparkSession).where(F.col(BATCH_COL) == batch_id)

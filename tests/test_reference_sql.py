@@ -18,6 +18,8 @@ STREAMS = {
     "stream_position_state": streams.position_state_table,
     "stream_bars_from_chart_files": streams.chart_bars_table,
     "stream_live_signals": streams.live_signals_table,
+    "stream_quote_late_prints": streams.quote_late_prints_table,
+    "stream_exit_alerts": streams.exit_alerts_table,
 }
 
 ORACLE_SQL = {**INDICATOR_SQL, **TRADE_SQL, **MONITORING_SQL}
@@ -64,6 +66,8 @@ KEYS = {
     "signal_history_backfill": ["symbol", "ts"],
     "forming_bar_signal_audit": ["response_id"],
     "watchlist_correlation": ["watchlist_id"],
+    "stream_quote_late_prints": ["symbol", "seq"],
+    "stream_exit_alerts": ["update_id"],
     "chart_refetch_worklist": ["symbol", "timeframe"],
     "stream_live_signals": ["symbol", "ts"],
 }
