@@ -331,22 +331,33 @@ def start_bars_from_chart_files(spark, responses_path: str, run: StreamRun,
 
     Two queries over the same stream: one appends rejected responses to the
     quarantine, one keeps per bar the closed record of the latest fetch
-    (then larger response id), whatever order responses arrive in.
+    (then larger response id), whatever order responses arrive in.  The fetch is
+    stored with its bar, so no streaming state grows with the history: a
+    micro-batch is compared with the stored bars of its own series, from its
+    earliest bar on.
     """
     stream = _read_stream(spark, responses_path, max_files)
     rejects = charts.rejected_per_response(stream)
     q_run = run.side("quarantine")
     q1 = _start(rejects, KeyedTable(q_run.output, ["response_id"]), q_run, mode="append",
                 available_now=available_now)
-    records = charts.accepted_records_per_response(stream).where(
-        F.col("bar_end") <= F.col("fetched_at"))
-    best = F.max_by(F.struct("bar_end", "open", "high", "low", "close", "volume"),
-                    F.struct("fetched_at", "response_id"))
-    bars = (records.groupBy("symbol", "timeframe", "ts").agg(best.alias("v"))
-            .select("symbol", "timeframe", "ts", "v.*"))
-    q2 = _start(bars, KeyedTable(run.output, ["symbol", "timeframe", "ts"]), run,
-                available_now=available_now)
-    return q1, q2
+    table = KeyedTable(run.output, BAR_KEYS)
+    fetch = F.struct("fetched_at", "response_id")
+    values = F.struct("bar_end", "open", "high", "low", "close", "volume", "fetched_at", "response_id")
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        bars = batch.groupBy(*BAR_KEYS).agg(F.max_by(values, fetch).alias("v")).select(*BAR_KEYS, "v.*").persist()
+        newer, since = bars, bars.agg(F.min("ts")).first()[0]
+        if since is not None and table.exists(session):
+            stored = table.current(session, only=bars.select("symbol", "timeframe").distinct()).where(
+                F.col("ts") >= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")).select(*BAR_KEYS, fetch.alias("stored"))
+            newer = bars.join(stored, BAR_KEYS, "left").where(F.col("stored").isNull() | (fetch > F.col("stored"))).drop("stored")
+        table.append(newer, batch_id)
+        bars.unpersist()
+
+    records = charts.accepted_records_per_response(stream).where(F.col("bar_end") <= F.col("fetched_at"))
+    return q1, _start_batches(records, merge, run, available_now)
 
 
 def _decide(changed: DataFrame, bar_table: KeyedTable, run: StreamRun, ema_col: str | None, batch_id: int,

@@ -1,4 +1,4 @@
-"""Streams over two inputs: any order of files and a restart give one result."""
+"""Streams whose input files may come in any order: a restart and any order give one result."""
 
 import os
 
@@ -45,3 +45,17 @@ def test_late_prints_before_the_live_feed(spark, data_root, scratch):
     whole = S.quote_late_prints_table(spark, root).toPandas()
     problems = diff(split[whole.columns], whole, ["symbol", "seq"])
     assert not problems, "\n".join(problems)
+
+
+def test_an_older_fetch_read_later_changes_no_bar(spark, data_root, scratch):
+    root = os.path.join(data_root, "sf0.001")
+    files = split_by_arrival(spark, os.path.join(root, "chart_responses.parquet"), os.path.join(scratch, "charts"), "fetched_at", 3)
+    watched, run = os.path.join(scratch, "watched"), S.StreamRun.under(os.path.join(scratch, "bars"))
+    for i in (1, 2, 3):  # the newest fetches first
+        stage(files[::-1], i, watched)
+        for query in S.start_bars_from_chart_files(spark, watched, run):
+            S._finish(query)
+    split = KeyedTable(run.output, S.BAR_KEYS).current(spark).where("timeframe <> '1d'").toPandas()
+    whole = S.chart_bars_table(spark, root).toPandas()
+    problems = diff(split[whole.columns], whole, S.BAR_KEYS)
+    assert not problems, "\n".join(problems)
