@@ -1,14 +1,14 @@
 """A training corpus from raw documents: filter, remove copies, pack.
 
-Each stage takes the documents that the one before it kept.  Documents are told
-apart by doc_id: rows that share one are kept or dropped as copies together, and rows
-without one leave with the exact copies.
+Each stage takes the documents that the one before it kept.  Every row is a document
+of its own: of a repeated row one stays, and rows without a doc_id are treated like others.
 """
 
 from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,9 +23,24 @@ from candela.sources.tables import read_table
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents named in ``ids``."""
-    return docs.join(ids, "doc_id", "left_semi").select(*COLUMNS)
+def _with_places(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with ``file`` and ``nth``, each row's place in the files it is read from.
+    Documents that don't come from files are written first."""
+    place = F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("nth")
+    try:
+        return docs.select(*COLUMNS, *place)
+    except AnalysisException:
+        return stage(spark, docs.select(*COLUMNS), "corpus/documents").select(*COLUMNS, *place)
+
+
+def _rows(docs: DataFrame) -> DataFrame:
+    """The texts of ``docs`` under ids that no two rows share.  They sort by doc_id, nulls last."""
+    return docs.select(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "file", "nth").alias("doc_id"), "text")
+
+
+def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ids are in ``kept``."""
+    return docs.join(kept.select("doc_id.file", "doc_id.nth"), ["file", "nth"], "left_semi").select(*COLUMNS)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,13 +51,14 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return _only(docs, exact_groups(docs).where("kept").select("doc_id"))
+    docs = _with_places(spark, docs)
+    return _only(docs, exact_groups(_rows(docs)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The first document of each near-duplicate group."""
-    groups = near_duplicates(docs, shingle_words=3, distance=2)
-    return _only(docs, groups.where("doc_id = component_id").select("doc_id"))
+    docs = _with_places(spark, docs)
+    return _only(docs, near_duplicates(_rows(docs), shingle_words=3, distance=2).where("doc_id = component_id"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import random
+from collections import Counter
 
 import pytest
 
@@ -33,12 +34,26 @@ def test_stages(spark, tables):
     assert sum(i is not None and i < 400 and i % 4 == 0 for i in quality) <= 5
     assert {1000, 1001, 1002, 1003, 1004} <= set(quality)
     assert {1000, 1001, 1002} & set(exact) == {1001, 1002} and {1001, 1002} & set(near) == {1001}
-    assert sorted(passages) == sorted(near) and set(packed) == set(near)
+    assert Counter(passages) == Counter(near) and set(packed) == set(near) and near.count(3) == 1 and None in near
     texts = {r.doc_id: r for r in spark.read.parquet(f"{tables}/3").collect()}
     assert all(r.n_chars == len(r.text) for r in texts.values())
     assert len(texts[1003].text) < 600 and len(texts[1004].text) < 600
 
 
+def test_repeated_rows_and_null_ids_stay_once(spark, scratch):
+    # Made-up documents: one row three times, two without an id, and one id with two texts.
+    rng = random.Random(5)
+    a, b, c, d, e = (words(rng, 200) for _ in range(5))
+    rows = [(1, a), (1, a), (1, a), (None, b), (None, c), (2, d), (2, e), (None, d)]
+    made = spark.createDataFrame([(i, t, None, "s", len(t)) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    made.repartition(3).write.parquet(f"{scratch}/0")
+    for first in (made, spark.read.parquet(f"{scratch}/0")):
+        docs = first
+        for name, function in corpus_pipeline.STAGES[1:4]:
+            docs = function(spark, docs, scratch)
+            assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(1, a), (0, b), (0, c), (2, d), (2, e)]), name
+
+
 def test_run_and_empty_tables(spark, tables, scratch):
     assert corpus_pipeline.run(spark, tables).count() > 250
     for name in ("documents", "labels"):
