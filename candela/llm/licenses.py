@@ -1,15 +1,17 @@
-"""License wordings in documents, found by conditional compression.
+"""License wordings in documents, with conditional compression and word differences.
 
-Lines that speak of licenses are gathered into blocks.  A block is compressed alone
-and with each known wording as a zstandard dictionary; the wordings that make it
-shrink most are compared with it word by word, and the closest one is reported
-with the exact differences.
+Lines that speak of licenses are gathered into blocks.  A block is compared word by
+word with every known wording whose words it has, and compressed alone and with that license's
+wordings as a zstandard dictionary.  The wording with the most words in common is reported with
+the exact differences, the smaller compressed size deciding between equals.  Its
+words are then taken out and the rest is compared again, until no wording is left.
 """
 
 from __future__ import annotations
 
 import difflib
 import re
+from collections import Counter
 from functools import lru_cache
 
 import pandas as pd
@@ -26,9 +28,15 @@ MARKERS = r"(?i)licen[sc]e|copyright|©|warrant|redistribut|permission|public do
 GAP = 8
 #: Longer blocks are compared in parts of this many words, which overlap by half.
 PART_WORDS = 600
-#: Wordings compared word by word, and the share of words that may be missing.
-CANDIDATES = 4
+#: The share of a wording's words that may be missing.
 MISSING = 0.15
+#: Wordings of up to SHORT words may have other words in between, one for every three.
+SHORT = 15
+#: Words that tell licenses apart.  Where a wording has one, neither it nor a number may be missing.
+NAMES = {"mit", "apache", "gnu", "lesser", "affero", "mozilla", "cc", "by", "by-sa", "by-nc", "cc0", "attribution",
+         "attribution-sharealike", "attribution-noncommercial"}
+#: Words that make another license of a GNU license's name.
+KINDS = {"lesser", "affero", "library"}
 
 #: Wordings by SPDX identifier: common one-line notices and short license texts.
 WORDINGS = {
@@ -75,57 +83,96 @@ WORDINGS = {
 
 
 def _words(text: str) -> list[str]:
-    return re.findall(r"[\w.+-]*\w", text.lower())
+    return re.findall(r"[\w.+-]*\w", re.sub(r"\bv\.? ?(?=\d)", "version ", text.lower()))
 
 
 @lru_cache(maxsize=1)
 def _templates():
     made = []
     for name, wordings in WORDINGS.items():
+        data = zstandard.ZstdCompressionDict("\n".join(wordings).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        shrink = zstandard.ZstdCompressor(dict_data=data).compress
         for text in wordings:
-            data = zstandard.ZstdCompressionDict(text.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            made.append((name, _words(text), zstandard.ZstdCompressor(dict_data=data).compress))
+            words = _words(text)
+            strict = {w for w in words if w in NAMES or re.search(r"\d", w)} if NAMES & set(words) else set()
+            made.append((name, words, Counter(words), strict, shrink))
     return made, zstandard.ZstdCompressor().compress
 
 
-def closest_wording(block: str) -> tuple[str, float, list[str], list[str]] | None:
-    """The license whose wording a block holds: name, size reduction, missing words and extra words.
-
-    The wordings that reduce the compressed size most are confirmed by their words.  A
-    number or name that differs, such as a version, rules a wording out, and so do many missing words.
+def _compared(matcher: difflib.SequenceMatcher, words: list[str], strict: set[str]):
+    """Where the matcher's text holds a wording: matching runs, missing words and extra words, or None."""
+    matcher.set_seq1(words)
+    same, found = matcher.get_matching_blocks()[:-1], matcher.b
+    spare = MISSING * len(words) - len(words) + sum(m.size for m in same)
+    for end, a, b in ((0, 0, 1), (-1, -2, -1)):
+        # Words far before or after the rest are there by chance.
+        while len(same) > 1 and same[b].b - same[a].b - same[a].size > same[end].size <= spare and not strict.intersection(
+                words[same[end].a:same[end].a + same[end].size]):
+            spare -= same.pop(end).size
+    held = {k for m in same for k in range(m.a, m.a + m.size)}
+    missing = [w for k, w in enumerate(words) if k not in held]
+    extra = [w for m, n in zip(same, same[1:]) for w in found[m.b + m.size:n.b]]
+    if spare < 0 or strict.intersection(missing) or strict and KINDS.intersection(extra) or (
+            len(words) <= SHORT and len(extra) > len(words) // 3):
+        return None
+    return same, missing, extra
+
+
+def wordings_in(block: str) -> list[tuple[int, tuple[str, float, list[str], list[str]]]]:
+    """Every license wording that a block holds, the one with most words first: the number
+    of its first word, and name, size reduction, missing words and extra words.
+
+    A name or number that differs, such as a version, rules a wording out, and so do many missing words.
     """
-    templates, alone = _templates()
-    data = block.encode("utf-8", "replace")
+    left, alone = _templates()
+    data, found, hits, smaller = block.encode("utf-8", "replace"), _words(block), [], {}
     size = len(alone(data))
-    ranked = sorted(((size - len(shrink(data))) / size, k) for k, (_, _, shrink) in enumerate(templates))
-    found, best = _words(block), None
-    for reduction, k in ranked[:-CANDIDATES - 1:-1]:
-        name, words, _ = templates[k]
-        missing, extra, begun, left = [], [], False, len(words)
-        for kind, a, b, c, d in difflib.SequenceMatcher(None, words, found, autojunk=False).get_opcodes():
-            left -= b - a
-            if kind != "equal":
-                missing += words[a:b]
-                extra += found[c:d] if begun and left else []  # what stands before and after isn't part of it
-            begun |= kind == "equal"
-        strict = any(re.search(r"\d", w) or len(words) <= 15 for w in missing)
-        if reduction > 0 and not strict and len(missing) <= MISSING * len(words):
-            rank = (len(missing) + len(extra), -len(words), -reduction)
-            if best is None or rank < best[0]:
-                best = rank, (name, reduction, missing, extra)
-    return best and best[1]
+    while True:
+        have = Counter(found)
+        left = [t for t in left if all(map(have.__getitem__, t[3])) and (t[2] - have).total() <= MISSING * len(t[1])]
+        matcher, best = difflib.SequenceMatcher(None, [], found, autojunk=False) if left else None, None
+        for name, words, _, strict, shrink in left:
+            if not (match := _compared(matcher, words, strict)):
+                continue
+            if name not in smaller:
+                smaller[name] = max(0.0, (size - len(shrink(data))) / size)
+            rank = len(words) - 2 * len(match[1]) - len(match[2]), smaller[name]
+            if best is None or rank > best[0]:
+                best = rank, name, words, match
+        if best is None:
+            return hits
+        (_, reduction), name, words, (same, missing, extra) = best
+        taken = {k for m in same for k in range(m.b, m.b + m.size)}
+        if not missing and not extra:  # all equal ones at once
+            n = len(words)
+            taken.update(k for at, w in enumerate(found) if w == words[0] and found[at:at + n] == words
+                         for k in range(at, at + n))
+        hits.append((min(taken), (name, reduction, missing, [w for w in extra if w])))
+        found = ["" if k in taken else w for k, w in enumerate(found)]
+
+
+def closest_wording(block: str) -> tuple[str, float, list[str], list[str]] | None:
+    """The license wording that a block has most words of, as in ``wordings_in``."""
+    return next((hit for _, hit in wordings_in(block)), None)
 
 
 def _parts(lines: list[str]) -> list[tuple[str, float, list[str], list[str]]]:
-    """The closest wordings in all parts of a block, the best for each license."""
-    words, best = " ".join(lines).split(" "), {}
-    for at in range(0, max(1, len(words) - PART_WORDS // 2), PART_WORDS // 2):
-        hit = closest_wording(" ".join(words[at:at + PART_WORDS]))
-        if hit and (hit[0] not in best or len(hit[2]) < len(best[hit[0]][2])):
-            best[hit[0]] = hit
+    """The wordings in all parts of a block, the best for each license."""
+    words, best, half = " ".join(lines).split(), {}, PART_WORDS // 2
+    for at in range(0, max(1, len(words) - half), half):
+        # What begins in the second half is whole in the next part only.
+        last = at + PART_WORDS >= len(words)
+        end = 0 if last else len(_words(" ".join(words[at:at + half])))
+        for start, hit in wordings_in(" ".join(words[at:at + PART_WORDS])):
+            if (last or start < end) and (hit[0] not in best or len(hit[2]) < len(best[hit[0]][2])):
+                best[hit[0]] = hit
     return list(best.values())
 
 
+def _missing(hits) -> int:
+    return sum(len(missing) for _, _, missing, _ in hits)
+
+
 def license_notices(docs: DataFrame) -> DataFrame:
     """Every license wording found: doc_id, first_line and last_line of its block
     (from 0), license, reduction (of the compressed size, 0 to 1), missing and extra words.
@@ -148,10 +195,11 @@ def license_notices(docs: DataFrame) -> DataFrame:
                         blocks.append([k, k])
                 for first, last in blocks:
                     hits = _parts(lines[first:last + 1])
-                    if not hits or any(missing for _, _, missing, _ in hits):
+                    if not hits or _missing(hits):
                         # The wording may begin or end with lines that have no marker.
                         wider = max(0, first - GAP), min(len(lines) - 1, last + GAP)
-                        if more := _parts(lines[wider[0]:wider[1] + 1]):
+                        more = _parts(lines[wider[0]:wider[1] + 1])
+                        if (len(more), -_missing(more)) > (len(hits), -_missing(hits)):
                             hits, (first, last) = more, wider
                     rows += [(doc, first, last, *hit) for hit in hits]
             yield pd.DataFrame(rows, columns=["doc", "first_line", "last_line", "license", "reduction", "missing", "extra"])

@@ -1,6 +1,6 @@
 import textwrap
 
-from candela.llm.licenses import WORDINGS, closest_wording, license_notices, license_report
+from candela.llm.licenses import WORDINGS, closest_wording, license_notices, license_report, wordings_in
 from helpers import collected, frame
 
 
@@ -19,6 +19,23 @@ def test_differences_in_wording():
     assert closest_wording("She renewed her fishing license in May.") is None
 
 
+def names(text):
+    return sorted(hit[0] for _, hit in wordings_in(text))
+
+
+def test_all_wordings_of_a_block():
+    assert names("Released under the MIT License.\nLicensed under the Apache License, Version 2.0.") == ["Apache-2.0", "MIT"]
+    one_each = {name: texts[0] for name, texts in WORDINGS.items()}
+    assert names("\n".join(one_each.values())) == sorted(one_each)
+
+
+def test_wordings_across_parts(spark):
+    # Made-up documents: a license text at many distances from the start of a long line.
+    docs = [(n, "word " * n + WORDINGS["BSD-3-Clause"][0] + " word" * 900) for n in range(0, 900, 35)]
+    got = [(r["doc_id"], r["license"], r["missing"]) for r in collected(license_notices(frame(spark, docs)))]
+    assert sorted(got) == [(n, "BSD-3-Clause", []) for n, _ in docs]
+
+
 def test_blocks_of_lines(spark):
     # Made-up documents around real notices.
     wrapped = textwrap.fill(WORDINGS["MIT"][1], 72)
