@@ -38,7 +38,22 @@ NAMES = {"mit", "apache", "gnu", "lesser", "affero", "mozilla", "cc", "by", "by-
 #: Words that make another license of a GNU license's name.
 KINDS = {"lesser", "affero", "library"}
 
-#: Wordings by SPDX identifier: common one-line notices and short license texts.
+
+def _gnu(kind: str, version: str) -> list[str]:
+    """The wordings of a GNU license: a notice, its name and the standard header."""
+    name = f"GNU {kind}General Public License"
+    return [f"This work is licensed under the {name}, version {version}.", f"{name}, version {version}",
+            f"you can redistribute it and/or modify it under the terms of the {name} as published by the Free Software "
+            f"Foundation, either version {version}"]
+
+
+#: The conditions that the BSD licenses share.
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+       "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+       "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+       "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+       "materials provided with the distribution.")
+#: Wordings by SPDX identifier: names, common one-line notices, standard headers and short license texts.
 WORDINGS = {
     "MIT": [
         "Released under the MIT License.",
@@ -51,34 +66,38 @@ WORDINGS = {
         "OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE "
         "AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR "
         "OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION "
-        "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."],
+        "WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.",
+        "MIT License"],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
         "granted, provided that the above copyright notice and this permission notice appear in all copies."],
+    "BSD-2-Clause": [BSD],
     "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
-        "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
-        "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
-        "materials provided with the distribution. 3. Neither the name of the copyright holder nor the names of its "
-        "contributors may be used to endorse or promote products derived from this software without specific prior "
-        "written permission."],
+        BSD + " 3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance "
-        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
-    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3."],
-    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+        "with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+        "Apache License, Version 2.0", "Apache License 2.0"],
+    "GPL-2.0": _gnu("", "2"),
+    "GPL-3.0": _gnu("", "3"),
+    "LGPL-2.1": _gnu("Lesser ", "2.1"),
+    "LGPL-3.0": _gnu("Lesser ", "3"),
+    "AGPL-3.0": _gnu("Affero ", "3"),
+    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+                "Mozilla Public License, version 2.0"],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.",
-                  "This work is licensed under a Creative Commons Attribution 4.0 International License."],
+                  "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+                  "CC BY 4.0", "Creative Commons Attribution 4.0"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+                     "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+                     "CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.",
-                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0 Universal."],
+                     "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+                     "CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0"],
+    "CC0-1.0": ["This work is dedicated to the public domain under CC0 1.0 Universal.", "CC0 1.0"],
+    "LicenseRef-All-Rights-Reserved": ["All rights reserved."],
 }
 
 

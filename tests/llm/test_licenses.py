@@ -1,6 +1,6 @@
 import textwrap
 
-from candela.llm.licenses import WORDINGS, closest_wording, license_notices, license_report, wordings_in
+from candela.llm.licenses import BSD, WORDINGS, closest_wording, license_notices, license_report, wordings_in
 from helpers import collected, frame
 
 
@@ -27,6 +27,20 @@ def test_all_wordings_of_a_block():
     assert names("Released under the MIT License.\nLicensed under the Apache License, Version 2.0.") == ["Apache-2.0", "MIT"]
     one_each = {name: texts[0] for name, texts in WORDINGS.items()}
     assert names("\n".join(one_each.values())) == sorted(one_each)
+    assert names("Licensed under the MIT license and the Apache License, Version 2.0, at your option.") == ["Apache-2.0", "MIT"]
+
+
+def test_other_phrasings():
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {}General "
+              "Public License as published by the Free Software Foundation, either version {} of the License, or (at your "
+              "option) any later version.")
+    assert names("Licensed under the MIT License") == ["MIT"]
+    assert names(header.format("", 3)) == ["GPL-3.0"] and names(header.format("Lesser ", 3)) == ["LGPL-3.0"]
+    assert names(header.format("", 2)) == ["GPL-2.0"] and names(header.format("Lesser ", 2)) == []
+    assert names(BSD) == names(BSD.replace("1. ", "* ").replace("2. ", "* ")) == ["BSD-2-Clause"]
+    assert names(WORDINGS["BSD-3-Clause"][0].replace("the copyright holder", "Example Inc.")) == ["BSD-3-Clause"]
+    assert names("Copyright 2020 Example Inc. All rights reserved.") == ["LicenseRef-All-Rights-Reserved"]
+    assert names("At MIT she needed a driving license.") == []
 
 
 def test_wordings_across_parts(spark):
