@@ -254,13 +254,24 @@ def cut(text: bytes, spans: list[tuple[int, int]]) -> tuple[bytes, int]:
     return b"".join(kept), count
 
 
-def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BATCHES, carry: tuple[str, ...] = ()) -> DataFrame:
+def whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span from ``start`` to ``end`` with the rest of the UTF-8 characters that its ends divide."""
+    while 0 < start < len(text) and text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BATCHES, carry: tuple[str, ...] = (),
+                          characters: bool = False) -> DataFrame:
     """Every text without the bytes of any string of ``length`` bytes that starts twice.
 
     Texts are UTF-8 bytes, and strings do not cross documents.  All
     occurrences go, the first too, judged on the input.  Returns doc_id, kept
     (the remaining bytes), n_bytes, n_removed, n_spans (removed runs), and
-    carried, a struct of the columns named in ``carry``.
+    carried, a struct of the columns named in ``carry``.  With ``characters``,
+    a character that would lose some of its bytes goes as a whole.
 
     A null text is empty.  Repeated rows are documents of their own, so
     texts of ``length`` bytes or more in them vanish.  Null doc_ids are kept.  Columns other
@@ -281,6 +292,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BAT
             for text, spans in zip(batch["text"], batch["spans"].to_pylist()):
                 text = text.as_py()
                 ends = [(s["start"], s["start"] + s["strings"] - 1 + length) for s in spans or ()]
+                if characters:
+                    ends = [whole_characters(text, *span) for span in ends]
                 kept, count = cut(text, ends) if ends else (text, 0)
                 rows.append((kept, len(text), len(text) - len(kept), count))
             kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int64())

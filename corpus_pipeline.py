@@ -64,9 +64,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without 400-byte strings that occur more than once.  A
     character that a cut divides is left out."""
-    kept = drop_repeated_strings(docs, length=400, carry=("lang", "source"))
-    text = F.col("kept").cast("string")
-    text = F.when(F.is_valid_utf8(text), text).otherwise(F.replace(F.make_valid_utf8(text), F.lit("\ufffd"), F.lit("")))
+    kept = drop_repeated_strings(docs, length=400, carry=("lang", "source"), characters=True)
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
     return kept.select("doc_id", text.alias("text"), "carried.lang", "carried.source").select(
         "doc_id", "text", "lang", "source", F.char_length("text").cast("long").alias("n_chars"))
 

@@ -54,6 +54,15 @@ def test_repeated_rows_and_null_ids_stay_once(spark, scratch):
             assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == sorted([(1, a), (0, b), (0, c), (2, d), (2, e)]), name
 
 
+def test_only_divided_characters_leave_with_a_passage(spark, scratch):
+    # Made-up texts, one with a replacement character of its own; é and è share their first byte.
+    passage = words(random.Random(6), 150)
+    docs = spark.createDataFrame([(1, f"x\ufffdA{passage}é1", None, "s", 1), (2, f"yB{passage}è2", None, "s", 1)],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.drop_repeated_passages(spark, docs, scratch)
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {1: ("x\ufffdA1", 4), 2: ("yB2", 3)}
+
+
 def test_run_and_empty_tables(spark, tables, scratch):
     assert corpus_pipeline.run(spark, tables).count() > 250
     for name in ("documents", "labels"):
