@@ -7,10 +7,11 @@ windows of a feature set: both need the data clustered by series, so the
 plan has a single exchange.  One series of bars is bounded by its time span
 (years of bars, not the size of the table), so a group always fits a task.
 
-The recurrences are written in the same order of operations as their
-definitions, so a SQL recursion gives bit-identical results:
+Jobs that continue a series from a stored state use the same functions, so
+they get the same values bit for bit.  The recurrences:
 
-* EMA(span s): ``a = 2/(s+1)``; ``e[1] = x[1]``; ``e[t] = (1-a)*e[t-1] + a*x[t]``.
+* EMA(span s): ``a = 2/(s+1)``; ``e[1] = x[1]``; ``e[t] = (1-a)*e[t-1] + a*x[t]``,
+  and exactly ``e[t-1]`` where ``x[t]`` equals it.
 * MACD(12, 26, 9): line = EMA12 - EMA26, signal = EMA9 of the line,
   histogram = line - signal.
 * Supertrend(n=14, m=3) over a Wilder-smoothed true range: rows 1..n are
@@ -38,8 +39,11 @@ from candela.session import ship_package
 EMA_SPANS = (5, 12, 20, 26, 34, 50, 55, 60, 100, 200)
 
 
-def ema_series(x: pd.Series, span: int) -> pd.Series:
-    return x.ewm(span=span, adjust=False).mean()
+def ema_series(x: pd.Series, span: int, before: float | None = None) -> pd.Series:
+    """The EMA of ``x``, continued from ``before``, the value just ahead of it, if there is one."""
+    if before is None:
+        return x.ewm(span=span, adjust=False).mean()
+    return pd.concat([pd.Series([before]), x]).ewm(span=span, adjust=False).mean().iloc[1:]
 
 
 def macd_series(close: pd.Series, fast: int = 12, slow: int = 26, signal: int = 9):
@@ -48,42 +52,35 @@ def macd_series(close: pd.Series, fast: int = 12, slow: int = 26, signal: int =
     return line, sig, line - sig
 
 
-def supertrend_series(high: list, low: list, close: list, tr: list, n: int = 14,
-                      mult: float = 3.0):
-    """Returns (line, direction, upper, lower) lists; warm-up rows are None."""
-    size = len(close)
-    line = [None] * size
-    direction = [None] * size
-    upper = [None] * size
-    lower = [None] * size
-    if size <= n:
-        return line, direction, upper, lower
-    a = 0.0
-    for i in range(1, n + 1):
-        a += tr[i]
-    a = a / n
-    hl = (high[n] + low[n]) / 2.0
-    up, lo, d = hl + mult * a, hl - mult * a, 1
-    upper[n], lower[n], direction[n] = up, lo, d
-    line[n] = lo
-    for t in range(n + 1, size):
-        a = ((n - 1) * a + tr[t]) / n
-        hl = (high[t] + low[t]) / 2.0
-        basic_up, basic_lo = hl + mult * a, hl - mult * a
-        c = close[t]
-        if c > up:
-            d = 1
-            up, lo = basic_up, basic_lo
-        elif c < lo:
-            d = -1
-            up, lo = basic_up, basic_lo
-        elif d == 1:
-            up, lo = basic_up, max(basic_lo, lo)
-        else:
-            up, lo = min(basic_up, up), basic_lo
-        upper[t], lower[t], direction[t] = up, lo, d
-        line[t] = lo if d == 1 else up
-    return line, direction, upper, lower
+#: Supertrend before the first bar: bars seen, average true range (their sum while it warms
+#: up), upper and lower band, direction.
+SUPERTREND_START = (0, 0.0, None, None, None)
+
+
+def supertrend_steps(bars, n: int = 14, mult: float = 3.0, state: tuple = SUPERTREND_START):
+    """The state after each of ``bars`` (high, low, close, true range), continued from ``state``."""
+    seen, a, up, lo, d = state
+    for high, low, close, tr in bars:
+        seen += 1
+        if seen > n + 1:
+            a = ((n - 1) * a + tr) / n
+            hl = (high + low) / 2.0
+            basic_up, basic_lo = hl + mult * a, hl - mult * a
+            if close > up:
+                d, up, lo = 1, basic_up, basic_lo
+            elif close < lo:
+                d, up, lo = -1, basic_up, basic_lo
+            elif d == 1:
+                up, lo = basic_up, max(basic_lo, lo)
+            else:
+                up, lo = min(basic_up, up), basic_lo
+        elif seen > 1:
+            a += tr
+            if seen == n + 1:
+                a = a / n
+                hl = (high + low) / 2.0
+                up, lo, d = hl + mult * a, hl - mult * a, 1
+        yield seen, a, up, lo, d
 
 
 @dataclass
@@ -124,9 +121,9 @@ def _compute(pdf: pd.DataFrame, spec: ScanSpec) -> pd.DataFrame:
         line, sig, hist = macd_series(close)
         pdf["macd"], pdf["macd_signal"], pdf["macd_hist"] = line, sig, hist
     if spec.supertrend:
-        line, direction, upper, lower = supertrend_series(
-            pdf["high"].astype("float64").tolist(), pdf["low"].astype("float64").tolist(), close.tolist(),
-            pdf["tr"].astype("float64").tolist(), spec.supertrend_length, spec.supertrend_multiplier)
+        bars = zip(*(pdf[c].astype("float64").tolist() for c in ("high", "low", "close", "tr")))
+        _, _, upper, lower, direction = zip(*supertrend_steps(bars, spec.supertrend_length, spec.supertrend_multiplier))
+        line = [lo if d == 1 else up for up, lo, d in zip(upper, lower, direction)]
         pdf["supertrend"] = _nullable(line, "float")
         pdf["direction"] = _nullable(direction, "int")
         pdf["st_upper"] = _nullable(upper, "float")

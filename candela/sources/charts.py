@@ -86,7 +86,7 @@ def _staged(responses: DataFrame) -> DataFrame:
     is_daily = F.col("api_id") == DAILY_API
     # As the one element of an array, a body with anything after its end doesn't parse.
     wrapped = F.concat(F.lit("["), F.col("body"), F.lit("]"))
-    docs = F.from_json(wrapped, T.ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false"})
+    docs = F.from_json(wrapped, T.ArrayType(BODY_SCHEMA), {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     staged = responses.select(
         "response_id", "api_id", "fetched_at", "http_status",
         F.trim("symbol").alias("symbol"),

@@ -23,8 +23,7 @@ Events are taken in as-of order: by ``bar_end``, hourly bars before
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,14 +31,15 @@ from pyspark.sql import types as T
 
 from candela.functions.prices import minutes
 from candela.operators.bars import window_end, window_start
+from candela.operators.scan import SUPERTREND_START, ema_series, supertrend_steps
 from candela.session import ship_package
 
-ST_LENGTH = 14
-ST_MULT = 3.0
 EMA_15 = (50,)
 EMA_60 = (50, 100, 200)
 
-_SERIES_FIELDS = ("n", "seed", "prev_close", "a", "up", "lo", "dir")
+#: The Supertrend state of a timeframe (see ``scan.supertrend_steps``) and its last close.
+_SUPERTREND_FIELDS = ("n", "a", "up", "lo", "dir")
+_SERIES_FIELDS = (*_SUPERTREND_FIELDS, "prev_close")
 
 STATE_FIELDS = (
     [f"s15_{f}" for f in _SERIES_FIELDS] + [f"ema15_{s}" for s in EMA_15]
@@ -76,116 +76,57 @@ POINT_FIELDS = ("resume_on", "decided_on", "hour_end", "hourly_upto")
 
 
 def _none(v):
-    if v is None or v is pd.NaT or v is pd.NA:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    return v
-
-
-class _Series:
-    """Supertrend and EMA state of one timeframe, advanced bar by bar with
-    the same arithmetic as the batch scan."""
-
-    def __init__(self, spans, prefix: str, ema_prefix: str, state: dict | None):
-        self.spans = spans
-        self.prefix, self.ema_prefix = prefix, ema_prefix
-        s = state or {}
-
-        def get(k):
-            return _none(s.get(f"{prefix}_{k}"))
-
-        self.n = int(get("n") or 0)
-        self.seed = get("seed") or 0.0
-        self.prev_close, self.a = get("prev_close"), get("a")
-        self.up, self.lo = get("up"), get("lo")
-        self.dir = None if get("dir") is None else int(get("dir"))
-        self.ema = {sp: _none(s.get(f"{ema_prefix}_{sp}")) for sp in spans}
-
-    def step(self, high: float, low: float, close: float) -> None:
-        t = self.n + 1
-        hl_range = high - low
-        if self.prev_close is None:
-            tr = hl_range
-        else:
-            tr = max(hl_range, abs(high - self.prev_close), abs(low - self.prev_close))
-        n = ST_LENGTH
-        hl = (high + low) / 2.0
-        if 2 <= t <= n + 1:
-            self.seed += tr
-        if t == n + 1:
-            self.a = self.seed / n
-            self.up, self.lo, self.dir = hl + ST_MULT * self.a, hl - ST_MULT * self.a, 1
-        elif t > n + 1:
-            self.a = ((n - 1) * self.a + tr) / n
-            basic_up, basic_lo = hl + ST_MULT * self.a, hl - ST_MULT * self.a
-            if close > self.up:
-                self.dir, self.up, self.lo = 1, basic_up, basic_lo
-            elif close < self.lo:
-                self.dir, self.up, self.lo = -1, basic_up, basic_lo
-            elif self.dir == 1:
-                self.up, self.lo = basic_up, max(basic_lo, self.lo)
-            else:
-                self.up, self.lo = min(basic_up, self.up), basic_lo
-        for sp in self.spans:
-            a = 2.0 / (sp + 1)
-            e = self.ema[sp]
-            self.ema[sp] = close if e is None else (1.0 - a) * e + a * close
-        self.prev_close = close
-        self.n = t
-
-    def dump(self) -> dict:
-        out = {f"{self.prefix}_{k}": getattr(self, k) for k in _SERIES_FIELDS}
-        out.update({f"{self.ema_prefix}_{sp}": self.ema[sp] for sp in self.spans})
-        return out
-
-
-def replay_symbol(symbol: str, events: pd.DataFrame, state: dict | None,
-                  ema_col: str | None) -> list:
+    return None if pd.isna(v) else v
+
+
+def _states(bars: pd.DataFrame, prefix: str, ema_prefix: str, spans, point: dict) -> pd.DataFrame:
+    """The recursive state of one timeframe: in row 0 that of ``point``, in row i that after the i-th bar."""
+    first = {k: _none(point.get(f"{prefix}_{k}")) for k in _SERIES_FIELDS}
+    start = tuple(first[k] for k in _SUPERTREND_FIELDS) if first["n"] else SUPERTREND_START
+    high, low, close = (bars[c].astype("float64").reset_index(drop=True) for c in ("high", "low", "close"))
+    before = close.shift(1)
+    if len(bars) and first["prev_close"] is not None:
+        before[0] = first["prev_close"]
+    tr = np.fmax(high - low, np.fmax((high - before).abs(), (low - before).abs()))
+    steps = supertrend_steps(zip(high.tolist(), low.tolist(), close.tolist(), tr.tolist()), state=start)
+    out = pd.DataFrame([start, *steps], columns=[f"{prefix}_{k}" for k in _SUPERTREND_FIELDS])
+    out = out.astype({f"{prefix}_n": "int64", f"{prefix}_dir": "Int32"})
+    out[f"{prefix}_prev_close"] = [first["prev_close"], *close]
+    for span in spans:
+        name = f"{ema_prefix}_{span}"
+        last = _none(point.get(name))
+        out[name] = [last, *ema_series(close, span, last)]
+    return out
+
+
+def replay_symbol(symbol: str, events: pd.DataFrame, state: dict | None, ema_col: str | None) -> pd.DataFrame:
     """Decisions (with the state after each) for ``events`` of one symbol,
     resuming from ``state`` (None = the series start, FLAT)."""
-    s15 = _Series(EMA_15, "s15", "ema15", state)
-    s60 = _Series(EMA_60, "s60", "ema60", state)
-    match_ts = _none((state or {}).get("match_ts"))
-    long = bool(_none((state or {}).get("long")) or False)
-    events = events.assign(_side=(events["timeframe"] == "15m").astype(int))
-    events = events.sort_values(["bar_end", "_side"], kind="stable")
-    rows = []
-    for ev in events.itertuples(index=False):
-        high, low, close = float(ev.high), float(ev.low), float(ev.close)
-        if ev.timeframe == "60m":
-            s60.step(high, low, close)
-            match_ts = ev.ts
-            continue
-        s15.step(high, low, close)
-        up15, down15 = s15.dir == 1, s15.dir == -1
-        matched = match_ts is not None
-        up60 = matched and s60.dir == 1
-        down60 = matched and s60.dir == -1
-        if ema_col is None:
-            ok = True
-        else:
-            if ema_col == "ema_50":
-                value = s15.ema[50]
-            else:
-                value = s60.ema[int(ema_col.split("_")[1])] if matched else None
-            ok = value is not None and close > value
-        b = (up15 or up60) and ok
-        s = down15 or down60
-        before = long
-        if not before and b:
-            signal, long = "BUY", True
-        elif before and s:
-            signal, long = "SELL", False
-        else:
-            signal = "HOLD"
-        out = {"symbol": symbol, "ts": ev.ts, "bar_end": ev.bar_end, "close": close,
-               "status_before": "LONG" if before else "FLAT", "signal": signal,
-               **s15.dump(), **s60.dump(), "match_ts": match_ts, "long": long, "last_of_day": True}
-        if rows and rows[-1]["bar_end"].date() == ev.bar_end.date():
-            rows[-1]["last_of_day"] = False
-        rows.append(out)
-    return rows
+    point = state or {}
+    # As-of order: hourly bars come first on ties.
+    events = events.sort_values(["bar_end", "timeframe"], ascending=[True, False], kind="stable")
+    hourly = (events["timeframe"] == "60m").to_numpy()
+    hours, bars = events[hourly], events[~hourly].reset_index(drop=True)
+    seen = np.cumsum(hourly)[~hourly]  # hourly bars before each 15-minute bar
+    s15 = _states(bars, "s15", "ema15", EMA_15, point).iloc[1:].reset_index(drop=True)
+    s60 = _states(hours, "s60", "ema60", EMA_60, point).iloc[seen].reset_index(drop=True)
+    match_ts = pd.Series([point.get("match_ts"), *hours["ts"]], dtype="datetime64[us]").iloc[seen].reset_index(drop=True)
+    out = pd.concat([bars[["ts", "bar_end"]], bars["close"].astype("float64"), s15, s60], axis=1)
+    up = (s15["s15_dir"] == 1).fillna(False) | (s60["s60_dir"] == 1).fillna(False)
+    down = (s15["s15_dir"] == -1).fillna(False) | (s60["s60_dir"] == -1).fillna(False)
+    if ema_col is not None:
+        name = "ema15_50" if ema_col == "ema_50" else f"ema60_{ema_col.split('_')[1]}"
+        up &= out["close"] > out[name].astype("float64")
+    long, before, decided = bool(_none(point.get("long"))), [], []
+    for buy, sell in zip(up, down):
+        before.append(long)
+        signal = "SELL" if long and sell else "BUY" if not long and buy else "HOLD"
+        long = {"BUY": True, "SELL": False}.get(signal, long)
+        decided.append(signal)
+    days = bars["bar_end"].dt.date
+    return out.assign(
+        symbol=symbol, match_ts=match_ts, signal=decided, status_before=np.where(before, "LONG", "FLAT"),
+        long=[*before[1:], long], last_of_day=days != days.shift(-1))
 
 
 def hour_end(ts: Column) -> Column:
@@ -225,8 +166,10 @@ def resume_replay(events: DataFrame, points: DataFrame, ema_col: str | None = No
             return pd.DataFrame(columns=names)
         point = st.iloc[0].to_dict()
         state = None if pd.isna(point["resume_on"]) else point
-        rows = replay_symbol(ev["symbol"].iloc[0], closed_events(ev, point) if wait else ev, state, ema_col)
-        return pd.DataFrame(rows, columns=names)
+        events = closed_events(ev, point) if wait else ev
+        if not (events["timeframe"] == "15m").any():
+            return pd.DataFrame(columns=names)
+        return replay_symbol(ev["symbol"].iloc[0], events, state, ema_col)[names]
 
     ship_package(events.sparkSession)
     ev = events.select("symbol", "timeframe", "ts", "bar_end", "high", "low", "close", hour_end(F.col("ts")).alias("hour_end"))

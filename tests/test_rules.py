@@ -40,6 +40,9 @@ def test_rejection_reasons_in_order(spark):
         (12, 200, body([record()]) + "," + body([record()])),
         (13, 200, "[]"),                                     # valid, but not a response
         (14, 200, body("none")),                             # records that aren't an array
+        (15, 200, body([record() | {"pred_pre": float("nan")}])),  # NaN isn't JSON, in no field
+        (16, 200, body([record(volume=float("nan"))])),
+        (17, 200, body([record(), record(time="20250627091500", close=float("inf"))])),
     ]
     df = spark.createDataFrame(
         [(i, "ka10080", " 000123", "15", None, "1", "N", None, fetched, status, b)
@@ -49,7 +52,8 @@ def test_rejection_reasons_in_order(spark):
     assert got == {1: ("http_status", 0), 2: ("no_body", 0), 3: ("bad_json", 0),
                    4: ("return_code", 0), 5: ("no_records", 0), 6: ("bad_time", 1),
                    7: ("bad_number", 2), 10: ("bad_json", 0), 11: ("bad_json", 0), 12: ("bad_json", 0),
-                   13: ("return_code", 0), 14: ("no_records", 0)}
+                   13: ("return_code", 0), 14: ("no_records", 0), 15: ("bad_json", 0), 16: ("bad_json", 0),
+                   17: ("bad_json", 0)}
     bars = charts.chart_bars(df).orderBy("ts").collect()
     assert [(b["symbol"], b["ts"].minute, b["close"], b["bar_end"].minute) for b in bars] == [
         ("000123", 0, 70100.0, 15), ("000123", 15, 70300.0, 30)]

@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -94,6 +95,39 @@ def test_live_signals_resume_across_batches_and_restarts(spark, data_root, scrat
     assert not problems, "\n".join(problems)
 
 
+def flat_then_rising(minutes, symbols=3, days=6):
+    """Made-up bars of symbols whose prices stay the same for half of the time, then rise.
+    At these prices ``(1 - a) * x + a * x`` is less than ``x`` for the 100-bar EMA."""
+    import datetime as dt
+    rows = []
+    for n in range(symbols):
+        for i in range(days * (390 // minutes)):
+            day, slot = divmod(i, 390 // minutes)
+            start = dt.datetime(2025, 6, 2 + day, 9) + dt.timedelta(minutes=minutes * slot)
+            close = (39 + 7 * n) / 7 + max(day - days // 2, 0)
+            rows.append((f"S{n}", f"{minutes}m", start, start + dt.timedelta(minutes=minutes), close, close, close, close, 1.0))
+    return rows
+
+
+def test_resumed_signals_on_flat_prices_equal_the_batch(spark):
+    from candela.operators.signals import EMA_COLUMNS, signal_history
+    from candela.plans.jobs import align
+    from candela.sources.charts import BAR_SCHEMA
+    from candela.streaming.resumable import replay_symbol
+    bars = spark.createDataFrame(flat_then_rising(15) + flat_then_rising(60), BAR_SCHEMA)
+    events, aligned = bars.toPandas(), align(bars).persist()
+    for ema_col in (None, *EMA_COLUMNS):
+        made = []
+        for symbol, mine in events.groupby("symbol"):
+            state = None
+            for _, day in mine.groupby(mine["bar_end"].dt.date):  # each day goes on from the last one's state
+                made.append(replay_symbol(symbol, day, state, ema_col))
+                state = made[-1].iloc[-1].to_dict()
+        want = signal_history(aligned, ema_col).toPandas()
+        assert set(want["signal"]) == {"BUY", "HOLD"}
+        assert not diff(pd.concat([m[list(want.columns)] for m in made]), want, ["symbol", "ts"])
+
+
 def test_decisions_wait_for_their_hourly_bar(spark, data_root, scratch):
     from candela.plans import jobs
     root = os.path.join(data_root, "sf0.001")
