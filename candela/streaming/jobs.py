@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -124,26 +125,33 @@ def _on_time_bars(prints: DataFrame, delay: F.Column) -> DataFrame:
 BAR_KEYS = ["symbol", "timeframe", "ts"]
 
 
+def _time(t) -> F.Column:
+    return F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def _closing(spark, run: StreamRun, delay_seconds: int, since, until) -> DataFrame:
     """Bars that became final from ``since`` up to ``until`` (both times of arrival; None: no limit)."""
     delay = F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(delay_seconds))
-    time = lambda t: F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz")
-    prints, final = PrintStore(run.side("prints").output).read(spark), F.col("bar_end") + delay
-    dates, closed = F.lit(True), F.lit(True)
+    store, final, closed = PrintStore(run.side("prints").output), F.col("bar_end") + delay, F.lit(True)
+    dates = store.dates(spark)
     if since is not None:
-        dates, closed = dates & (F.col("trade_date") >= F.to_date(time(since) - delay)), closed & (final >= time(since))
+        first = (since - timedelta(seconds=delay_seconds)).date()
+        dates, closed = [d for d in dates if d >= first], closed & (final >= _time(since))
     if until is not None:
-        dates, closed = dates & (F.col("trade_date") <= F.to_date(time(until))), closed & (final < time(until))
-    return _on_time_bars(prints.where(dates), delay).where(closed)
+        dates, closed = [d for d in dates if d <= until.date()], closed & (final < _time(until))
+    return _on_time_bars(store.read(spark, dates), delay).where(closed)
+
+
+def _clocks(run: StreamRun) -> KeyedTable:
+    """The latest arrival so far, written with every micro-batch."""
+    return KeyedTable(run.side("clock").output, ["feed"])
 
 
 def _clock(spark, run: StreamRun, before: int | None = None):
     """The latest arrival in all micro-batches, or in those before one."""
-    clocks = KeyedTable(run.side("clock").output, ["batch"])
-    if not clocks.exists(spark):
-        return None
-    seen = spark.read.parquet(clocks.path)
-    return (seen if before is None else seen.where(F.col("batch") < before)).agg(F.max("clock")).first()[0]
+    clocks = _clocks(run)
+    newest = clocks.current(spark, before=before).first() if clocks.exists(spark) else None
+    return newest and newest["clock"]
 
 
 def start_bars_from_ticks(spark, ticks_path: str, run: StreamRun, delay_seconds: int = 60,
@@ -157,7 +165,6 @@ def start_bars_from_ticks(spark, ticks_path: str, run: StreamRun, delay_seconds:
     """
     prints = PrintStore(run.side("prints").output)
     bars = KeyedTable(run.output, BAR_KEYS)
-    clocks = KeyedTable(run.side("clock").output, ["batch"])
 
     def close(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
@@ -167,8 +174,7 @@ def start_bars_from_ticks(spark, ticks_path: str, run: StreamRun, delay_seconds:
         if until is None:
             return
         bars.append(_closing(session, run, delay_seconds, since, until), batch_id)
-        clock = F.lit(until.isoformat(sep=" ")).cast("timestamp_ntz").alias("clock")
-        clocks.append(session.range(1).select(F.lit(int(batch_id)).cast("long").alias("batch"), clock), batch_id)
+        _clocks(run).append(session.range(1).select(F.lit("ticks").alias("feed"), _time(until).alias("clock")), batch_id)
 
     return _start_batches(_read_stream(spark, ticks_path, max_files), close, run, available_now)
 
@@ -178,7 +184,7 @@ def publish_open_bars(spark, run: StreamRun, delay_seconds: int = 60) -> None:
     on after all, their final values replace them."""
     table, since = KeyedTable(run.output, BAR_KEYS), _clock(spark, run)
     if since is not None:
-        table.append(_closing(spark, run, delay_seconds, since, None), KeyedTable(run.side("clock").output, ["batch"]).last_batch(spark))
+        table.append(_closing(spark, run, delay_seconds, since, None), _clocks(run).last_batch(spark))
 
 
 def _day_quotes(prints: DataFrame) -> DataFrame:
@@ -190,22 +196,34 @@ def _day_quotes(prints: DataFrame) -> DataFrame:
                     F.col("l.price").alias("last_price"), "day_volume", "day_prints"))
 
 
+def _sum_quotes(quotes: DataFrame) -> DataFrame:
+    """Quotes of different prints of the same days as one."""
+    last = F.max_by(F.struct("last_ts", "last_seq", "last_price"), F.struct("last_ts", "last_seq"))
+    return (quotes.groupBy("symbol", "trade_date")
+            .agg(last.alias("l"), F.sum("day_volume").alias("day_volume"), F.sum("day_prints").alias("day_prints"))
+            .select("symbol", "trade_date", "l.*", "day_volume", "day_prints"))
+
+
 def start_latest_quote(spark, ticks_path: str, run: StreamRun, max_files: int | None = None,
                        available_now: bool = True) -> StreamingQuery:
     """Per symbol and trade date: last valid print by (ts, seq) and the day's
     running volume and print count.
 
-    Prints count on their trade date however late they arrive: a micro-batch
-    recomputes the days for which it brings new prints, and only those.
+    Prints count on their trade date however late they arrive.  A micro-batch
+    adds its new prints to the stored quotes of their days; older prints are not read again.
     """
     store = PrintStore(run.side("prints").output)
     table = KeyedTable(run.output, ["symbol", "trade_date"])
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        new = store.add(batch.where(valid_print()), batch_id).select("symbol", "trade_date").distinct()
-        dates = [r[0] for r in new.select("trade_date").distinct().collect()]  # one for each trading date
-        days = store.read(batch.sparkSession).where(F.col("trade_date").isin(dates))
-        table.append(_day_quotes(days.join(new, ["symbol", "trade_date"], "left_semi")), batch_id)
+        quotes = _day_quotes(store.add(batch.where(valid_print()), batch_id)).persist()
+        if table.exists(batch.sparkSession):
+            # Without this batch's own quotes, so that a repeated attempt adds nothing twice.
+            stored = table.current(batch.sparkSession, only=quotes.select(*table.keys), before=batch_id)
+            table.append(_sum_quotes(quotes.unionByName(stored)), batch_id)
+        else:
+            table.append(quotes, batch_id)
+        quotes.unpersist()
 
     return _start_batches(_read_stream(spark, ticks_path, max_files), update, run, available_now)
 
@@ -236,8 +254,7 @@ def start_quote_late_prints(spark, feeds, run: StreamRun, late_hours: int = 24,
         new = store.add(batch, batch_id)
         days = new.select("symbol", "trade_date").distinct()
         dates = [r[0] for r in days.select("trade_date").distinct().collect()]  # one for each trading date
-        known = store.read(batch.sparkSession).where(F.col("trade_date").isin(dates)).join(
-            days, ["symbol", "trade_date"], "left_semi")
+        known = store.read(batch.sparkSession, dates).join(days, ["symbol", "trade_date"], "left_semi")
         prints = dedupe_ticks(known).withColumn("trade_date", F.to_date("ts")).persist()
         # A day left without valid prints gets an empty quote.
         quotes.append(days.join(_day_quotes(prints.where(valid_print())), ["symbol", "trade_date"], "left"), batch_id)
@@ -369,12 +386,21 @@ def _decide(changed: DataFrame, bar_table: KeyedTable, run: StreamRun, ema_col:
     touched = changed.select("symbol").distinct()
     states = state_table.current(spark, only=touched) if state_table.exists(spark) else None
     points = resume_points(changed, states).persist()
-    bars = bar_table.current(spark, only=touched).where(INTRADAY)
-    oldest, anew = points.agg(F.min("resume_on"), F.count_if(F.col("resume_on").isNull())).first()
-    if oldest is not None and not anew:
+    oldest, first, last = points.agg(F.min("resume_on"), *[
+        f(F.when(F.col("resume_on").isNull(), F.col("symbol"))) for f in (F.min, F.max)]).first()
+    parts = []
+    if oldest is not None:
         # An intraday bar starts at most a day before its end, so older files are skipped.
-        bars = bars.where(F.col("ts") >= F.lit((oldest - timedelta(days=1)).isoformat(sep=" ")).cast("timestamp_ntz"))
-    bars = bars.join(points.select("symbol", "resume_on"), "symbol").where(
+        resumed = bar_table.current(spark, only=points.where("resume_on IS NOT NULL").select("symbol"))
+        parts.append(resumed.where(F.col("ts") >= _time(oldest - timedelta(days=1))))
+    if first is not None:
+        # Only symbols without a state need their whole history; snapshots are sorted by symbol.
+        anew = bar_table.current(spark, only=points.where("resume_on IS NULL").select("symbol"))
+        parts.append(anew.where(F.col("symbol").between(first, last)))
+    if not parts:
+        points.unpersist()
+        return
+    bars = reduce(DataFrame.unionByName, parts).where(INTRADAY).join(points.select("symbol", "resume_on"), "symbol").where(
         F.col("resume_on").isNull() | (F.col("bar_end") > F.col("resume_on")))
     out = resume_replay(bars, points, ema_col, wait).persist()
     signals_table.append(out.select("symbol", "ts", "close", "status_before", "signal"), batch_id)

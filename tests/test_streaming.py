@@ -164,13 +164,46 @@ def test_snapshots_keep_the_current_view(spark, data_root, scratch, monkeypatch)
     stage(files, 3, watched)
     S._finish(S.start_position_state(spark, watched, run, max_files=1))
     table = KeyedTable(run.output, ["account_id", "symbol"])
-    assert table._newest_snapshot(spark) is not None
+    assert keyed.newest_complete(spark, table.snapshot_root) is not None
     whole = S.position_state_table(spark, os.path.join(data_root, "sf0.001")).toPandas()
     got = table.current(spark).toPandas()
     problems = diff(got[whole.columns], whole, ["account_id", "symbol"])
     assert not problems, "\n".join(problems)
 
 
+def test_a_table_opens_few_files_after_many_batches(spark, scratch):
+    table, opened, want = KeyedTable(os.path.join(scratch, "table"), ["k"], compact_every=4), [], {}
+    for n in range(26):
+        rows = [(n % 3, n), (3 + n % 2, n)]
+        want |= dict(rows)
+        table.append(spark.createDataFrame(rows, "k long, v long").coalesce(1), n)
+        opened.append(len(table.current(spark).inputFiles()))
+    assert dict(table.current(spark).collect()) == want
+    assert table.last_batch(spark) == 25
+    # As it was ahead of a batch, also right after a snapshot.
+    assert dict(table.current(spark, before=25).collect()) == want | {1: 22, 4: 23}
+    assert dict(table.current(spark, before=24).collect()) == {0: 21, 1: 22, 2: 23, 3: 22, 4: 23}
+    assert max(opened[13:]) <= max(opened[:13])
+
+
+def test_a_trade_date_opens_few_files_after_many_batches(spark, scratch, monkeypatch):
+    import datetime as dt
+
+    from candela.streaming import prints
+    monkeypatch.setattr(prints, "MERGE_AFTER", 4)
+    store, opened, date = prints.PrintStore(os.path.join(scratch, "prints")), [], dt.date(2025, 6, 9)
+    at = dt.datetime(2025, 6, 9, 10)
+    for n in range(20):  # every batch repeats a print of the one before, and the last batch is tried twice
+        rows = [("A", seq, at, 1.0, 1.0, "B", at) for seq in (n, n + 1)]
+        batch = spark.createDataFrame(rows, "symbol string, seq long, ts timestamp_ntz, price double, size double, "
+                                            "side string, received_at timestamp_ntz").coalesce(1)
+        for _ in range(2 if n == 19 else 1):
+            assert sorted(r.seq for r in store.add(batch, n).collect()) == ([0, 1] if n == 0 else [n + 1])
+        opened.append(len(store.read(spark, [date]).inputFiles()))
+    assert sorted(r.seq for r in store.read(spark).collect()) == list(range(21))
+    assert max(opened[10:]) <= max(opened[:10]) <= 6
+
+
 def test_tick_dedupe_and_quote_survive_restart(spark, data_root, scratch):
     src = os.path.join(data_root, "sf0.001", "ticks.parquet")
     files = split_by_arrival(spark, src, os.path.join(scratch, "parts"), "received_at", parts=3)
