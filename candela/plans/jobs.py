@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import bars as B
 from candela.operators import indicators as ind
-from candela.operators import monitoring, quality, reports, screens, signals
+from candela.operators import accounts, chance, levels, monitoring, quality, reports, screens, signals, similarity
 from candela.operators import trades as T
 from candela.operators.joins import asof_stacked, complete_symbols as _complete
 from candela.operators.scan import EMA_SPANS, ScanSpec, recursive_indicators
@@ -688,6 +688,37 @@ def daily_equity_curve(spark, root, cash: float = 300000.0):
     return reports.equity_curve(tr, aligned, cash)
 
 
+def entry_outcomes(spark, root):
+    """Whether the target or the stop comes first after every possible entry,
+    for each ATR multiple of the fixed-stake grid."""
+    multiples = sorted({float(p["atr_k"]) for p in _params(spark, root, "fixed_stake") if p["atr_k"] and p["atr_k"] > 0})
+    return levels.entry_outcomes(align(minute_bars(spark, root), complete_only=True), multiples)
+
+
+def symbol_peers(spark, root):
+    """The ten other symbols whose daily returns move most like each symbol's own."""
+    return similarity.nearest_peers(daily_bars(spark, root))
+
+
+def grid_beats_chance(spark, root):
+    """Every fixed-stake parameter set with the probability that luck alone
+    makes the best of them gain as much."""
+    tr, grid_df, aligned, _ = _grid_trades(spark, root, "fixed_stake", "fixed_stake")
+    tr = materialize(spark, tr.select("param_id", "exit_time", "invest", "pnl"), "grid_trades")
+    report = reports.fixed_stake_grid(tr, grid_df)
+    return chance.beats_chance(report, tr, aligned.select(F.to_date("ts").alias("trade_date"))).select(
+        "param_id", "ema_col", "atr_k", "profit_pct", "trades", "total_pnl", "p_value")
+
+
+def account_realized_profit(spark, root):
+    """What every account earned on each sale, at the market price of that moment."""
+    prints = tk.dedupe_ticks(_ticks(spark, root), ("symbol", "seq", "ts", "price", "size", "received_at"))
+    sold = accounts.sales(read_table(spark, root, "position_updates"))
+    return accounts.market_prices(sold, prints.where(tk.valid_print()).select("symbol", "ts", "seq", "price")).select(
+        "update_id", "account_id", "symbol", "updated_at", "sold", "cost", "exit_price",
+        (F.col("sold") * (F.col("exit_price") - F.col("cost"))).alias("pnl"))
+
+
 # ---------------------------------------------------------------- feed and broker
 
 def five_minute_pullback_run(spark, root):

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import indicators as ind
 from candela.operators.joins import asof_join
-from candela.operators.trades import STOP_LOSS, TAKE_PROFIT
+from candela.operators.levels import first_exits
 
 ALERT_COLUMNS = ("update_id", "account_id", "symbol", "ts", "close", "stop", "target", "reason")
 
@@ -26,18 +26,12 @@ def exit_alerts(watches: DataFrame, bars: DataFrame, atr_k: float = 2.0) -> Data
 
     Both lie ``atr_k`` ATRs from the average price, with the ATR of the newest
     bar that had closed at the update; without one there is no watch.
-    A symbol's bars are few next to its watches, so they are joined by symbol and
-    only the bars that reach a level leave the join.
+    No watch is paired with bars that don't reach a level (see ``levels``).
     """
     bars = ind.atr(bars, 14).select("symbol", "ts", "bar_end", "close", "atr_14").withColumn("time", F.col("bar_end"))
     levels = asof_join(watches.withColumn("time", F.col("updated_at")), bars, on="time", right_cols=("atr_14",), suffix="")
     width = F.lit(atr_k) * F.col("atr_14")
     levels = levels.where(F.col("atr_14") > 0).select(
-        *watches.columns, (F.col("avg_price") - width).alias("stop"), (F.col("avg_price") + width).alias("target"))
-    covered = (F.col("bar_end") > F.col("updated_at")) & (F.col("until").isNull() | (F.col("bar_end") <= F.col("until")))
-    reason = F.when(F.col("close") >= F.col("target"), TAKE_PROFIT).when(F.col("close") <= F.col("stop"), STOP_LOSS)
-    hits = (levels.join(bars.select("symbol", "ts", "bar_end", "close"), "symbol").where(covered)
-            .withColumn("reason", reason).where(F.col("reason").isNotNull()))
-    first = F.min_by(F.struct("ts", "bar_end", "close", "stop", "target", "reason"), F.col("ts"))
-    return hits.groupBy("update_id", "account_id", "symbol").agg(first.alias("v")).select(
-        "update_id", "account_id", "symbol", "v.*")
+        "update_id", "account_id", "symbol", "updated_at", "until",
+        (F.col("avg_price") - width).alias("stop"), (F.col("avg_price") + width).alias("target"))
+    return first_exits(levels, bars)

@@ -32,6 +32,7 @@ from candela.streaming.alerts import ALERT_COLUMNS, exit_alerts, position_watche
 from candela.streaming.keyed import KeyedTable, source_path
 from candela.streaming.prints import DeliveryStore, PrintStore
 from candela.streaming.resumable import STATE_FIELDS, resume_points, resume_replay
+from candela.streaming.silence import daily_arrivals, silences, stretches
 
 
 @dataclass
@@ -280,6 +281,51 @@ def late_quote_changes(spark: SparkSession, run: StreamRun) -> DataFrame:
         (F.to_date("ts") == F.to_date("last_ts")).alias("in_day"))
 
 
+def start_silent_feed(spark, ticks_path: str, run: StreamRun, minutes: int = 15, max_files: int | None = None,
+                      available_now: bool = True) -> StreamingQuery:
+    """Warn when the feed has delivered nothing for a symbol for ``minutes`` of a session.
+
+    Any arrival is a sign of life of its symbol and moves the session's clock on, so other
+    symbols' prints raise the alarm while a symbol is still silent.  A micro-batch looks again at all
+    symbols in the sessions that it touches, and at every session of a symbol that turns out to be
+    watched from an earlier date.  Arrivals may be read in any order.
+    """
+    day = ["symbol", "trade_date"]
+    heard, table = KeyedTable(run.side("heard").output, day), KeyedTable(run.output, day)
+    clocks, watched = KeyedTable(run.side("sessions").output, ["trade_date"]), KeyedTable(run.side("watched").output, ["symbol"])
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = daily_arrivals(batch.where(in_session("received_at")), minutes).persist()
+        dates = {r[0] for r in new.select("trade_date").distinct().collect()}  # one for each trading date
+        if dates:
+            since, times = new.groupBy("symbol").agg(F.min("trade_date").alias("watched_since")), new
+            clock = new.groupBy("trade_date").agg(F.max("last").alias("clock"))
+            moved = since
+            if heard.exists(session):
+                times = new.unionByName(heard.current(session, only=new.select(*day).distinct()).select(*day, F.inline("heard")))
+                clock = clock.unionByName(clocks.current(session)).groupBy("trade_date").agg(F.max("clock").alias("clock"))
+                known = watched.current(session, only=since.select("symbol")).withColumnRenamed("watched_since", "known")
+                moved = since.join(known, "symbol", "left").where("known IS NULL OR watched_since < known").drop("known")
+            heard.append(stretches(times, minutes).groupBy(*day).agg(
+                F.array_sort(F.collect_list(F.struct("first", "last"))).alias("heard")), batch_id)
+            moved = moved.persist()
+            earliest = moved.agg(F.min("watched_since")).first()[0]
+            watched.append(moved, batch_id)
+            sessions = [r for r in clock.collect() if r.trade_date in dates or (earliest and r.trade_date >= earliest)]
+            clocks.append(session.createDataFrame(sessions, "trade_date date, clock timestamp_ntz"), batch_id)
+            open_days = F.filter(F.array(*[F.struct(F.lit(r.trade_date).alias("trade_date"), _time(r.clock).alias("clock"))
+                                           for r in sessions]), lambda s: s["trade_date"] >= F.col("watched_since"))
+            days = watched.current(session).select("symbol", "watched_since", F.inline(open_days))
+            known = heard.current(session, only=clocks.current(session).where(F.col("trade_date").isin(
+                [r.trade_date for r in sessions])).select("trade_date"))
+            table.append(silences(days.join(known, day, "left"), minutes), batch_id)
+            moved.unpersist()
+        new.unpersist()
+
+    return _start_batches(_read_stream(spark, ticks_path, max_files), update, run, available_now)
+
+
 # ---------------------------------------------------------------- positions
 
 def start_position_state(spark, updates_path: str, run: StreamRun, max_files: int | None = None,
@@ -483,6 +529,12 @@ def exit_alerts_table(spark: SparkSession, root: str) -> DataFrame:
     return KeyedTable(run.output, ["update_id"]).current(spark, list(ALERT_COLUMNS)).where(F.col("ts").isNotNull())
 
 
+def silent_feed_table(spark: SparkSession, root: str) -> DataFrame:
+    run = StreamRun.fresh(spark, "stream_silent_feed")
+    _finish(start_silent_feed(spark, os.path.join(root, "ticks.parquet"), run))
+    return KeyedTable(run.output, ["symbol", "trade_date"]).current(spark).select("symbol", F.inline("silences"))
+
+
 def position_state_table(spark: SparkSession, root: str) -> DataFrame:
     run = StreamRun.fresh(spark, "stream_position_state")
     _finish(start_position_state(spark, os.path.join(root, "position_updates.parquet"), run))

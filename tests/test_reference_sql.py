@@ -5,6 +5,7 @@ import os
 import pytest
 
 from candela.plans import jobs
+from candela.plans.evaluation_sql import EVALUATION_SQL
 from candela.plans.monitoring_sql import MONITORING_SQL
 from candela.plans.oracle import ORACLE_SQL as INDICATOR_SQL
 from candela.plans.trade_sql import TRADE_SQL
@@ -20,9 +21,10 @@ STREAMS = {
     "stream_live_signals": streams.live_signals_table,
     "stream_quote_late_prints": streams.quote_late_prints_table,
     "stream_exit_alerts": streams.exit_alerts_table,
+    "stream_silent_feed": streams.silent_feed_table,
 }
 
-ORACLE_SQL = {**INDICATOR_SQL, **TRADE_SQL, **MONITORING_SQL}
+ORACLE_SQL = {**INDICATOR_SQL, **TRADE_SQL, **MONITORING_SQL, **EVALUATION_SQL}
 
 KEYS = {
     "compound_trades": ["symbol", "entry_time"],
@@ -70,6 +72,10 @@ KEYS = {
     "stream_exit_alerts": ["update_id"],
     "chart_refetch_worklist": ["symbol", "timeframe"],
     "stream_live_signals": ["symbol", "ts"],
+    "entry_outcomes": ["symbol", "ts", "atr_k"],
+    "symbol_peers": ["symbol", "rank"],
+    "account_realized_profit": ["update_id"],
+    "stream_silent_feed": ["symbol", "silent_from"],
 }
 
 
