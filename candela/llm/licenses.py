@@ -1,10 +1,9 @@
 """License wordings in documents, with conditional compression and word differences.
 
-Lines that speak of licenses are gathered into blocks.  A block is compared word by
-word with every known wording whose words it has, and compressed alone and with that license's
-wordings as a zstandard dictionary.  The wording with the most words in common is reported with
-the exact differences, the smaller compressed size deciding between equals.  Its
-words are then taken out and the rest is compared again, until no wording is left.
+Lines that speak of licenses are gathered into blocks.  A block is compressed alone and with the
+wordings of each license as a zstandard dictionary.  The license that makes it smallest is confirmed
+word by word; if none of its wordings is there, the next one's turn comes, down to the last.  The words of a
+confirmed wording are taken out and the rest is searched again, until no wording is left.
 """
 
 from __future__ import annotations
@@ -22,8 +21,8 @@ from pyspark.sql import functions as F
 from candela.llm.common import documents
 from candela.session import ship_package
 
-#: Words that license texts use; a line without any of them begins no block.
-MARKERS = r"(?i)licen[sc]e|copyright|©|warrant|redistribut|permission|public domain|all rights reserved"
+#: Words that license texts use.
+COMMON = r"licen[sc]e|copyright|©|warrant|redistribut|permission|public domain|all rights reserved"
 #: Lines without markers that may lie between two lines of one block.
 GAP = 8
 #: Longer blocks are compared in parts of this many words, which overlap by half.
@@ -101,10 +100,21 @@ WORDINGS = {
 }
 
 
+def _markers() -> str:
+    """What begins a block: a line without it holds no wording.  Wordings without any
+    common word are known by their first name, which may not be missing."""
+    rare = [w for wordings in WORDINGS.values() for w in wordings if not re.search(f"(?i){COMMON}", w)]
+    names = {next(w for w in _words(text) if w in NAMES) for text in rare}
+    return rf"(?i){COMMON}|\b(?:{'|'.join(sorted(map(re.escape, names)))})\b"
+
+
 def _words(text: str) -> list[str]:
     return re.findall(r"[\w.+-]*\w", re.sub(r"\bv\.? ?(?=\d)", "version ", text.lower()))
 
 
+MARKERS = _markers()
+
+
 @lru_cache(maxsize=1)
 def _templates():
     made = []
@@ -138,8 +148,8 @@ def _compared(matcher: difflib.SequenceMatcher, words: list[str], strict: set[st
 
 
 def wordings_in(block: str) -> list[tuple[int, tuple[str, float, list[str], list[str]]]]:
-    """Every license wording that a block holds, the one with most words first: the number
-    of its first word, and name, size reduction, missing words and extra words.
+    """Every license wording that a block holds, those of the license that compresses it best first:
+    the number of its first word, and name, size reduction, missing words and extra words.
 
     A name or number that differs, such as a version, rules a wording out, and so do many missing words.
     """
@@ -150,28 +160,30 @@ def wordings_in(block: str) -> list[tuple[int, tuple[str, float, list[str], list
         have = Counter(found)
         left = [t for t in left if all(map(have.__getitem__, t[3])) and (t[2] - have).total() <= MISSING * len(t[1])]
         matcher, best = difflib.SequenceMatcher(None, [], found, autojunk=False) if left else None, None
-        for name, words, _, strict, shrink in left:
-            if not (match := _compared(matcher, words, strict)):
-                continue
-            if name not in smaller:
-                smaller[name] = max(0.0, (size - len(shrink(data))) / size)
-            rank = len(words) - 2 * len(match[1]) - len(match[2]), smaller[name]
-            if best is None or rank > best[0]:
-                best = rank, name, words, match
+        for name, shrink in {t[0]: t[4] for t in left if t[0] not in smaller}.items():
+            smaller[name] = max(0.0, (size - len(shrink(data))) / size)
+        for license_name in sorted({t[0] for t in left}, key=lambda n: (-smaller[n], n)):
+            for name, words, _, strict, _ in left:
+                if name == license_name and (match := _compared(matcher, words, strict)):
+                    rank = len(words) - 2 * len(match[1]) - len(match[2])
+                    if best is None or rank > best[0]:
+                        best = rank, name, words, match
+            if best:
+                break
         if best is None:
             return hits
-        (_, reduction), name, words, (same, missing, extra) = best
+        _, name, words, (same, missing, extra) = best
         taken = {k for m in same for k in range(m.b, m.b + m.size)}
         if not missing and not extra:  # all equal ones at once
             n = len(words)
             taken.update(k for at, w in enumerate(found) if w == words[0] and found[at:at + n] == words
                          for k in range(at, at + n))
-        hits.append((min(taken), (name, reduction, missing, [w for w in extra if w])))
+        hits.append((min(taken), (name, smaller[name], missing, [w for w in extra if w])))
         found = ["" if k in taken else w for k, w in enumerate(found)]
 
 
 def closest_wording(block: str) -> tuple[str, float, list[str], list[str]] | None:
-    """The license wording that a block has most words of, as in ``wordings_in``."""
+    """The first of ``wordings_in``."""
     return next((hit for _, hit in wordings_in(block)), None)
 
 

@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from candela.llm.common import documents, stage
 from candela.session import ship_package
 
+#: What tokens, documents and attention cost count when a sequence is chosen.
+WEIGHTS = (1.0, 0.1, 0.1)
 #: Words whose ids a Python worker remembers.
 MEMORY_WORDS = 500_000
 #: The tokenizer's own split pattern, for words in ASCII.  Many words differ only in
@@ -111,7 +113,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int, end_id:
 
 
 def plan(counts: dict[int, int], max_tokens: int, max_documents: int, max_attention: int,
-         weights=(1.0, 0.0, 0.0), rule: str = "norm") -> np.ndarray:
+         weights=WEIGHTS, rule: str = "norm") -> np.ndarray:
     """Vector best fit of ``counts[length]`` pieces of each length, longest first.
 
     A piece goes to the open sequence that it fits in all three capacities
@@ -159,7 +161,7 @@ def plan(counts: dict[int, int], max_tokens: int, max_documents: int, max_attent
 
 
 def pack(docs: DataFrame, tokenizer_file: str, max_tokens: int = 2048, max_documents: int | None = None,
-         max_attention: int | None = None, weights=(1.0, 0.0, 0.0), rule: str = "norm") -> DataFrame:
+         max_attention: int | None = None, weights=WEIGHTS, rule: str = "norm") -> DataFrame:
     """The place of every document's tokens in sequences of ``max_tokens``.
 
     Only documents longer than a sequence allows are cut.  Returns one row per piece:

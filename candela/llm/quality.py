@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candela.llm.common import documents, stage
@@ -23,8 +23,9 @@ from candela.sources.tables import read_table
 
 #: Labelled documents used for the fit: those with the smallest hashes of their ids.
 SAMPLE_DOCUMENTS = 10_000
-#: Bytes of text in each dictionary, and at most from one document.
-DICTIONARY_BYTES, EXCERPT = 512 << 10, 4000
+#: Bytes of text in each dictionary.  They come from whole texts of up to EXAMPLE_BYTES, so that many
+#: different ones fit.
+DICTIONARY_BYTES, EXAMPLE_BYTES = 512 << 10, 4000
 LEVEL = 7
 #: Texts are compressed in parts, or a long one would soon be its own best dictionary.
 PART_BYTES = 4000
@@ -50,11 +51,6 @@ def difference(text: str | None, dictionaries: tuple[bytes, bytes]) -> float:
     return sum(len(bad(p)) - len(good(p)) for p in parts) / (len(data) + LEAST_BYTES)
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    each = DICTIONARY_BYTES // max(1, len(texts)) + 1
-    return b"\n".join(t.encode("utf-8", "replace")[:each] for t in texts)[:DICTIONARY_BYTES]
-
-
 def _curve(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
     """Slope and offset of the logistic curve through (x, y), by Newton steps of limited
     length.  A small penalty keeps the slope finite if x tells the classes apart fully."""
@@ -84,11 +80,14 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> Callable[[Column], Column
     # The sample's size is fixed, so it is safe to broadcast.
     sample = stage(spark, docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").withColumn(
         "in_dictionary", F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(2)) == 0), "labelled")
-    at = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - EXCERPT, F.lit(1))).cast("int") + 1
-    excerpts = sample.where("in_dictionary AND text IS NOT NULL").select(
-        "quality", F.xxhash64("doc_id", "text").alias("order"), F.substring("text", at, F.lit(EXCERPT)).alias("text"))
-    texts = excerpts.toPandas().sort_values(["order", "text"])
-    dictionaries = tuple(_dictionary(texts.loc[texts["quality"] == q, "text"].tolist()) for q in (1, 0))
+    # Whole texts in the order of their hashes, as many as a dictionary holds.
+    order = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id", "text"), "doc_id", "text")
+    size = F.sum(F.octet_length("text") + 1).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    short = F.octet_length("text").between(1, EXAMPLE_BYTES)
+    whole = sample.where(F.col("in_dictionary") & short).withColumns(
+        {"size": size, "nth": F.row_number().over(order)}).where(F.col("size") <= DICTIONARY_BYTES)
+    texts = whole.select("quality", "nth", "text").toPandas().sort_values("nth")
+    dictionaries = tuple("\n".join(texts.loc[texts["quality"] == q, "text"]).encode("utf-8", "replace") for q in (1, 0))
     shared = spark.sparkContext.broadcast(dictionaries)
 
     @F.pandas_udf("double")
@@ -117,8 +116,9 @@ def quality_scores(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 
 
 def held_out(doc_id: Column) -> Column:
-    """Whether a document is kept out of training: one in five, by its id's checksum."""
-    return F.crc32(doc_id.cast("string")) % 5 == 0
+    """Whether a document is kept out of training: one in five, by its id's checksum.
+    One without an id has no label to learn from, and counts as kept out."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(True))
 
 
 def quality_report(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,9 @@ def _scores(matrix: np.ndarray, queries: np.ndarray) -> np.ndarray:
     bound = matrix.shape[1] * np.abs(matrix).max(initial=0).astype(float) * np.abs(queries).max(initial=0).astype(float)
     if bound < EXACT:
         return (matrix.astype(float) @ queries.astype(float).T).astype(np.int64)
-    exact = np.clip(matrix.astype(object) @ queries.astype(object).T, -LARGEST, LARGEST)
+    exact = matrix.astype(object) @ queries.astype(object).T
+    if np.abs(exact).max(initial=0) >= LARGEST:
+        raise ValueError("inner products of 2^61 or more can't be ranked")
     return exact.astype(np.int64)
 
 

@@ -209,8 +209,8 @@ def _with_texts(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
     return docs.join(rows, same, how).drop("of_id", "of_hash")
 
 
-def repeated_spans(docs: DataFrame, length: int, batches: int) -> DataFrame:
-    """Where strings of ``length`` bytes start that also start elsewhere:
+def repeated_spans(docs: DataFrame, length: int, batches: int, keep_first: bool = False) -> DataFrame:
+    """Where strings of ``length`` bytes start that also start elsewhere (with ``keep_first``, earlier):
     doc_id, text_hash and ``spans``, an array of first start and number of starts."""
     spark = docs.sparkSession
     batch = F.pmod(F.xxhash64("doc_id", "text_hash"), F.lit(batches))
@@ -231,11 +231,18 @@ def repeated_spans(docs: DataFrame, length: int, batches: int) -> DataFrame:
         F.collect_list(F.struct("core", "start", "strings")).alias("runs"))
     strings = stage(spark, _strings(_with_texts(docs, per_text, "inner").dropDuplicates(["doc_id", "text_hash"]), length),
                     "strings")
-    twice = stage(spark, strings.groupBy("core", "hash").count().where("count > 1").select("core", "hash"), "repeated-strings")
-    partly = strings.join(twice, ["core", "hash"]).select("doc_id", "text_hash", (F.col("start") + F.col("nth")).alias("start"),
-                                                         F.lit(1).alias("strings"))
-    wholly = near.join(kinds.where("n > 1").select("core", "whole"), ["core", "whole"]).select(
-        "doc_id", "text_hash", "start", "strings")
+    place = F.struct("doc_id", "text_hash", (F.col("start") + F.col("nth")).alias("start"))
+    twice = stage(spark, strings.groupBy("core", "hash").agg(F.count("*").alias("n"), F.min(place).alias("first"))
+                  .where("n > 1"), "repeated-strings")
+    partly = strings.withColumn("place", place).join(twice, ["core", "hash"], "left_semi")
+    wholly = near.join(kinds.where("n > 1"), ["core", "whole"], "left_semi")
+    if keep_first:
+        partly = partly.join(twice.select(F.col("first").alias("place")), "place", "left_anti")
+        # Of the runs that are equal, the one that stands for them keeps what no other run has earlier.
+        wholly = wholly.withColumn("one", F.struct("doc_id", "text_hash", "start", "strings")).join(
+            kinds.where("n > 1").select("one"), "one", "left_anti")
+    partly = partly.select("place.*", F.lit(1).alias("strings"))
+    wholly = wholly.select("doc_id", "text_hash", "start", "strings")
     spans = stage(spark, wholly.union(partly).groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("start", "strings")).alias("spans")), "repeated-spans")
     discard(near, strings)
@@ -264,11 +271,12 @@ def whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BATCHES, carry: tuple[str, ...] = (),
-                          characters: bool = False) -> DataFrame:
+                          characters: bool = False, keep_first: bool = False) -> DataFrame:
     """Every text without the bytes of any string of ``length`` bytes that starts twice.
 
     Texts are UTF-8 bytes, and strings do not cross documents.  All
-    occurrences go, the first too, judged on the input.  Returns doc_id, kept
+    occurrences go, the first too, judged on the input.  With ``keep_first``, the string's
+    occurrence in the smallest doc_id stays; rows that are equal then count as one document.  Returns doc_id, kept
     (the remaining bytes), n_bytes, n_removed, n_spans (removed runs), and
     carried, a struct of the columns named in ``carry``.  With ``characters``,
     a character that would lose some of its bytes goes as a whole.
@@ -284,7 +292,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BAT
     docs = docs.select(
         F.col("doc_id").cast("long"), F.struct(F.lit(length).alias("length"), *carry).alias("carried"),
         F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    spans = repeated_spans(docs.drop("carried"), length, batches)
+    spans = repeated_spans(docs.drop("carried"), length, batches, keep_first)
 
     def run(found):
         for batch in found:
@@ -309,6 +317,7 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BAT
 
 def repeated_string_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document of the folder, what it loses to the removal of 400-byte
-    strings that occur more than once, and a digest of what stays."""
+    strings that occur more than once, and what stays with its digest."""
     kept = drop_repeated_strings(documents(spark, root), length=400)
-    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+                       F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))

@@ -37,7 +37,8 @@ def test_stages(spark, tables):
     assert Counter(passages) == Counter(near) and set(packed) == set(near) and near.count(3) == 1 and None in near
     texts = {r.doc_id: r for r in spark.read.parquet(f"{tables}/3").collect()}
     assert all(r.n_chars == len(r.text) for r in texts.values())
-    assert len(texts[1003].text) < 600 and len(texts[1004].text) < 600
+    shared = [len(texts[i].text) < 600 for i in (1003, 1004)]
+    assert shared == [False, True]  # the first copy of a passage stays
 
 
 def test_repeated_rows_and_null_ids_stay_once(spark, scratch):
@@ -60,7 +61,22 @@ def test_only_divided_characters_leave_with_a_passage(spark, scratch):
     docs = spark.createDataFrame([(1, f"x\ufffdA{passage}é1", None, "s", 1), (2, f"yB{passage}è2", None, "s", 1)],
                                  "doc_id long, text string, lang string, source string, n_chars long")
     kept = corpus_pipeline.drop_repeated_passages(spark, docs, scratch)
-    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {1: ("x\ufffdA1", 4), 2: ("yB2", 3)}
+    first = docs.first().text
+    assert {r.doc_id: (r.text, r.n_chars) for r in kept.collect()} == {1: (first, len(first)), 2: ("yB2", 3)}
+
+
+def test_passages_of_fifty_words_stay_once(spark, scratch):
+    # Made-up texts: passages of 55 short words, each in three documents, and texts that share nothing.
+    rng = random.Random(8)
+    passages = [words(rng, 75) for _ in range(20)]
+    docs = [(k, f"{words(rng, 80)} {passages[k % 20]} {words(rng, 40)}") for k in range(60)]
+    docs += [(100 + k, words(rng, 150)) for k in range(40)]
+    made = spark.createDataFrame([(i, t, None, "s", len(t)) for i, t in docs],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.drop_repeated_passages(spark, made, scratch).collect()}
+    assert all(left[i] == text for i, text in docs if i < 20 or i >= 100)
+    for i in range(20, 60):
+        assert passages[i % 20] not in left[i] and len(left[i]) < len(docs[i][1]) - 240
 
 
 def test_run_and_empty_tables(spark, tables, scratch):

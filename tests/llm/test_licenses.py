@@ -11,6 +11,14 @@ def test_every_wording_is_found_in_other_text():
             assert (found, missing, extra) == (name, [], []) and reduction > 0
 
 
+def test_every_wording_alone_in_a_document(spark):
+    texts = [(name, text) for name, wordings in WORDINGS.items() for text in wordings]
+    got = {}
+    for r in collected(license_notices(frame(spark, enumerate(f"first line\n{t}\nlast line" for _, t in texts)))):
+        got.setdefault(r["doc_id"], set()).add(r["license"])
+    assert got == {k: {name} for k, (name, _) in enumerate(texts)}
+
+
 def test_differences_in_wording():
     text = WORDINGS["MIT"][1].replace("free of charge", "gratis").replace("sublicense", "lend")
     name, _, missing, extra = closest_wording(text)

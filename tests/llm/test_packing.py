@@ -93,3 +93,20 @@ def test_documents_table(spark, data_root, tokenizer):
     got = collected(packing.packed_documents(spark, f"{data_root}/odd"))
     count = check(got, docs, tokenizer, 2048)
     assert count <= -(-sum(r["length"] for r in got) // 2048) + 1
+
+
+def test_weighing_all_capacities_costs_no_sequences():
+    rng = np.random.default_rng(4)
+    for lengths in (np.clip(rng.lognormal(6, 1, 20_000), 1, 2048).astype(int), rng.integers(1, 2049, 20_000)):
+        counts = dict(zip(*(x.tolist() for x in np.unique(lengths, return_counts=True))))
+        by_tokens, by_all = (len(sequences(counts, packing.plan(counts, 2048, 2048, 2048 ** 2, w))) for w in ((1, 0, 0), packing.WEIGHTS))
+        assert by_all <= by_tokens
+
+
+def sequences(counts, rows):
+    """The sequences that a plan uses."""
+    used, rows = set(), rows[np.lexsort((rows[:, 1], rows[:, 0]))]
+    for (length, first, each, sequence, _), after in zip(rows, [*rows[1:], None]):
+        last = after[1] if after is not None and after[0] == length else counts[length]
+        used.update(range(sequence, sequence - (first - last) // each))
+    return used

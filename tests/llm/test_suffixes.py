@@ -9,14 +9,17 @@ from candela.llm import suffixes
 from helpers import collected, frame
 
 
-def expected(docs, length):
-    data = [(i, (t or "").encode()) for i, t in docs]
+def expected(docs, length, keep_first=False):
+    data = sorted(((i, (t or "").encode()) for i, t in docs), key=lambda d: (d[0] is not None, d[0]))
     seen = Counter(t[k:k + length] for _, t in data for k in range(len(t) - length + 1))
     out = []
     for i, t in data:
         gone = np.zeros(len(t) + 1, dtype=int)
         for k in range(len(t) - length + 1):
-            if seen[t[k:k + length]] > 1:
+            part = t[k:k + length]
+            if keep_first and seen[part] > 1:
+                seen[part] = -1  # the first one stays, those after it go
+            elif seen[part] > 1 or seen[part] < 0:
                 gone[k] += 1
                 gone[k + length] -= 1
         gone = np.cumsum(gone)[:-1] > 0
@@ -48,6 +51,7 @@ def made_up(seed):
 def test_equals_comparison_of_all_strings(spark, seed):
     docs = made_up(seed)
     assert found(frame(spark, docs), 60, batches=3) == expected(docs, 60)
+    assert found(frame(spark, docs), 60, keep_first=True) == expected(docs, 60, keep_first=True)
 
 
 @pytest.mark.parametrize("slab", [1 << 19, 97, 1000])
@@ -83,4 +87,5 @@ def test_empty_table_and_repeated_rows(spark):
 def test_documents_table(spark, data_root):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{data_root}/odd/documents.parquet").collect()]
     got = suffixes.repeated_string_report(spark, f"{data_root}/odd").collect()
-    assert sorted(map(tuple, got), key=str) == expected(docs, 400)
+    assert sorted((tuple(r)[:5] for r in got), key=str) == expected(docs, 400)
+    assert all(hashlib.sha256(r.text.encode()).hexdigest() == r.kept_sha256 for r in got if "\ufffd" not in r.text)
