@@ -44,34 +44,38 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.  Null and empty texts are scored like any other."""
     labels = read_table(spark, sf_dir, "labels", ["doc_id", "quality"]).where(~held_out(F.col("doc_id")))
     return docs.select(*COLUMNS).where(fit_quality(docs, labels)(F.col("text")) >= 0.3)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts.  Of all null, empty and blank texts, one stays."""
     docs = _with_places(spark, docs)
     return _only(docs, exact_groups(_rows(docs)).where("kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each near-duplicate group."""
+    """The first document of each near-duplicate group.  Texts without words are one group."""
     docs = _with_places(spark, docs)
     return _only(docs, near_duplicates(_rows(docs), shingle_words=3, distance=2).where("doc_id = component_id"))
 
 
+#: Over 50 words of prose: the shortest passage that counts as repeated.
+PASSAGE_BYTES = 250
+
+
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without 400-byte strings that occur more than once.  A
-    character that a cut divides is left out."""
-    kept = drop_repeated_strings(docs, length=400, carry=("lang", "source"), characters=True)
+    """Documents without passages that an earlier document has too, or that repeat within them.
+    The first copy stays.  A character that a cut divides is left out.  A null text becomes empty."""
+    kept = drop_repeated_strings(docs, length=PASSAGE_BYTES, carry=("lang", "source"), characters=True, keep_first=True)
     text = F.make_valid_utf8(F.col("kept").cast("string"))
     return kept.select("doc_id", text.alias("text"), "carried.lang", "carried.source").select(
         "doc_id", "text", "lang", "source", F.char_length("text").cast("long").alias("n_chars"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document's place in training sequences of 2048 tokens."""
+    """Every document's place in training sequences of 2048 tokens.  An empty text is a lone end token."""
     return pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), max_tokens=2048)
 
 
