@@ -51,12 +51,14 @@ def decide(long_before: Column, b: Column, s: Column) -> Column:
              .otherwise(F.lit("HOLD")))
 
 
-def signal_history(aligned: DataFrame, ema_col: str | None = None, by: str = "symbol") -> DataFrame:
+def signal_history(aligned: DataFrame, ema_col: str | None = None, by: str = "symbol", ok: Column | None = None) -> DataFrame:
     """The live decision replayed on every bar, carrying the position from
-    FLAT.  Columns: symbol, ts, close, status_before, signal."""
+    FLAT.  Columns: symbol, ts, close, status_before, signal.
+
+    ``ok`` takes the place of the filter by ``ema_col`` where that differs by row."""
     w = Window.partitionBy(by).orderBy("ts")
     cum = w.rowsBetween(Window.unboundedPreceding, 0)
-    df = aligned.withColumn("_b", buy_wanted(ema_ok(ema_col))).withColumn("_s", sell_wanted())
+    df = aligned.withColumn("_b", buy_wanted(ema_ok(ema_col) if ok is None else ok)).withColumn("_s", sell_wanted())
     df = df.withColumn("_toggles", F.sum((F.col("_b") & F.col("_s")).cast("int")).over(cum))
     anchor = F.when(F.col("_b") != F.col("_s"), F.col("_b").cast("int") + F.col("_toggles"))
     df = df.withColumn("_anchor", F.coalesce(F.last(anchor, ignorenulls=True).over(cum), F.lit(0)))
@@ -112,3 +114,41 @@ def watchlist_signals(universe: DataFrame, aligned: DataFrame, positions: DataFr
         F.when(long_before, "LONG").otherwise("FLAT").alias("status_before"),
         decide(long_before, b, sell_wanted()).alias("signal"),
         "account_id")
+
+
+def decided_rows(aligned: DataFrame, every: Column, by: str = "symbol") -> DataFrame:
+    """The rows that a job decides on which runs every ``every`` minutes from each midnight.
+
+    A run takes the newest row that has ended by then, so a row is skipped if the
+    next one ends before or when the first run after it starts."""
+    midnight = F.date_trunc("DAY", F.col("bar_end")).cast("timestamp_ntz")
+    elapsed = F.hour("bar_end") * 3600 + F.minute("bar_end") * 60 + F.second("bar_end")
+    # Runs start anew at midnight.
+    wait = F.least(F.ceil(elapsed / (every * 60)) * every * 60, F.lit(86400)).cast("int")
+    run = midnight + F.make_dt_interval(secs=wait)
+    following = F.lead("bar_end").over(Window.partitionBy(by).orderBy("ts"))
+    return aligned.withColumn("_next", following).where(F.col("_next").isNull() | (run < F.col("_next"))).drop("_next")
+
+
+def replay_watchlists(lists: DataFrame, aligned: DataFrame) -> DataFrame:
+    """What following the live signals would have earned on each watchlist.
+
+    ``lists`` has watchlist_id, symbol, cadence_min and ema_col.  Watchlists with the same cadence
+    and entry filter share one replay of a symbol.  Returns, over a list's symbols with bars of a
+    positive close: symbols, trades, mean_return and hold_return (of holding throughout).
+    """
+    plan = ["symbol", "cadence_min", "ema_col"]
+    lists = lists.where("cadence_min > 0").select("watchlist_id", *plan[:2], F.coalesce("ema_col", F.lit("")).alias("ema_col"))
+    bars = aligned.where("close > 0")
+    ends = bars.groupBy("symbol").agg(F.min_by("close", "ts").alias("first_close"), F.max_by("close", "ts").alias("last_close"))
+    runs = bars.join(lists.select(*plan).distinct(), "symbol").withColumn("run", F.struct(*plan))
+    ok = ema_ok_by_name(F.nullif("run.ema_col", F.lit("")))
+    acts = signal_history(decided_rows(runs, F.col("cadence_min"), by="run"), by="run", ok=ok).where("signal <> 'HOLD'")
+    sold = F.lead("close").over(Window.partitionBy("run").orderBy("ts"))
+    trades = acts.withColumn("sold", sold).where("signal = 'BUY'").select("run.*", "close", "sold").join(ends, "symbol")
+    grown = trades.groupBy(*plan).agg(F.count(F.lit(1)).alias("trades"), F.product(
+        F.coalesce("sold", "last_close") / F.col("close")).alias("growth"))
+    return (lists.join(ends, "symbol").join(grown, plan, "left").groupBy("watchlist_id").agg(
+        F.count(F.lit(1)).alias("symbols"), F.coalesce(F.sum("trades"), F.lit(0)).alias("trades"),
+        F.avg(F.coalesce("growth", F.lit(1.0)) - 1).alias("mean_return"),
+        F.avg(F.col("last_close") / F.col("first_close") - 1).alias("hold_return")))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs that judge entries, symbols and accounts."""
 
-from candela.plans.oracle import _ALIGNED, CHART_BARS_CTE, DEDUPE_TICKS_SQL
+from candela.plans.oracle import _ALIGNED, CHART_BARS_CTE, DEDUPE_TICKS_SQL, WATCHLIST_UNIVERSE_SQL
 
 ENTRY_OUTCOMES_SQL = _ALIGNED + """,
 x AS (
@@ -74,7 +74,54 @@ SELECT symbol, t AS silent_from, t + INTERVAL 15 MINUTE AS alarm_at, next AS res
 FROM gaps JOIN clock USING (d) WHERE coalesce(next, latest) >= t + INTERVAL 15 MINUTE
 """
 
+# Every run of the job is spelled out, one row for each start.
+WATCHLIST_REPLAY_SQL = _ALIGNED + f""",
+u AS (
+    SELECT watchlist_id, symbol, cadence_min, coalesce(ema_col, '') AS ema
+    FROM ({WATCHLIST_UNIVERSE_SQL}) WHERE cadence_min > 0
+),
+b AS (SELECT *, lead(bar_end) OVER (PARTITION BY symbol ORDER BY ts) AS next_end FROM aligned WHERE close > 0),
+ends AS (SELECT symbol, arg_min(close, ts) AS first_close, arg_max(close, ts) AS last_close FROM b GROUP BY symbol),
+starts AS (
+    SELECT c.cadence_min, d.day + to_minutes(CAST(m.m AS BIGINT)) AS at
+    FROM (SELECT DISTINCT cadence_min FROM u) c,
+         (SELECT DISTINCT date_trunc('day', bar_end) + to_days(CAST(x AS INTEGER)) AS day FROM b, range(2) r(x)) d, range(1440) m(m)
+    WHERE m.m % c.cadence_min = 0
+),
+decided AS (
+    SELECT DISTINCT s.cadence_min, b.* FROM b JOIN starts s
+        ON s.at >= b.bar_end AND s.at < coalesce(b.next_end, b.bar_end + INTERVAL 2 DAY)
+),
+al AS (
+    SELECT d.symbol, d.ts, d.close, k.cadence_min, k.ema, down15 OR down60 AS s,
+           (up15 OR up60) AND CASE k.ema WHEN '' THEN true WHEN 'ema_50' THEN coalesce(close > ema_50, false)
+               WHEN 'ema_50_60' THEN coalesce(close > ema_50_60, false) WHEN 'ema_100_60' THEN coalesce(close > ema_100_60, false)
+               WHEN 'ema_200_60' THEN coalesce(close > ema_200_60, false) ELSE false END AS b,
+           row_number() OVER (PARTITION BY d.symbol, k.cadence_min, k.ema ORDER BY d.ts) AS k
+    FROM decided d JOIN (SELECT DISTINCT symbol, cadence_min, ema FROM u) k ON k.symbol = d.symbol AND k.cadence_min = d.cadence_min
+),
+replay AS (
+    SELECT symbol, cadence_min, ema, k, close, b AS long, CASE WHEN b THEN close END AS bought, CAST(b AS INT) AS trades,
+           CAST(1.0 AS DOUBLE) AS growth
+    FROM al WHERE k = 1
+    UNION ALL
+    SELECT a.symbol, a.cadence_min, a.ema, a.k, a.close, CASE WHEN r.long THEN NOT a.s ELSE a.b END,
+           CASE WHEN r.long THEN r.bought WHEN a.b THEN a.close END, r.trades + CAST(NOT r.long AND a.b AS INT),
+           CASE WHEN r.long AND a.s THEN r.growth * a.close / r.bought ELSE r.growth END
+    FROM replay r JOIN al a ON a.symbol = r.symbol AND a.cadence_min = r.cadence_min AND a.ema = r.ema AND a.k = r.k + 1
+),
+made AS (
+    SELECT symbol, cadence_min, ema, arg_max(trades, k) AS trades,
+           arg_max(growth * CASE WHEN long THEN last_close / bought ELSE 1 END, k) AS growth
+    FROM replay JOIN ends USING (symbol) GROUP BY ALL
+)
+SELECT watchlist_id, count(*) AS symbols, CAST(sum(trades) AS BIGINT) AS trades, avg(growth - 1) AS mean_return,
+       avg(last_close / first_close - 1) AS hold_return
+FROM u JOIN made USING (symbol, cadence_min, ema) JOIN ends USING (symbol) GROUP BY watchlist_id
+"""
+
 EVALUATION_SQL = {
+    "watchlist_replay": WATCHLIST_REPLAY_SQL,
     "account_realized_profit": ACCOUNT_REALIZED_PROFIT_SQL,
     "stream_silent_feed": STREAM_SILENT_FEED_SQL,
     "entry_outcomes": ENTRY_OUTCOMES_SQL,

@@ -513,6 +513,45 @@ def live_signal_batch(spark, root, location: str | None = None, signal_log: str
     return out.select("watchlist_id", "symbol", "ts", "close", "status_before", "signal")
 
 
+def watchlist_replay(spark, root):
+    """What following the live signals would have earned on every saved
+    watchlist over the whole chart history."""
+    return signals.replay_watchlists(watchlist_universe(spark, root), align(minute_bars(spark, root)))
+
+
+def _last_fetch_date(spark, root) -> dt.date | None:
+    newest = _responses(spark, root).where(F.col("api_id") == charts.MINUTE_API).agg(F.max("fetched_at")).first()[0]
+    return newest and newest.date()
+
+
+def refresh_stored_features(spark, root, since: dt.datetime | None = None, location: str | None = None):
+    """Rows of the 15-minute feature table that charts fetched from ``since`` on change.
+
+    Features are recomputed only for symbols with a new or revised bar, and only the rows from its first one
+    on are rewritten in the table at ``location``.  Without a table there (default: a new one), the features
+    of the earlier responses are stored first.  ``since`` is 09:00 on the date of the newest fetch by
+    default.  A second run over the same input leaves the table as it is.
+    """
+    if since is None:
+        date = _last_fetch_date(spark, root)
+        since = dt.datetime.combine(date, dt.time(9)) if date else dt.datetime.max
+    records = charts.records_from_staged(_staged_once(spark, root, charts.MINUTE_API, "chart_staged")).where("timeframe = '15m'")
+    before = charts.closed_bars(records.where(F.col("fetched_at") < F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")))
+    bars = materialize(spark, charts.closed_bars(records), "refreshed_bars")
+    values = F.struct("open", "high", "low", "close", "volume")
+    changed = bars.select(*KEY, values.alias("new")).join(before.select(*KEY, values.alias("old")), KEY, "left").where(
+        ~F.col("new").eqNullSafe(F.col("old"))).groupBy("symbol").agg(F.min("ts").alias("_since"))
+    changed = materialize(spark, changed, "changed_symbols")
+    table = KeyedTable(location or new_output_path(spark, "stored_features"), KEY)
+    if not table.exists(spark):
+        table.upsert(fs.features_15min(before, keep_bar_end=False))
+    features = fs.features_15min(bars.join(changed, "symbol", "left_semi"), keep_bar_end=False)
+    rows = materialize(spark, features.join(changed, "symbol").where(F.col("ts") >= F.col("_since")).drop("_since"),
+                       "refreshed_features")
+    table.upsert(rows)
+    return rows
+
+
 def position_mark_to_market(spark, root):
     """Open positions valued at each symbol's latest 15-minute close."""
     last = (B.latest_bars(_tf(minute_bars(spark, root), "15m"), 1)

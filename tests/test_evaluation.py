@@ -127,3 +127,20 @@ def test_an_alarm_is_raised_while_a_symbol_is_still_silent(spark, scratch):
         table = KeyedTable(run.output, ["symbol", "trade_date"]).current(spark).select("symbol", F.inline("silences"))
         seen.append(sorted((r.symbol, r.alarm_at.minute, r.resumed_at and r.resumed_at.minute) for r in table.collect()))
     assert seen == [[], [], [("A", 16, None), ("B", 17, 17)], [("A", 16, 40), ("B", 17, 17), ("B", 32, None)]]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_refreshed_features_equal_those_of_all_charts(spark, data_root, scratch, folder):
+    from candela.plans import jobs
+    root, location, keys = os.path.join(data_root, folder), os.path.join(scratch, "features"), ["symbol", "timeframe", "ts"]
+    want = jobs.features_15min(spark, root).toPandas()
+    # Fetched since the middle of all fetches, so that many symbols change.
+    fetches = spark.read.parquet(os.path.join(root, "chart_responses.parquet")).where("api_id = 'ka10080'")
+    since = sorted(r[0] for r in fetches.select("fetched_at").collect())[fetches.count() // 2]
+    rows = jobs.refresh_stored_features(spark, root, since, location).toPandas()
+    assert 0 < len(rows) < len(want)
+    for _ in range(2):  # a second run changes nothing
+        stored = KeyedTable(location, keys).current(spark).toPandas()
+        assert not diff(stored[list(want.columns)], want, keys)
+        assert not diff(jobs.refresh_stored_features(spark, root, since, location).toPandas(), rows, keys)
+    assert jobs.refresh_stored_features(spark, root).columns == list(want.columns)

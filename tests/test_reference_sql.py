@@ -72,6 +72,7 @@ KEYS = {
     "stream_exit_alerts": ["update_id"],
     "chart_refetch_worklist": ["symbol", "timeframe"],
     "stream_live_signals": ["symbol", "ts"],
+    "watchlist_replay": ["watchlist_id"],
     "entry_outcomes": ["symbol", "ts", "atr_k"],
     "symbol_peers": ["symbol", "rank"],
     "account_realized_profit": ["update_id"],
