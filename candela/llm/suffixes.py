@@ -229,23 +229,22 @@ def repeated_spans(docs: DataFrame, length: int, batches: int, keep_first: bool
     open_runs = kinds.join(mixed, "core").select("core", "n", "one.*")
     per_text = open_runs.groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("core", "start", "strings")).alias("runs"))
-    strings = stage(spark, _strings(_with_texts(docs, per_text, "inner").dropDuplicates(["doc_id", "text_hash"]), length),
+    made = stage(spark, _strings(_with_texts(docs, per_text, "inner").dropDuplicates(["doc_id", "text_hash"]), length),
                     "strings")
-    place = F.struct("doc_id", "text_hash", (F.col("start") + F.col("nth")).alias("start"))
-    twice = stage(spark, strings.groupBy("core", "hash").agg(F.count("*").alias("n"), F.min(place).alias("first"))
-                  .where("n > 1"), "repeated-strings")
-    partly = strings.withColumn("place", place).join(twice, ["core", "hash"], "left_semi")
-    wholly = near.join(kinds.where("n > 1"), ["core", "whole"], "left_semi")
+    strings = made.select("core", "hash", "doc_id", "text_hash", (F.col("start") + F.col("nth")).alias("start"))
+    place = F.struct("doc_id", "text_hash", "start")
+    first = [F.min(place).alias("first")] if keep_first else []
+    twice = stage(spark, strings.groupBy("core", "hash").agg(F.count("*").alias("n"), *first).where("n > 1").drop("n"),
+                  "repeated-strings")
+    partly = strings.join(twice, ["core", "hash"], "left_semi").select("doc_id", "text_hash", "start", F.lit(1).alias("strings"))
+    wholly = near.join(kinds.where("n > 1"), ["core", "whole"], "left_semi").select("doc_id", "text_hash", "start", "strings")
     if keep_first:
-        partly = partly.join(twice.select(F.col("first").alias("place")), "place", "left_anti")
+        partly = partly.withColumn("first", place).join(twice, "first", "left_anti").drop("first")
         # Of the runs that are equal, the one that stands for them keeps what no other run has earlier.
-        wholly = wholly.withColumn("one", F.struct("doc_id", "text_hash", "start", "strings")).join(
-            kinds.where("n > 1").select("one"), "one", "left_anti")
-    partly = partly.select("place.*", F.lit(1).alias("strings"))
-    wholly = wholly.select("doc_id", "text_hash", "start", "strings")
+        wholly = wholly.withColumn("one", F.struct(*wholly.columns)).join(kinds.where("n > 1"), "one", "left_anti").drop("one")
     spans = stage(spark, wholly.union(partly).groupBy("doc_id", "text_hash").agg(
         F.collect_list(F.struct("start", "strings")).alias("spans")), "repeated-spans")
-    discard(near, strings)
+    discard(near, made)
     return spans
 
 
