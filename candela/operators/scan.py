@@ -83,6 +83,13 @@ def supertrend_steps(bars, n: int = 14, mult: float = 3.0, state: tuple = SUPERT
         yield seen, a, up, lo, d
 
 
+def supertrend_series(high, low, close, tr, n: int = 14, mult: float = 3.0):
+    """Line, direction, upper and lower band of a whole series; warm-up rows are None."""
+    states = list(supertrend_steps(zip(high, low, close, tr), n, mult))
+    upper, lower, direction = ([s[k] for s in states] for k in (2, 3, 4))
+    return [lo if d == 1 else up for up, lo, d in zip(upper, lower, direction)], direction, upper, lower
+
+
 @dataclass
 class ScanSpec:
     """Which recursive indicators to compute in one pass."""
@@ -121,9 +128,8 @@ def _compute(pdf: pd.DataFrame, spec: ScanSpec) -> pd.DataFrame:
         line, sig, hist = macd_series(close)
         pdf["macd"], pdf["macd_signal"], pdf["macd_hist"] = line, sig, hist
     if spec.supertrend:
-        bars = zip(*(pdf[c].astype("float64").tolist() for c in ("high", "low", "close", "tr")))
-        _, _, upper, lower, direction = zip(*supertrend_steps(bars, spec.supertrend_length, spec.supertrend_multiplier))
-        line = [lo if d == 1 else up for up, lo, d in zip(upper, lower, direction)]
+        bars = [pdf[c].astype("float64").tolist() for c in ("high", "low", "close", "tr")]
+        line, direction, upper, lower = supertrend_series(*bars, spec.supertrend_length, spec.supertrend_multiplier)
         pdf["supertrend"] = _nullable(line, "float")
         pdf["direction"] = _nullable(direction, "int")
         pdf["st_upper"] = _nullable(upper, "float")
