@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the jobs that judge entries, symbols and accounts."""
 
-from candela.plans.oracle import _ALIGNED, CHART_BARS_CTE, DEDUPE_TICKS_SQL, WATCHLIST_UNIVERSE_SQL
+from candela.plans.oracle import _ALIGNED, CHART_BARS_CTE, DEDUPE_TICKS_SQL, PULLBACK_REBOUND_SCREEN_SQL, WATCHLIST_UNIVERSE_SQL
 
 ENTRY_OUTCOMES_SQL = _ALIGNED + """,
 x AS (
@@ -120,7 +120,35 @@ SELECT watchlist_id, count(*) AS symbols, CAST(sum(trades) AS BIGINT) AS trades,
 FROM u JOIN made USING (symbol, cadence_min, ema) JOIN ends USING (symbol) GROUP BY watchlist_id
 """
 
+SIMILAR_PULLBACKS_SQL = CHART_BARS_CTE + f""",
+rebounds AS ({PULLBACK_REBOUND_SCREEN_SQL}),
+b AS (
+    SELECT symbol, ts, close, count(*) OVER p AS n, array_agg(close) OVER p AS closes, avg(close) OVER p AS m,
+           stddev_pop(close) OVER p AS sd, lead(close, 20) OVER s / close - 1 AS next_return, lead(ts, 20) OVER s AS known_on
+    FROM bars WHERE timeframe = '15m'
+    WINDOW s AS (PARTITION BY symbol ORDER BY ts), p AS (PARTITION BY symbol ORDER BY ts ROWS 19 PRECEDING)
+),
+c AS (
+    SELECT symbol, ts, next_return, known_on, list_transform(closes, lambda x: (x - m) / sd) AS course
+    FROM b SEMI JOIN rebounds USING (symbol, ts) WHERE n = 20 AND sd > 0
+),
+d AS (
+    SELECT q.symbol, q.ts, k.symbol AS match_symbol, k.ts AS match_ts, k.next_return, list_distance(q.course, k.course) AS distance
+    FROM c q JOIN c k ON k.known_on <= q.ts
+    QUALIFY row_number() OVER (PARTITION BY q.symbol, q.ts ORDER BY distance, k.ts, k.symbol) <= 10
+),
+a AS (
+    SELECT symbol, ts, count(*) AS matches, arg_min(match_symbol, (distance, match_ts, match_symbol)) AS match_symbol,
+           arg_min(match_ts, (distance, match_ts, match_symbol)) AS match_ts, min(distance) AS distance,
+           avg(next_return) AS expected_return
+    FROM d GROUP BY ALL
+)
+SELECT c.symbol, c.ts, coalesce(matches, 0) AS matches, match_symbol, match_ts, distance, expected_return, c.next_return
+FROM c LEFT JOIN a ON a.symbol = c.symbol AND a.ts = c.ts
+"""
+
 EVALUATION_SQL = {
+    "similar_pullbacks": SIMILAR_PULLBACKS_SQL,
     "watchlist_replay": WATCHLIST_REPLAY_SQL,
     "account_realized_profit": ACCOUNT_REALIZED_PROFIT_SQL,
     "stream_silent_feed": STREAM_SILENT_FEED_SQL,

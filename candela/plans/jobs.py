@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from candela.operators import bars as B
 from candela.operators import indicators as ind
-from candela.operators import accounts, chance, levels, monitoring, quality, reports, screens, signals, similarity
+from candela.operators import accounts, chance, levels, monitoring, pullbacks, quality, reports, screens, signals, similarity
 from candela.operators import trades as T
 from candela.operators.joins import asof_stacked, complete_symbols as _complete
 from candela.operators.scan import EMA_SPANS, ScanSpec, recursive_indicators
@@ -844,6 +844,14 @@ def pullback_rebound_screen(spark, root):
     return screens.pullback_rebound_screen(minute)
 
 
+def similar_pullbacks(spark, root):
+    """Every pullback rebound judged by what followed the ten earlier ones,
+    of any symbol, whose price course looked most alike."""
+    bars = materialize(spark, _tf(minute_bars(spark, root), "15m"), "pullback_bars")
+    rebounds = screens.pullback_rebound_screen(fs.pullback_minute_features(bars))
+    return pullbacks.similar_courses(materialize(spark, pullbacks.courses(rebounds, bars), "pullback_courses"))
+
+
 def screen_all_listings_daily(spark, root):
     """The daily trend screen over the whole listed universe."""
     return screens.screen_listings(trend_volume_screen(spark, root),

@@ -129,6 +129,16 @@ def test_an_alarm_is_raised_while_a_symbol_is_still_silent(spark, scratch):
     assert seen == [[], [], [("A", 16, None), ("B", 17, 17)], [("A", 16, 40), ("B", 17, 17), ("B", 32, None)]]
 
 
+def test_similar_pullbacks_don_t_depend_on_the_blocks(spark, data_root, monkeypatch):
+    from candela.operators import pullbacks
+    from candela.plans import jobs
+    root = os.path.join(data_root, "sf0.001")
+    whole = jobs.similar_pullbacks(spark, root).toPandas()
+    assert (whole["matches"] == 10).any()
+    monkeypatch.setattr(pullbacks, "BLOCK_COURSES", 20)
+    assert not diff(jobs.similar_pullbacks(spark, root).toPandas(), whole, ["symbol", "ts"])
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_refreshed_features_equal_those_of_all_charts(spark, data_root, scratch, folder):
     from candela.plans import jobs

@@ -73,6 +73,7 @@ KEYS = {
     "chart_refetch_worklist": ["symbol", "timeframe"],
     "stream_live_signals": ["symbol", "ts"],
     "watchlist_replay": ["watchlist_id"],
+    "similar_pullbacks": ["symbol", "ts"],
     "entry_outcomes": ["symbol", "ts", "atr_k"],
     "symbol_peers": ["symbol", "rank"],
     "account_realized_profit": ["update_id"],
