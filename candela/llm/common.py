@@ -37,11 +37,23 @@ def stage(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str
     return staged
 
 
+def _file(spark: SparkSession, path: str):
+    """A path and the file system that it is on."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def discard(*staged: DataFrame) -> None:
     """Removes tables that ``stage`` has written in this run and nothing reads any more."""
     for df in staged:
-        path = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(_places.pop(df))
-        path.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        path, files = _file(df.sparkSession, _places.pop(df))
+        files.delete(path, True)
+
+
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether the write of the table in the folder ``path`` has finished."""
+    path, files = _file(spark, f"{path}/_SUCCESS")
+    return files.exists(path)
 
 
 def lower_ascii(text: Column) -> Column:

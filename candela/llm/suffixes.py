@@ -9,10 +9,15 @@ levels of equal size merge, so n batches leave about log n levels to scan.
 Places that the scans find more than once are candidates only.  Their whole
 surroundings are compared next, and where those differ, every string of the full
 length in them, so the result is the same as that of comparing all strings.
+
+``StoredStrings`` keeps the levels in a folder, so that documents that arrive later
+are compared with all earlier ones without reading these as a whole again.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candela.llm.common import discard, documents, stage
+from candela.llm.common import discard, documents, is_complete, stage
 from candela.session import ship_package
+from candela.streaming.keyed import subfolders
 
 #: Bytes hashed to choose a place.
 GRAM = 24
@@ -269,8 +275,14 @@ def whole_characters(text: bytes, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
+def _keyed(docs: DataFrame, *more) -> DataFrame:
+    """The texts of ``docs`` as bytes, with their hashes and the columns ``more``."""
+    return docs.select(F.col("doc_id").cast("long"), *more, F.coalesce("text", F.lit("")).cast("binary").alias("text")
+                       ).withColumn("text_hash", F.xxhash64("text"))
+
+
 def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BATCHES, carry: tuple[str, ...] = (),
-                          characters: bool = False, keep_first: bool = False) -> DataFrame:
+                          characters: bool = False, keep_first: bool = False, earlier: DataFrame | None = None) -> DataFrame:
     """Every text without the bytes of any string of ``length`` bytes that starts twice.
 
     Texts are UTF-8 bytes, and strings do not cross documents.  All
@@ -278,7 +290,8 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BAT
     occurrence in the smallest doc_id stays; rows that are equal then count as one document.  Returns doc_id, kept
     (the remaining bytes), n_bytes, n_removed, n_spans (removed runs), and
     carried, a struct of the columns named in ``carry``.  With ``characters``,
-    a character that would lose some of its bytes goes as a whole.
+    a character that would lose some of its bytes goes as a whole.  Strings of
+    ``earlier``, a table with a column ``text`` of bytes, count as first occurrences outside ``docs``.
 
     A null text is empty.  Repeated rows are documents of their own, so
     texts of ``length`` bytes or more in them vanish.  Null doc_ids are kept.  Columns other
@@ -288,10 +301,15 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BAT
         raise ValueError(f"length must be at least {2 * GRAM + 2}")
     spark = docs.sparkSession
     ship_package(spark)
-    docs = docs.select(
-        F.col("doc_id").cast("long"), F.struct(F.lit(length).alias("length"), *carry).alias("carried"),
-        F.coalesce("text", F.lit("")).cast("binary").alias("text")).withColumn("text_hash", F.xxhash64("text"))
-    spans = repeated_spans(docs.drop("carried"), length, batches, keep_first)
+    docs = _keyed(docs, F.struct(F.lit(length).alias("length"), *carry).alias("carried"))
+    compared = docs.drop("carried")
+    if earlier is not None:
+        # Places are in order of doc_id, nulls first, and then of text_hash: a null and a negative hash come first.
+        positive = F.shiftrightunsigned("text_hash", 1)
+        docs, compared = docs.withColumn("text_hash", positive), compared.withColumn("text_hash", positive)
+        before = _keyed(earlier.select(F.lit(None).alias("doc_id"), "text")).withColumn("text_hash", -1 - positive)
+        compared = compared.unionByName(before.dropDuplicates(["text_hash"]))
+    spans = repeated_spans(compared, length, batches, keep_first)
 
     def run(found):
         for batch in found:
@@ -314,6 +332,76 @@ def drop_repeated_strings(docs: DataFrame, length: int = 400, batches: int = BAT
     return _with_texts(docs, spans, "left").select("doc_id", "carried", "text", "spans").mapInArrow(run, schema)
 
 
+class StoredStrings:
+    """The strings of ``length`` bytes of all documents added so far, kept in ``folder`` between runs.
+
+    For each new batch, take ``drop_known``, store its result, and then ``add`` the batch.
+    An ``add`` that failed can be repeated.  Only one may run at a time.
+
+    A level covers neighbouring batches and is named by the first and the last of them.  A new
+    batch takes in the levels before it that are no larger, all in one write, so about log n levels are
+    in use after n batches.  Levels that have been taken in are not read again and may be removed.
+    """
+
+    LEVEL = "core long, whole long, one struct<doc_id: long, text_hash: long, start: long, strings: int>"
+    TEXT = "doc_id long, text binary, text_hash long"
+
+    def __init__(self, spark: SparkSession, folder: str, length: int = 400):
+        self.spark, self.length, self.folder = spark, length, f"{folder.rstrip('/')}/strings-{length}"
+        ship_package(spark)
+
+    def levels(self) -> list[tuple[int, int, str]]:
+        """First batch, last batch and folder of each level in use, oldest batches first."""
+        found = [(*map(int, name.split("-")[:2]), path) for name, path in subfolders(self.spark, self.folder, "level-").items()]
+        used, at = [], 0
+        for first, last, path in sorted(found, key=lambda level: (level[0], -level[1])):
+            if first == at and is_complete(self.spark, path):
+                used.append((first, last, path))
+                at = last + 1
+        return used
+
+    def _read(self, levels) -> DataFrame:
+        return self.spark.read.schema(self.LEVEL).parquet(*(path for *_, path in levels))
+
+    def add(self, docs: DataFrame) -> None:
+        """Makes the strings of ``docs`` known.  Null, empty and other texts under ``length`` bytes have none."""
+        run = uuid.uuid4().hex
+        texts = f"{self.folder}/texts/{run}"
+        _keyed(docs).where(F.octet_length("text") >= self.length).write.parquet(texts)
+        rows = _sampled(self.spark.read.schema(self.TEXT).parquet(texts), self.length).select(
+            "core", "whole", F.struct("doc_id", "text_hash", "start", "strings").alias("one"))
+        levels = self.levels()
+        first = last = levels[-1][1] + 1 if levels else 0
+        merged = []
+        while levels and levels[-1][1] - levels[-1][0] <= last - first:
+            merged.append(levels.pop())
+            first = merged[-1][0]
+        if merged:
+            rows = rows.unionByName(self._read(merged))
+        rows = rows.groupBy("core", "whole").agg(F.min("one").alias("one"))
+        rows.sortWithinPartitions("core").write.parquet(f"{self.folder}/level-{first}-{last}-{run}")
+
+    def _alike(self, docs: DataFrame) -> DataFrame:
+        """The parts of known texts that may share strings with ``docs``: text."""
+        cores = stage(self.spark, _sampled(_keyed(docs), self.length).select("core").distinct(), "new-suffixes")
+        hits = [self._read([level]).join(cores, "core", "left_semi").select("one.*") for level in self.levels()]
+        per_text = reduce(DataFrame.unionByName, hits).groupBy("doc_id", "text_hash").agg(
+            F.collect_set(F.struct("start", "strings")).alias("runs"))
+        texts = self.spark.read.schema(self.TEXT).parquet(f"{self.folder}/texts/*")
+        part = lambda run: F.substring("text", (run["start"] + 1).cast("int"), run["strings"] - 1 + self.length)
+        parts = _with_texts(texts, per_text, "inner").select(F.explode(F.transform("runs", part)).alias("text"))
+        return stage(self.spark, parts, "known-strings")
+
+    def drop_known(self, docs: DataFrame, **options) -> DataFrame:
+        """``drop_repeated_strings`` of ``docs`` with ``keep_first``, where all that was added before comes first.
+
+        Adding batch after batch so leaves what one run over all of them leaves, if later batches have larger
+        doc_ids.  A document that was added before is a copy like any other.
+        """
+        earlier = self._alike(docs) if self.levels() else None
+        return drop_repeated_strings(docs, self.length, keep_first=True, earlier=earlier, **options)
+
+
 def repeated_string_report(spark: SparkSession, root: str) -> DataFrame:
     """Per document of the folder, what it loses to the removal of 400-byte
     strings that occur more than once, and what stays with its digest."""

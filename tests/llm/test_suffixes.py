@@ -1,4 +1,5 @@
 import hashlib
+import os
 import random
 from collections import Counter
 
@@ -30,7 +31,11 @@ def expected(docs, length, keep_first=False):
 
 
 def found(docs, length, **more):
-    rows = collected(suffixes.drop_repeated_strings(docs, length, **more))
+    return digests(suffixes.drop_repeated_strings(docs, length, **more))
+
+
+def digests(kept):
+    rows = collected(kept)
     return sorted(((r["doc_id"], r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest())
                    for r in rows), key=str)
 
@@ -78,6 +83,29 @@ def test_levels_merge_by_size(spark):
     assert sorted(r.core for r in index.repeated().collect()) == [1, 2, 3]
 
 
+def test_batches_added_later_equal_one_run(spark, scratch):
+    docs = sorted(made_up(3), key=lambda d: -1 if d[0] is None else d[0])
+    batches, got, levels = [docs[:60], docs[60:61], [], docs[61:110], docs[110:]], [], []
+    for batch in batches:
+        index = suffixes.StoredStrings(spark, scratch, 60)
+        got += digests(index.drop_known(frame(spark, batch), batches=2))
+        index.add(frame(spark, batch))
+        levels.append([last - first + 1 for first, last, _ in index.levels()])
+    assert sorted(got, key=str) == expected(docs, 60, keep_first=True)
+    assert levels == [[1], [2], [2, 1], [4], [4, 1]]
+    again = digests(index.drop_known(frame(spark, docs), batches=2))
+    assert all(gone == size for _, size, gone, _, _ in again if size >= 60)
+
+
+def test_an_unfinished_level_is_not_read(spark, scratch):
+    index = suffixes.StoredStrings(spark, scratch, 60)
+    index.add(frame(spark, [(1, "first text " * 9)]))
+    os.makedirs(f"{index.folder}/level-0-1-stopped")
+    assert [level[:2] for level in index.levels()] == [(0, 0)]
+    index.add(frame(spark, [(2, "other text " * 9)]))
+    assert [level[:2] for level in index.levels()] == [(0, 1)]
+
+
 def test_empty_table_and_repeated_rows(spark):
     assert found(frame(spark, []), 60) == []
     docs = [(1, "same text " * 9), (1, "same text " * 9), (2, "short")]
