@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import os
 import re
+import struct
 import zlib
 from collections import Counter
 from functools import lru_cache
@@ -31,21 +32,32 @@ from candela.session import ship_package
 WEIGHTS = (1.0, 0.1, 0.1)
 #: Words whose ids a Python worker remembers.
 MEMORY_WORDS = 500_000
-#: The tokenizer's own split pattern, for words in ASCII.  Many words differ only in
+#: Words of printable ASCII and the accented letters of Western European languages.
+#: They have one composed form, and each letter has one lower-case letter.
+is_western = re.compile("[!-~À-ÖØ-öø-ÿ]*").fullmatch
+#: The tokenizer's own split pattern, for such words in lower case.  Many words differ only in
 #: capitals and punctuation, so their parts repeat more often than they do.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+").findall
+western_parts = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-z0-9ß-öø-ÿ]+").findall
+
+
+def packed_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit integers."""
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class PartIds(dict):
-    """The ids of single pre-tokens in printable ASCII and lower case."""
+    """The ids of single pre-tokens of Western words in lower case."""
 
-    def __init__(self, model):
-        self.model = model
+    def __init__(self, tokenizer):
+        self.model = tokenizer.model
+        # The model knows a letter by the signs that stand for its bytes.
+        self.signs = {ord(c): tokenizer.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in map(chr, range(0xDF, 0x100)) if c != "÷"}
 
     def __missing__(self, part: str) -> bytes:
         if len(self) >= MEMORY_WORDS:
             self.clear()
-        self[part] = found = np.array([t.id for t in self.model.tokenize(part)], dtype="<u4").tobytes()
+        signs = part if part.isascii() else part.translate(self.signs)
+        self[part] = found = packed_ids([t.id for t in self.model.tokenize(signs)])
         return found
 
 
@@ -56,15 +68,15 @@ class WordIds(dict):
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
-        self.parts = PartIds(self.tokenizer.model)
+        self.parts = PartIds(self.tokenizer)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY_WORDS:
             self.clear()
-        if word.isascii() and word.isprintable():
-            found = b"".join(map(self.parts.__getitem__, ASCII_PARTS(word.lower())))
+        if is_western(word):
+            found = b"".join(map(self.parts.__getitem__, western_parts(word.lower())))
         else:
-            found = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            found = packed_ids(self.tokenizer.encode(word, add_special_tokens=False).ids)
         self[word] = found
         return found
 

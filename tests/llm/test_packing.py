@@ -56,6 +56,15 @@ def test_packs_all_documents(spark, tokenizer):
     assert count <= 1.02 * sum(r["length"] for r in got) / 64 + 1
 
 
+def test_word_by_word_ids_equal_the_tokenizers(tokenizer):
+    rng = random.Random(4)
+    signs = [chr(c) for c in range(0x21, 0x180)] + [*"  \n''ééßßΣςİſ日१", "e\u0301", "\u212a", "'LL", "l'été"]
+    found = packing.WordIds(tokenizer.to_str())
+    for _ in range(5000):
+        text = "".join(rng.choice(signs) for _ in range(rng.randrange(30)))
+        assert found.encode(text) == packing.packed_ids(tokenizer.encode(text, add_special_tokens=False).ids), text
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_keeps_all_capacities(spark, tokenizer, rule):
     rng = random.Random(6)
