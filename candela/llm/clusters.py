@@ -132,7 +132,9 @@ def cluster_vectors(vectors: DataFrame, clusters: int, rounds: int, dimensions:
     padded = F.concat(F.col("x").cast("array<int>"), F.array_repeat(F.lit(0), spare))
     parts = F.transform(F.sequence(F.lit(0), F.lit(count - 1)), lambda b: F.struct(
         b.alias("block"), F.slice(padded, b * BLOCK + 1, BLOCK).alias("columns")))
-    blocks = stage(spark, kept.select(F.monotonically_increasing_id().alias("row"), "vec_id", F.inline(parts)), "vector-blocks")
+    # Numbered in a step of its own: beside inline, every block would get its own number.
+    numbered = kept.select(F.monotonically_increasing_id().alias("row"), "vec_id", "x")
+    blocks = stage(spark, numbered.select("row", "vec_id", F.inline(parts)), "vector-blocks")
     first = kept.orderBy(F.sha2(F.concat(F.lit(seed), F.col("vec_id").cast("string")), 256), "vec_id", "x").limit(clusters)
     centroids = np.array([r.x for r in first.collect()] or [[0] * dimensions], dtype=np.int64)
     centroids = np.pad(centroids, ((0, 0), (0, spare)))

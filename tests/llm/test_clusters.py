@@ -47,6 +47,19 @@ def test_clusters_equal_a_plain_loop(spark, dimensions):
         assert r["cluster_inertia"] == sum(w[2] for w in want if w[1] == r["cluster"])
 
 
+def test_more_partitions_change_nothing(spark):
+    rng = random.Random(5)
+    good = [(i, [rng.gauss(0, 1) for _ in range(64)]) for i in range(400)]
+    rows = spark.createDataFrame([(i, v, "x", 1) for i, v in good], SCHEMA.replace("float", "double")).repartition(3)
+    # Small tables are otherwise shuffled to a single task, where blocks of different vectors can't part.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = collected(cluster_vectors(rows, 9, 3, 64, "s"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sorted((r["vec_id"], r["cluster"], r["distance"], r["centroid"]) for r in got) == lloyd(good, 9, 3, "s")
+
+
 def test_few_or_no_vectors(spark):
     one = spark.createDataFrame([(1, [0.5, -0.001], "x", 1)], SCHEMA)
     (row,) = collected(cluster_vectors(one, 40, 5, 2))
