@@ -47,7 +47,8 @@ def test_clusters_equal_a_plain_loop(spark, dimensions):
         assert r["cluster_inertia"] == sum(w[2] for w in want if w[1] == r["cluster"])
 
 
-def test_more_partitions_change_nothing(spark):
+def test_more_partitions_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr("candela.llm.clusters.CHUNK", 7)
     rng = random.Random(5)
     good = [(i, [rng.gauss(0, 1) for _ in range(64)]) for i in range(400)]
     rows = spark.createDataFrame([(i, v, "x", 1) for i, v in good], SCHEMA.replace("float", "double")).repartition(3)
@@ -60,6 +61,16 @@ def test_more_partitions_change_nothing(spark):
     assert sorted((r["vec_id"], r["cluster"], r["distance"], r["centroid"]) for r in got) == lloyd(good, 9, 3, "s")
 
 
+def test_large_components(spark):
+    # Beyond the size up to which distances are exact as floats.
+    good = [(i, [200_000.0 + i * 0.7, -130_000.0 * (i % 3), 0.1 * i]) for i in range(40)]
+    rows = spark.createDataFrame([(i, v, "x", 1) for i, v in good], SCHEMA.replace("float", "double"))
+    got = collected(cluster_vectors(rows, 4, 2, 3, "s"))
+    assert sorted((r["vec_id"], r["cluster"], r["distance"], r["centroid"]) for r in got) == lloyd(good, 4, 2, "s")
+    with pytest.raises(Exception, match="too large"):
+        cluster_vectors(rows.limit(1).selectExpr("vec_id", "array(262144D, 0D, 0D) AS embedding"), 4, 2, 3)
+
+
 def test_few_or_no_vectors(spark):
     one = spark.createDataFrame([(1, [0.5, -0.001], "x", 1)], SCHEMA)
     (row,) = collected(cluster_vectors(one, 40, 5, 2))
