@@ -24,10 +24,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from candela.functions.prices import minutes
 from candela.operators.bars import window_end, window_start
 from candela.session import new_output_path
 from candela.sources import charts
-from candela.sources.ticks import dedupe_ticks, in_session, valid_print
+from candela.sources.ticks import dedupe_ticks, in_session, print_order, valid_print
 from candela.streaming.alerts import ALERT_COLUMNS, exit_alerts, position_watches
 from candela.streaming.keyed import KeyedTable, source_path
 from candela.streaming.prints import DeliveryStore, PrintStore
@@ -107,20 +108,27 @@ def start_tick_dedupe(spark, ticks_path: str, run: StreamRun, lateness_minutes:
 def _on_time_bars(prints: DataFrame, delay: F.Column) -> DataFrame:
     """15- and 60-minute bars of first deliveries.  Each print is judged for
     each bar size: it counts if it arrived by the bar's end plus ``delay``."""
-    size = F.col("_size")
-    start = F.when(size == 15, window_start(F.col("ts"), 15)).otherwise(window_start(F.col("ts"), 60))
-    end = F.when(size == 15, window_end(F.col("_start"), 15)).otherwise(window_end(F.col("_start"), 60))
-    order = F.struct("ts", "seq")
-    return (prints.where(valid_print() & in_session("ts"))
-            .select("*", F.explode(F.array(F.lit(15), F.lit(60))).alias("_size"))
-            .withColumn("_start", start).withColumn("bar_end", end)
-            .where(F.col("received_at") <= F.col("bar_end") + delay)
-            .groupBy("symbol", F.concat(size.cast("string"), F.lit("m")).alias("timeframe"), "_start", "bar_end")
-            .agg(F.min_by("price", order).alias("open"), F.max("price").alias("high"),
-                 F.min("price").alias("low"), F.max_by("price", order).alias("close"),
-                 F.sum("size").alias("volume"))
-            .select("symbol", "timeframe", F.col("_start").alias("ts"), "bar_end", "open", "high",
-                    "low", "close", "volume"))
+    size, quarter = F.col("_size"), F.col("_quarter")
+    hour = window_start(quarter, 60)
+    prompt = F.col("received_at") <= quarter + minutes(15) + delay
+    # Prints are added up once, by quarter of an hour and whether they count there; a few rows then make both bars.
+    parts = (prints.where(valid_print() & in_session("ts"))
+             .withColumn("_quarter", F.window("ts", "15 minutes")["start"])
+             .where(prompt | (F.col("received_at") <= window_end(hour, 60) + delay))
+             .select("symbol", "_quarter", prompt.alias("_prompt"), print_order().alias("_order"), "price", "size")
+             .groupBy("symbol", "_quarter", "_prompt")
+             .agg(F.min("_order").alias("_first"), F.max("_order").alias("_last"),
+                  F.min_by("price", "_order").alias("open"), F.max("price").alias("high"),
+                  F.min("price").alias("low"), F.max_by("price", "_order").alias("close"),
+                  F.sum("size").alias("volume")))
+    start = F.when(size == 15, quarter).otherwise(hour)
+    end = F.when(size == 15, window_end(quarter, 15)).otherwise(window_end(hour, 60))
+    return (parts.select("*", F.explode(F.when(F.col("_prompt"), F.array(F.lit(15), F.lit(60)))
+                                        .otherwise(F.array(F.lit(60)))).alias("_size"))
+            .groupBy("symbol", F.concat(size.cast("string"), F.lit("m")).alias("timeframe"),
+                     start.alias("ts"), end.alias("bar_end"))
+            .agg(F.min_by("open", "_first").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"),
+                 F.max_by("close", "_last").alias("close"), F.sum("volume").alias("volume")))
 
 
 BAR_KEYS = ["symbol", "timeframe", "ts"]

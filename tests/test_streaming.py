@@ -6,6 +6,7 @@ import pandas as pd
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from candela.operators.bars import bars_from_prints
 from candela.streaming import jobs as S
 from candela.streaming.keyed import KeyedTable
 from compare import diff
@@ -268,3 +269,17 @@ def test_bars_use_the_first_delivery_and_appear_when_closed(spark, scratch):
     assert found() == [("15m", 0, 10.0)]
     S.publish_open_bars(spark, run)
     assert found() == [("15m", 0, 10.0), ("15m", 15, 11.0), ("60m", 0, 11.0)]
+
+
+def test_bars_are_added_up_without_sorting_prints(spark):
+    # Made-up prints: equal times told apart by seq, one too late for its quarter only, one too late for both.
+    rows = [("A", 5, "09:01:00", 10.0, "09:01:00"), ("A", -3, "09:01:00", 11.0, "09:01:00"), ("A", 9, "09:14:59", 12.0, "09:15:30"),
+            ("A", 10, "09:14:59", 13.0, "09:15:31"), ("A", 11, "09:20:00", 14.0, "10:00:31"), ("A", 12, "15:29:00", 15.0, "15:30:31")]
+    prints = spark.createDataFrame(rows, "symbol string, seq long, t string, price double, r string").selectExpr(
+        "symbol", "seq", "price", "1D AS size", "CAST('2025-06-02 ' || t AS timestamp_ntz) AS ts",
+        "CAST('2025-06-02 ' || r AS timestamp_ntz) AS received_at")
+    bars = S._on_time_bars(prints, F.expr("INTERVAL 30 SECOND"))
+    assert "SortAggregate" not in bars._jdf.queryExecution().executedPlan().toString()
+    assert sorted((b.timeframe, b.ts.hour, b.open, b.high, b.low, b.close, b.volume) for b in bars.collect()) == [
+        ("15m", 9, 11.0, 12.0, 10.0, 12.0, 3.0), ("60m", 9, 11.0, 13.0, 10.0, 13.0, 4.0)]
+    assert "SortAggregate" not in bars_from_prints(prints)._jdf.queryExecution().executedPlan().toString()
